@@ -24,14 +24,14 @@ LANDING = Landing()
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared folder for staged and published tables: the
+    session's ``spark.checkpoint.dir``, else its SQL warehouse folder.
 
     Loads stage and publish their tables below it, so that every executor
     sees them and a lost executor never loses published data."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; lineforge needs a shared folder for its tables")
-    spark.sparkContext.setCheckpointDir(path)
+        path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 
 

@@ -9,17 +9,20 @@ functions only choose inputs and parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lineforge.config import new_run_dir
+
 from lineforge.functions import text
 from lineforge.operators import delimited, matching, ordering, reports, validate
 from lineforge.operators import layouts as L
 from lineforge.operators.records import TableParser, Variant, builtin_parser
-from lineforge.plans import ledger, maintenance
+from lineforge.plans import ledger, loads, maintenance
 from lineforge.sources import inventory
 from lineforge.sources import lines as lines_mod
 from lineforge.sources.inputs import Inputs
+from lineforge.streaming import streams
 
 KEYS = ("file_id", "line_no")
 # The supplier the catalogue's examples focus on.
@@ -528,3 +531,404 @@ def match_by_folded_name(spark: SparkSession, folder: str) -> DataFrame:
 def build_position_map(spark: SparkSession, folder: str) -> DataFrame:
     src = Inputs(spark, folder)
     return matching.build_position_map(src.table("spec_fields"), src.table("table_columns"), src.table("name_aliases"))
+
+
+# --- loads -----------------------------------------------------------------
+
+# The stored tables that hold the current contents of three catalogue tables.
+STORED_TABLES = {"t200": "stored_articles", "t203": "stored_refs", "t042": "stored_countries"}
+
+
+def _targets(src: Inputs) -> dict[str, DataFrame]:
+    return {t: src.table(name) for t, name in STORED_TABLES.items()}
+
+
+def _known_files(src: Inputs) -> DataFrame:
+    routed = inventory.route_known_tables(src.files, src.table("table_columns")).filter("route = 'load'")
+    return src.files.join(routed.select("file_id"), "file_id")
+
+
+def _run(src: Inputs, files: DataFrame, plan: loads.LoadPlan, targets: dict, mode: str, kind: str):
+    spark = src.spark
+    warehouse = new_run_dir(spark, kind)
+    rows, purged = loads.execute(
+        src.lines, plan, src.parsers, src.catalog, targets, mode, warehouse,
+        ledger=ledger.Ledger(spark, f"{warehouse}/_ledger"), kind=kind,
+    )
+    return rows, purged
+
+
+def load_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data file of a known table under the batch root, appended in
+    table and file order; violating rows are quarantined."""
+    src = Inputs(spark, folder)
+    files = _known_files(src).filter(F.col("root") == src.landing.batch_root)
+    rows, _ = _run(src, files, loads.single_step(files), _targets(src), "append", "local")
+    return loads.per_file(rows, files)
+
+
+def _delivery_files(src: Inputs, delivery: str) -> DataFrame:
+    return _known_files(src).filter((F.col("root") == src.landing.batch_root) & (F.col("delivery") == delivery))
+
+
+def _per_table_empty(spark: SparkSession, tables: list[str], cols: list[str]) -> DataFrame:
+    return spark.createDataFrame([(t, *[0] * len(cols)) for t in tables], "table_name string, " + ", ".join(f"{c} bigint" for c in cols))
+
+
+def load_supplier_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace one supplier: purge its rows from every table with a supplier
+    column, then load its delivery folder. A delivery without data files of
+    known tables changes nothing."""
+    src = Inputs(spark, folder)
+    cols = ["rows_purged", "rows_appended", "rows_rejected", "rows_quarantined"]
+    files = _delivery_files(src, FOCUS_SUPPLIER)
+    if files.limit(1).count() == 0:
+        return _per_table_empty(spark, src.catalog.tables, cols)
+    rows, purged = _run(src, files, loads.single_step(files, FOCUS_SUPPLIER), _targets(src), "replace", "folder")
+    return loads.per_table(loads.LoadOutcome(rows, purged, {}), src.catalog.tables).select("table_name", *cols)
+
+
+def load_supplier_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    src = Inputs(spark, folder)
+    files = _delivery_files(src, FOCUS_SUPPLIER)
+    rows, purged = _run(src, files, loads.single_step(files), _targets(src), "insert", "folder")
+    out = loads.per_table(loads.LoadOutcome(rows, purged, {}), src.catalog.tables)
+    return out.select(
+        "table_name", F.col("rows_appended").alias("rows_inserted"), "rows_skipped", "rows_rejected", "rows_quarantined"
+    )
+
+
+def load_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Empty every catalogue table, then load all archives a sync selects."""
+    src = Inputs(spark, folder)
+    names = inventory.sync_dry_run(src.listing).select("delivery")
+    files = _known_files(src).filter((F.col("root") == src.landing.batch_root) & (F.col("kind") == "archive")).join(
+        F.broadcast(names), "delivery"
+    )
+    rows, purged = _run(src, files, loads.single_step(files), {}, "append", "sync")
+    out = loads.per_table(loads.LoadOutcome(rows, purged, {}), src.catalog.tables)
+    return out.select("table_name", "rows_appended", "rows_rejected", "rows_quarantined")
+
+
+def load_batch_all_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every planned delivery in plan order, each replacing its
+    supplier; the result equals loading them one by one."""
+    src = Inputs(spark, folder)
+    plan = inventory.delivery_plan(src.listing)
+    files = (
+        _known_files(src)
+        .filter(F.col("root") == src.landing.batch_root)
+        .join(F.broadcast(plan.select("delivery", F.col("position").alias("step"))), "delivery")
+    )
+    loaded = files.select("step").distinct()
+    steps = plan.join(F.broadcast(loaded), plan["position"] == loaded["step"], "left").select(
+        "id", "position", F.when(F.col("step").isNotNull(), F.lit("loaded")).otherwise(F.lit("empty")).alias("status"),
+        F.col("position").alias("step"),
+    )
+    lp = loads.LoadPlan(files, steps.filter("status = 'loaded'").select("step", "id"))
+    rows, purged = _run(src, files, lp, _targets(src), "replace", "batch")
+    out = loads.per_step(loads.LoadOutcome(rows, purged, {}), steps)
+    return out.select(
+        "id", "position", "status",
+        *[F.col(f"_{c}").alias(c) for c in ("rows_purged", "rows_appended", "rows_rejected", "rows_quarantined")],
+    )
+
+
+# --- load reports ----------------------------------------------------------
+
+
+def _batch_root_rows(src: Inputs) -> DataFrame:
+    """Accepted rows of fixed-width files under the batch root, with
+    repeated address records dropped."""
+    files = _known_files(src).filter((F.col("root") == src.landing.batch_root) & ~F.col("delimited"))
+    parsed = src.parsers.classify(src.lines.filter((F.col("root") == src.landing.batch_root) & ~F.col("delimited")))
+    acc = parsed.filter("accepted").select("file_id", "line_no", "table_name", "fields")
+    t040 = acc.filter(F.col("table_name") == "t040").select(
+        "file_id", "line_no", *[F.col("fields")[c].alias(c) for c in L.FIRST_PER_KEY["t040"]]
+    )
+    dropped = ordering.later_duplicates(t040, ["file_id", *L.FIRST_PER_KEY["t040"]], "line_no").select("file_id", "line_no")
+    return files, acc.join(dropped, ["file_id", "line_no"], "left_anti")
+
+
+def load_totals(spark: SparkSession, folder: str) -> DataFrame:
+    src = Inputs(spark, folder)
+    files, rows = _batch_root_rows(src)
+    per_file = rows.groupBy("file_id").agg(F.count("*").alias("n"))
+    base = files.select("supplier", "table_name", "file_id").join(per_file, "file_id", "left").fillna(0, ["n"])
+    return base.rollup("supplier", "table_name", "file_id").agg(F.sum("n").cast("bigint").alias("rows_loaded"))
+
+
+def running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    src = Inputs(spark, folder)
+    files, rows = _batch_root_rows(src)
+    per_file = rows.groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
+    ordered = inventory.union_table_files(files).select("file_id", "file_order")
+    w = Window.partitionBy("supplier", "table_name").orderBy("file_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        files.select("supplier", "table_name", "file_id")
+        .join(ordered, "file_id")
+        .join(per_file, "file_id", "left")
+        .fillna(0, ["rows_loaded"])
+        .select(
+            "supplier", "table_name", "file_id", "file_order", F.col("rows_loaded").cast("bigint"),
+            F.sum("rows_loaded").over(w).cast("bigint").alias("running_rows"),
+        )
+    )
+
+
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per data file of a known table: rejected lines and dropped repeated
+    address records, with the first five of each."""
+    src = Inputs(spark, folder)
+    files = _known_files(src)
+    fixed = src.parsers.classify(src.lines.filter(~F.col("delimited")))
+    rej_fixed = fixed.filter(~F.col("accepted")).select("file_id", "line_no", F.substring("line", 1, 120).alias("sample"))
+    rej_delim = delimited.reject_field_count(src.delimited_lines(), src.catalog).select(
+        "file_id", "line_no", F.substring("line", 1, 200).alias("sample")
+    )
+    rejects = rej_fixed.unionByName(rej_delim)
+    t040 = _parse(src, "t040", builtin_parser("t040", L.ADDRESS_LAYOUT)).join(
+        src.lines.select("file_id", "line_no", "line"), ["file_id", "line_no"]
+    )
+    dups = ordering.later_duplicates(t040, ["file_id", *L.FIRST_PER_KEY["t040"]], "line_no").select(
+        "file_id", "line_no", F.substring("line", 1, 120).alias("sample")
+    )
+
+    def counts(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("file_id").agg(F.count("*").alias(name))
+
+    rs = ordering.first_k(rejects, "file_id", "line_no", F.col("sample"), 5, "reject_samples")
+    ds = ordering.first_k(dups, "file_id", "line_no", F.col("sample"), 5, "duplicate_samples")
+    empty = F.array().cast("array<string>")
+    return (
+        files.select("file_id")
+        .join(counts(rejects, "rejected"), "file_id", "left")
+        .join(counts(dups, "duplicates"), "file_id", "left")
+        .join(rs, "file_id", "left")
+        .join(ds, "file_id", "left")
+        .select(
+            "file_id",
+            F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
+            F.coalesce("duplicates", F.lit(0)).cast("bigint").alias("duplicates"),
+            F.coalesce("reject_samples", empty).alias("reject_samples"),
+            F.coalesce("duplicate_samples", empty).alias("duplicate_samples"),
+        )
+    )
+
+
+# --- streams ---------------------------------------------------------------
+
+
+def stream_delivery_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse lines as they arrive and keep per-supplier, per-table accepted
+    and rejected counts; returns the counts once all present input is in."""
+    src = Inputs(spark, folder)
+    run = new_run_dir(spark, "ingest")
+    lines = streams.read_table_stream(spark, folder, "record_lines")
+    rows_q, counts_q = streams.start_ingest(spark, lines, src.files, src.parsers, run, f"{run}/_checkpoints")
+    rows_q.awaitTermination()
+    counts_q.awaitTermination()
+    return spark.read.parquet(f"{run}/counts/current").select("supplier", "table_name", "rows_accepted", "rows_rejected")
+
+
+def stream_job_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep each job's latest state current as ledger rows arrive; returns
+    the state once all present rows are in."""
+    run = new_run_dir(spark, "jobs")
+    events = streams.read_table_stream(spark, folder, "job_events")
+    q = streams.start_job_status(spark, events, f"{run}/state", f"{run}/_checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{run}/state/current").select(*ledger.JOB_STATE_COLUMNS)
+
+
+# --- reference SQL -----------------------------------------------------------
+# DuckDB statements of what some jobs return, over views named after the
+# input tables. They re-derive each result from the raw columns, sharing no
+# code with the Spark jobs, and serve as independent checks.
+
+_WS = "'" + text.WHITESPACE + "'"
+_DATA_FILES = r"""
+files AS (
+    SELECT file_id, any_value(root) AS root, any_value(delivery) AS delivery, any_value(kind) AS kind,
+           any_value(member) AS member, any_value(size_bytes) AS size_bytes
+    FROM delivery_files GROUP BY file_id
+),
+data_files AS (
+    SELECT *, regexp_extract(member, '[^/]*$') AS fname,
+           't' || substr(regexp_extract(member, '[^/]*$'), 1, 3) AS table_name,
+           regexp_replace(delivery, '\.7z$', '') AS supplier
+    FROM files
+    WHERE regexp_full_match(regexp_extract(member, '[^/]*$'), '[0-9]{3}[.][0-9]{4}')
+),
+lines AS (
+    SELECT r.file_id, r.line_no, r.line, d.table_name, d.root, d.delivery, d.supplier
+    FROM record_lines r JOIN data_files d USING (file_id)
+)"""
+
+
+def _keep(expr: str) -> str:
+    return f"coalesce(nullif(trim({expr}, {_WS}), ''), {expr})"
+
+
+DISCOVER_FILES_SQL = f"""
+WITH {_DATA_FILES}
+SELECT file_id, root, delivery, member, table_name FROM data_files
+"""
+
+DROP_BLANK_LINES_SQL = f"""
+WITH {_DATA_FILES}
+SELECT file_id, line_no, line FROM lines WHERE trim(line, {_WS}) <> ''
+"""
+
+NUMBER_RECORDS_SQL = f"""
+WITH {_DATA_FILES}
+SELECT file_id, line_no, CAST(row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS BIGINT) AS record_no
+FROM lines WHERE trim(line, {_WS}) <> ''
+"""
+
+SUPPLIER_REFERENCE_REPORT_SQL = f"""
+WITH {_DATA_FILES},
+refs AS (
+    SELECT line FROM lines
+    WHERE table_name = 't203' AND root <> '/landing/delimited' AND trim(line, {_WS}) <> ''
+)
+SELECT {_keep("substr(line, 23, 4)")} AS supplier,
+       CAST(count(*) FILTER (WHERE length(line) = 71) AS BIGINT) AS loaded,
+       CAST(count(*) FILTER (WHERE length(line) <> 71) AS BIGINT) AS rejected,
+       CAST(count(DISTINCT CASE WHEN length(line) = 71 THEN
+           nullif(regexp_replace({_keep("substr(line, 36, 22)")}, '^0+|[^a-zA-Z0-9]+', '', 'g'), '') END) AS BIGINT)
+           AS distinct_refs
+FROM refs GROUP BY 1
+"""
+
+LAYOUT_CONFORMANCE_REPORT_SQL = f"""
+WITH {_DATA_FILES},
+expected(table_name, expected_length) AS (VALUES {", ".join(f"('{t}', {n})" for t, n in sorted(L.RECORD_LENGTHS.items()))})
+SELECT table_name, CAST(expected_length AS INTEGER) AS expected_length,
+       CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE length(line) = expected_length) AS BIGINT) AS at_expected,
+       CAST(count(*) FILTER (WHERE length(line) < expected_length) AS BIGINT) AS shorter,
+       CAST(count(*) FILTER (WHERE length(line) > expected_length) AS BIGINT) AS longer,
+       CAST(min(length(line)) AS INTEGER) AS min_length, CAST(max(length(line)) AS INTEGER) AS max_length
+FROM lines JOIN expected USING (table_name)
+WHERE root <> '/landing/delimited' AND trim(line, {_WS}) <> ''
+GROUP BY table_name, expected_length
+"""
+
+DEDUP_KEEP_FIRST_SQL = f"""
+WITH {_DATA_FILES},
+addr AS (
+    SELECT file_id, line_no,
+           {_keep("substr(line, 1, 4)")} AS dlnr, {_keep("substr(line, 5, 3)")} AS sa,
+           {_keep("substr(line, 8, 3)")} AS adressart, {_keep("substr(line, 11, 30)")} AS name,
+           {_keep("substr(line, 41, 1)")} AS lflag
+    FROM lines
+    WHERE table_name = 't040' AND root <> '/landing/delimited' AND trim(line, {_WS}) <> '' AND length(line) >= 41
+)
+SELECT file_id, line_no, dlnr, sa, adressart, name, lflag FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_id, adressart, dlnr ORDER BY line_no) AS rn FROM addr
+) WHERE rn = 1
+"""
+
+KEY_T211_SQL = f"""
+WITH {_DATA_FILES}
+SELECT file_id, line_no, substr(line, 1, 26) || substr(line, 30, 5) AS artnr_dlnr_genartnr
+FROM lines WHERE table_name = 't211' AND root <> '/landing/delimited' AND length(line) = 35
+"""
+
+NEW_ROWS_BY_KEY_SQL = f"""
+WITH {_DATA_FILES},
+incoming AS (
+    SELECT file_id, line_no,
+           {_keep("substr(line, 1, 22)")} || {_keep("substr(line, 23, 4)")} || {_keep("substr(line, 30, 6)")}
+           || {_keep("substr(line, 36, 22)")} || {_keep("substr(line, 63, 5)")} AS artnr_dlnr_khernr_refnr_sort,
+           {_keep("substr(line, 23, 4)")} AS dlnr
+    FROM lines WHERE table_name = 't203' AND root <> '/landing/delimited' AND length(line) = 71
+)
+SELECT * FROM incoming
+WHERE artnr_dlnr_khernr_refnr_sort NOT IN (SELECT artnr_dlnr_khernr_refnr_sort FROM stored_refs)
+"""
+
+EXCLUDE_DELIVERIES_SQL = r"""
+SELECT root, delivery, id, reason IS NOT NULL AS excluded, reason FROM (
+    SELECT root, delivery, regexp_replace(delivery, '\.7z$', '') AS id,
+           CASE WHEN contains(lower(delivery), '_logistics') THEN 'logistics'
+                WHEN NOT regexp_full_match(regexp_replace(delivery, '\.7z$', ''), '[A-Za-z0-9_.-]+') THEN 'bad_name'
+                WHEN starts_with(delivery, '.') THEN 'hidden' END AS reason
+    FROM (SELECT DISTINCT root, delivery FROM delivery_files WHERE root = '/landing/dtaf')
+)
+"""
+
+DELIVERY_PLAN_SQL = r"""
+WITH entries AS (
+    SELECT DISTINCT delivery, kind, regexp_replace(delivery, '\.7z$', '') AS id FROM delivery_files
+    WHERE root = '/landing/dtaf' AND NOT contains(lower(delivery), '_logistics')
+      AND regexp_full_match(regexp_replace(delivery, '\.7z$', ''), '[A-Za-z0-9_.-]+')
+      AND NOT starts_with(delivery, '.')
+),
+kept AS (
+    SELECT id, arg_min(kind, CASE WHEN kind = 'archive' THEN 0 ELSE 1 END) AS kind,
+           arg_min(delivery, CASE WHEN kind = 'archive' THEN 0 ELSE 1 END) AS delivery
+    FROM entries GROUP BY id
+)
+SELECT id, kind, delivery, CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS position FROM kept
+"""
+
+NORMALIZE_PART_NUMBER_SQL = r"""
+SELECT artnr, dlnr, regexp_replace(artnr, '^0+|[^a-zA-Z0-9]+', '', 'g') AS normalized FROM stored_articles
+"""
+
+MATCH_SUPPLIER_SQL = """
+SELECT 'stored_articles' AS table_name, CAST(count(*) FILTER (WHERE trim(dlnr) = '0417') AS BIGINT) AS rows_matched FROM stored_articles
+UNION ALL
+SELECT 'stored_refs', CAST(count(*) FILTER (WHERE trim(dlnr) = '0417') AS BIGINT) FROM stored_refs
+UNION ALL
+SELECT 'stored_countries', CAST(count(*) FILTER (WHERE trim(dlnr) = '0417') AS BIGINT) FROM stored_countries
+"""
+
+REPAIR_COUNTRY_PADDING_SQL = """
+SELECT dlnr, docno, lkz AS old_lkz, trim(lkz, ' ') AS lkz, coalesce(trim(lkz, ' ') <> lkz, false) AS changed
+FROM stored_countries
+"""
+
+DUPLICATE_RECORDS_REPORT_SQL = f"""
+WITH {_DATA_FILES},
+l AS (SELECT supplier, table_name, file_id, line FROM lines WHERE root <> '/landing/delimited' AND trim(line, {_WS}) <> ''),
+per_text AS (SELECT supplier, table_name, line, count(DISTINCT file_id) AS files FROM l GROUP BY ALL)
+SELECT g.supplier, g.table_name, g.lines, g.distinct_lines, g.lines - g.pairs AS repeats_in_file,
+       CAST(coalesce(s.several, 0) AS BIGINT) AS texts_in_several_files
+FROM (
+    SELECT supplier, table_name, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT line) AS BIGINT) AS distinct_lines,
+           CAST(count(DISTINCT (file_id, line)) AS BIGINT) AS pairs
+    FROM l GROUP BY ALL
+) g LEFT JOIN (
+    SELECT supplier, table_name, count(*) FILTER (WHERE files >= 2) AS several FROM per_text GROUP BY ALL
+) s USING (supplier, table_name)
+"""
+
+UNION_TABLE_FILES_SQL = f"""
+WITH {_DATA_FILES}
+SELECT supplier, table_name, file_id, root, member,
+       CAST(row_number() OVER (PARTITION BY supplier, table_name ORDER BY fname,
+           CASE root WHEN '/landing/dtaf' THEN 1 WHEN '/landing/extra' THEN 2 WHEN '/landing/delimited' THEN 3 ELSE 4 END,
+           member, file_id) AS INTEGER) AS file_order
+FROM data_files
+"""
+
+REFERENCE_SQL = {
+    "discover_files": DISCOVER_FILES_SQL,
+    "drop_blank_lines": DROP_BLANK_LINES_SQL,
+    "number_records": NUMBER_RECORDS_SQL,
+    "supplier_reference_report": SUPPLIER_REFERENCE_REPORT_SQL,
+    "layout_conformance_report": LAYOUT_CONFORMANCE_REPORT_SQL,
+    "dedup_keep_first": DEDUP_KEEP_FIRST_SQL,
+    "key_t211": KEY_T211_SQL,
+    "new_rows_by_key": NEW_ROWS_BY_KEY_SQL,
+    "exclude_deliveries": EXCLUDE_DELIVERIES_SQL,
+    "delivery_plan": DELIVERY_PLAN_SQL,
+    "normalize_part_number": NORMALIZE_PART_NUMBER_SQL,
+    "match_supplier": MATCH_SUPPLIER_SQL,
+    "repair_country_padding": REPAIR_COUNTRY_PADDING_SQL,
+    "duplicate_records_report": DUPLICATE_RECORDS_REPORT_SQL,
+    "union_table_files": UNION_TABLE_FILES_SQL,
+}
