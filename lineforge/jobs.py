@@ -455,7 +455,9 @@ def resume_batch_load(spark: SparkSession, folder: str) -> DataFrame:
 def stale_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     src = Inputs(spark, folder)
     plan = inventory.delivery_plan(src.listing)
-    entries = src.listing.filter(F.col("root") == src.landing.batch_root).join(F.broadcast(plan.select("id", "delivery")), "delivery")
+    entries = src.listing.filter((F.col("root") == src.landing.batch_root) & F.col("member").isNotNull()).join(
+        F.broadcast(plan.select("id", "delivery")), "delivery"
+    )
     newest = entries.groupBy("id").agg(F.max("modified_at").alias("newest_file_at"))
     loaded = ledger.last_loaded(src.table("job_events"))
     return (
@@ -504,7 +506,9 @@ def compare_delivery_copies(spark: SparkSession, folder: str) -> DataFrame:
 def foreign_supplier_rows(spark: SparkSession, folder: str) -> DataFrame:
     src = Inputs(spark, folder)
     roots = [src.landing.batch_root] + [r for r in src.landing.root_order if r not in (src.landing.batch_root, src.landing.delimited_root)]
-    parsed = src.parsers.classify(src.fixed_lines().filter(F.col("root").isin(roots))).filter("accepted")
+    parsed = src.parsers.classify(
+        src.fixed_lines().filter(F.col("root").isin(roots)), keep=("file_id", "line_no", "table_name", "delivery")
+    ).filter("accepted")
     row_dlnr = F.col("fields")["dlnr"]
     delivery_dlnr = text.supplier_id_text(text.supplier_of("delivery"))
     return parsed.select(*KEYS, "table_name", "delivery", row_dlnr.alias("row_dlnr"), delivery_dlnr.alias("delivery_dlnr")).filter(
@@ -539,11 +543,11 @@ def build_position_map(spark: SparkSession, folder: str) -> DataFrame:
 STORED_TABLES = {"t200": "stored_articles", "t203": "stored_refs", "t042": "stored_countries"}
 
 
-def _targets(src: Inputs) -> dict[str, DataFrame]:
+def stored_targets(src: Inputs) -> dict[str, DataFrame]:
     return {t: src.table(name) for t, name in STORED_TABLES.items()}
 
 
-def _known_files(src: Inputs) -> DataFrame:
+def known_data_files(src: Inputs) -> DataFrame:
     routed = inventory.route_known_tables(src.files, src.table("table_columns")).filter("route = 'load'")
     return src.files.join(routed.select("file_id"), "file_id")
 
@@ -562,13 +566,13 @@ def load_append(spark: SparkSession, folder: str) -> DataFrame:
     """Every data file of a known table under the batch root, appended in
     table and file order; violating rows are quarantined."""
     src = Inputs(spark, folder)
-    files = _known_files(src).filter(F.col("root") == src.landing.batch_root)
-    rows, _ = _run(src, files, loads.single_step(files), _targets(src), "append", "local")
+    files = known_data_files(src).filter(F.col("root") == src.landing.batch_root)
+    rows, _ = _run(src, files, loads.single_step(files), stored_targets(src), "append", "local")
     return loads.per_file(rows, files)
 
 
 def _delivery_files(src: Inputs, delivery: str) -> DataFrame:
-    return _known_files(src).filter((F.col("root") == src.landing.batch_root) & (F.col("delivery") == delivery))
+    return known_data_files(src).filter((F.col("root") == src.landing.batch_root) & (F.col("delivery") == delivery))
 
 
 def _per_table_empty(spark: SparkSession, tables: list[str], cols: list[str]) -> DataFrame:
@@ -584,14 +588,14 @@ def load_supplier_folder(spark: SparkSession, folder: str) -> DataFrame:
     files = _delivery_files(src, FOCUS_SUPPLIER)
     if files.limit(1).count() == 0:
         return _per_table_empty(spark, src.catalog.tables, cols)
-    rows, purged = _run(src, files, loads.single_step(files, FOCUS_SUPPLIER), _targets(src), "replace", "folder")
+    rows, purged = _run(src, files, loads.single_step(files, FOCUS_SUPPLIER), stored_targets(src), "replace", "folder")
     return loads.per_table(loads.LoadOutcome(rows, purged, {}), src.catalog.tables).select("table_name", *cols)
 
 
 def load_supplier_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     src = Inputs(spark, folder)
     files = _delivery_files(src, FOCUS_SUPPLIER)
-    rows, purged = _run(src, files, loads.single_step(files), _targets(src), "insert", "folder")
+    rows, purged = _run(src, files, loads.single_step(files), stored_targets(src), "insert", "folder")
     out = loads.per_table(loads.LoadOutcome(rows, purged, {}), src.catalog.tables)
     return out.select(
         "table_name", F.col("rows_appended").alias("rows_inserted"), "rows_skipped", "rows_rejected", "rows_quarantined"
@@ -602,7 +606,7 @@ def load_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Empty every catalogue table, then load all archives a sync selects."""
     src = Inputs(spark, folder)
     names = inventory.sync_dry_run(src.listing).select("delivery")
-    files = _known_files(src).filter((F.col("root") == src.landing.batch_root) & (F.col("kind") == "archive")).join(
+    files = known_data_files(src).filter((F.col("root") == src.landing.batch_root) & (F.col("kind") == "archive")).join(
         F.broadcast(names), "delivery"
     )
     rows, purged = _run(src, files, loads.single_step(files), {}, "append", "sync")
@@ -616,7 +620,7 @@ def load_batch_all_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     src = Inputs(spark, folder)
     plan = inventory.delivery_plan(src.listing)
     files = (
-        _known_files(src)
+        known_data_files(src)
         .filter(F.col("root") == src.landing.batch_root)
         .join(F.broadcast(plan.select("delivery", F.col("position").alias("step"))), "delivery")
     )
@@ -626,7 +630,7 @@ def load_batch_all_suppliers(spark: SparkSession, folder: str) -> DataFrame:
         F.col("position").alias("step"),
     )
     lp = loads.LoadPlan(files, steps.filter("status = 'loaded'").select("step", "id"))
-    rows, purged = _run(src, files, lp, _targets(src), "replace", "batch")
+    rows, purged = _run(src, files, lp, stored_targets(src), "replace", "batch")
     out = loads.per_step(loads.LoadOutcome(rows, purged, {}), steps)
     return out.select(
         "id", "position", "status",
@@ -640,7 +644,7 @@ def load_batch_all_suppliers(spark: SparkSession, folder: str) -> DataFrame:
 def _batch_root_rows(src: Inputs) -> DataFrame:
     """Accepted rows of fixed-width files under the batch root, with
     repeated address records dropped."""
-    files = _known_files(src).filter((F.col("root") == src.landing.batch_root) & ~F.col("delimited"))
+    files = known_data_files(src).filter((F.col("root") == src.landing.batch_root) & ~F.col("delimited"))
     parsed = src.parsers.classify(src.lines.filter((F.col("root") == src.landing.batch_root) & ~F.col("delimited")))
     acc = parsed.filter("accepted").select("file_id", "line_no", "table_name", "fields")
     t040 = acc.filter(F.col("table_name") == "t040").select(
@@ -680,7 +684,7 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per data file of a known table: rejected lines and dropped repeated
     address records, with the first five of each."""
     src = Inputs(spark, folder)
-    files = _known_files(src)
+    files = known_data_files(src)
     fixed = src.parsers.classify(src.lines.filter(~F.col("delimited")))
     rej_fixed = fixed.filter(~F.col("accepted")).select("file_id", "line_no", F.substring("line", 1, 120).alias("sample"))
     rej_delim = delimited.reject_field_count(src.delimited_lines(), src.catalog).select(

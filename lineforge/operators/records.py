@@ -296,13 +296,19 @@ class ParserSet:
         ]
         return spark.createDataFrame(rows, SPEC_SCHEMA)
 
-    def classify(self, lines: DataFrame) -> DataFrame:
+    def classify(self, lines: DataFrame, keep: tuple[str, ...] = ("file_id", "line_no", "table_name", "line")) -> DataFrame:
         """Every non-blank line of a known table with ``accepted``,
-        ``reject_reason``, ``layout`` and ``fields`` (NULL for rejects).
+        ``reject_reason``, ``layout`` and ``fields`` (NULL for rejects),
+        plus the ``keep`` columns of the input.
 
         Each line picks its layout variant by a small expression and is
         joined to that variant's spec (a broadcast of a few dozen rows), so
-        the spec fields are ordinary columns for the slicing below."""
+        the spec fields are ordinary columns for the slicing below. Spark
+        compiles a stage into one function only while its rows have at most
+        100 fields, so only ``keep`` is carried along and every intermediate
+        column is dropped as soon as it has been used."""
+        keep = tuple(dict.fromkeys(("table_name", "line", *keep)))
+        lines = lines.select(*keep)
         line = F.col("line")
         known = F.col("table_name").isin(list(self.parsers))
         variant = self._case(F.col("table_name"), lambda p: p.variant_index(line))
@@ -330,8 +336,11 @@ class ParserSet:
         for j in range(MAX_KEY_PARTS):
             raws[f"_k{j}"] = F.substring(line, F.get(spec["key_starts"], j), F.get(spec["key_lens"], j))
         raws["_a"] = F.substring(line, spec["alias_start"], spec["alias_len"])
-        step = step.withColumns(raws)
-        step = step.withColumns({f"_t{c[2:]}" if c.startswith("_r") else f"_t{c}": strip_ws(c) for c in raws})
+        step = step.withColumns(raws).drop("_rec")
+        trims = {f"_t{c[2:]}" if c.startswith("_r") else f"_t{c}": strip_ws(c) for c in raws}
+        for j in range(MAX_KEY_PARTS):
+            trims[f"_t_k{j}"] = F.when(spec["key_trimmed"], strip_ws(f"_k{j}"))
+        step = step.withColumns(trims)
 
         def value(raw: str, trimmed: str, mode: Column) -> Column:
             r, t = F.col(raw), F.col(trimmed)
@@ -351,7 +360,7 @@ class ParserSet:
             parts.append(F.when(F.get(spec["key_starts"], j).isNull(), F.lit("")).otherwise(part))
         vals["_key0"] = F.concat(*parts)
         vals["_alias"] = value("_a", "_t_a", spec["alias_mode"])
-        step = step.withColumns(vals)
+        step = step.select(*keep, "_spec", "_n", *[c.alias(k) for k, c in vals.items()])
         key = F.col("_key0")
         key = F.when(spec["key_pad"].isNull(), key).when(F.length(key) <= spec["key_pad"], F.rpad(key, spec["key_pad"], " "))
 

@@ -20,6 +20,20 @@ from lineforge.sources.lines import with_file_lineage
 from lineforge.sources.tables import read_table
 
 
+_METADATA: dict[tuple[str, str], tuple[Catalog, ParserSet]] = {}
+
+
+def _metadata(spark: SparkSession, folder: str) -> tuple[Catalog, ParserSet]:
+    """The column catalogue and table parsers of a folder. Both derive only
+    from the small metadata tables, so they are read once per application
+    and folder."""
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _METADATA:
+        catalog = Catalog.from_table(read_table(spark, folder, "table_columns"))
+        _METADATA[key] = (catalog, build_parsers(catalog, read_table(spark, folder, "layout_fields")))
+    return _METADATA[key]
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least one partition per core. Large inputs already
     split into many more partitions than cores and pass unchanged; only a
@@ -71,8 +85,8 @@ class Inputs:
 
     @cached_property
     def catalog(self) -> Catalog:
-        return Catalog.from_table(self.table("table_columns"))
+        return _metadata(self.spark, self.folder)[0]
 
     @cached_property
     def parsers(self) -> ParserSet:
-        return build_parsers(self.catalog, self.table("layout_fields"))
+        return _metadata(self.spark, self.folder)[1]
