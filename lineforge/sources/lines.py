@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lineforge.config import shared_dir
 from lineforge.functions.text import is_blank, supplier_of
 from lineforge.plans.sizing import broadcast_if_small
 
@@ -83,6 +84,8 @@ def read_flat_files(spark: SparkSession, paths: list[str], encoding: str = "cp12
         text = F.decode(F.col("raw"), encoding)
     # Materialise the scan once so that row ids and offsets agree, also when
     # an executor is lost and a task re-runs.
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
     scanned = raw.select("path", "split_start", "row_id", text.alias("line")).checkpoint()
     splits = scanned.groupBy("path", "split_start").agg(
         F.min("row_id").alias("first_id"), F.count("*").alias("n")
