@@ -472,7 +472,15 @@ def stale_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sync_dry_run(spark: SparkSession, folder: str) -> DataFrame:
-    return inventory.sync_dry_run(Inputs(spark, folder).listing)
+    """The archives a sync would load, in name order; recorded as a completed
+    dry-run job, and no table changes."""
+    selected = inventory.sync_dry_run(Inputs(spark, folder).listing)
+    names = [r.delivery for r in selected.orderBy("position").collect()]
+    book = ledger.Ledger(spark, f"{new_run_dir(spark, 'dry-run')}/_ledger")
+    job = book.start("sync", dry_run=True)
+    book.record(job, "dry_run", message=f"{len(names)} archives selected", names=names)
+    book.finish(job, total_rows=0)
+    return selected
 
 
 # --- reports ---------------------------------------------------------------

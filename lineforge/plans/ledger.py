@@ -135,11 +135,20 @@ def last_loaded(events: DataFrame) -> DataFrame:
 
 
 class Ledger:
-    """Appends job events to a Parquet ledger table."""
+    """Appends job events to a Parquet ledger table.
+
+    Events are buffered and appended together at phase boundaries (a job's
+    start, its end, or an explicit :meth:`flush`), one small file each."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
         self._seq: dict[int, int] = {}
+        self._pending: list[tuple] = []
+
+    def flush(self) -> None:
+        if self._pending:
+            self.spark.createDataFrame(self._pending, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+            self._pending = []
 
     def _next_job_id(self) -> int:
         try:
@@ -152,6 +161,7 @@ class Ledger:
         job_id = self._next_job_id()
         self._seq[job_id] = 0
         self.record(job_id, "start", status="running", dry_run=dry_run, message="job created", kind=kind, **details)
+        self.flush()
         return job_id
 
     def record(self, job_id: int, phase: str, status: str | None = None, message: str | None = None,
@@ -159,13 +169,15 @@ class Ledger:
         self._seq[job_id] = self._seq.get(job_id, 0) + 1
         row = (job_id, self._seq[job_id], dt.datetime.now(dt.timezone.utc), status, phase, dry_run, message,
                json.dumps(details, sort_keys=True, default=str))
-        self.spark.createDataFrame([row], LEDGER_SCHEMA).write.mode("append").parquet(self.path)
+        self._pending.append(row)
 
     def finish(self, job_id: int, total_rows: int | None = None, message: str = "done") -> None:
         self.record(job_id, "done", status="completed", message=message, total_rows=total_rows)
+        self.flush()
 
     def fail(self, job_id: int, error: str, **details) -> None:
         self.record(job_id, "error", status="failed", message=error, **details)
+        self.flush()
 
     def events(self) -> DataFrame:
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
