@@ -101,3 +101,42 @@ def test_non_numeric_id_refused_before_changes(spark):
     with pytest.raises(SupplierIdError):
         purge_supplier({"t": df}, "ab")
     assert purge_supplier({"t": df}, "0417")["t"].count() == 1
+
+
+def test_resumed_batch_equals_clean_batch(spark, src):
+    from lineforge.plans.ledger import LEDGER_SCHEMA, Ledger
+
+    plan, files = planned(src, 3)
+    ids = [r.id for r in plan]
+    steps = spark.createDataFrame([(r.position, r.id, r.delivery) for r in plan], "step int, id string, delivery string")
+    planned_files = files.join(F.broadcast(steps.select("delivery", "id", "step")), "delivery")
+
+    clean = run(src, planned_files, loads.LoadPlan(planned_files, steps.select("step", "id")), jobs.stored_targets(src), "replace")
+
+    # A batch that stopped after its first supplier: the ledger rows are made
+    # up for the test, the tables are the first supplier's real load.
+    first = planned_files.filter(F.col("id") == ids[0])
+    stopped = run(src, first, loads.LoadPlan(first, steps.filter(F.col("id") == ids[0]).select("step", "id")),
+                  jobs.stored_targets(src), "replace")
+    import datetime as dt
+    import json as js
+
+    t0 = dt.datetime(2026, 1, 1)
+    events = spark.createDataFrame(
+        [
+            (7, 1, t0, "running", "start", False, "job created", js.dumps({"kind": "batch"})),
+            (7, 2, t0, None, "plan", None, None, js.dumps({"plan": ids, "truncate_first": False})),
+            (7, 3, t0, None, "supplier_done", None, None, js.dumps({"supplier": ids[0], "cursor": 1})),
+        ],
+        LEDGER_SCHEMA,
+    )
+    resumed = f"{shared_dir(spark)}/test-{uuid.uuid4().hex[:8]}"
+    book = Ledger(spark, f"{resumed}/_ledger")
+    loads.resume_batch(src.lines, events, 7, planned_files.drop("step"), src.parsers, src.catalog,
+                       as_targets(spark, stopped, src.catalog), resumed, ledger=book)
+    assert published(spark, resumed, src.catalog) == published(spark, clean, src.catalog)
+    finished = book.events().filter("status = 'completed'").count()
+    assert finished == 1
+    with pytest.raises(loads.NothingToResume):
+        loads.resume_batch(src.lines, events.unionByName(book.events()), 7, planned_files.drop("step"), src.parsers,
+                           src.catalog, as_targets(spark, resumed, src.catalog), resumed + "-again")
