@@ -38,7 +38,9 @@ def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least one partition per core. Large inputs already
     split into many more partitions than cores and pass unchanged; only a
     small input that arrived as one or two unsplittable row groups is
-    spread out, which costs a shuffle of that small input."""
+    spread out, which costs a shuffle of that small input. Applied after the
+    join with the listing, so filters on the table or root are pushed below
+    the shuffle and only the lines a job reads move."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
@@ -61,9 +63,9 @@ class Inputs:
     def listing(self) -> DataFrame:
         return self.table("delivery_files")
 
-    @cached_property
+    @property
     def record_lines(self) -> DataFrame:
-        return spread(self.table("record_lines"))
+        return self.table("record_lines")
 
     @cached_property
     def files(self) -> DataFrame:
@@ -73,7 +75,7 @@ class Inputs:
     def lines(self) -> DataFrame:
         """Lines of data files with file_id, line_no, line and the file's
         table, root, delivery, member, supplier and format."""
-        return with_file_lineage(self.record_lines, self.files)
+        return spread(with_file_lineage(self.record_lines, self.files))
 
     def fixed_lines(self, *tables: str) -> DataFrame:
         """Lines of fixed-width data files, optionally of some tables only."""
