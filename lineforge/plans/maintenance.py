@@ -3,12 +3,13 @@ derived columns for one supplier, repairing padding, and exporting bulk-load
 text.
 
 Loaded tables are partitioned by ``supplier_id``; every operation here is a
-DataFrame transformation, and :func:`publish_supplier_partitions` rewrites
-only the partitions a change touched.
+DataFrame transformation, and :func:`publish_supplier_partitions` publishes
+a new table version in which only the partitions a change touched differ.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -159,17 +160,15 @@ def write_copy_text(lines: DataFrame, path: str) -> None:
     lines.select("line").write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
-def publish_supplier_partitions(df: DataFrame, path: str, supplier_ids: list[str]) -> None:
-    """Rewrite only the given supplier partitions of a table partitioned by
-    ``supplier_id``: the new rows are staged, then replace those partitions
-    with dynamic partition overwrite, leaving all others untouched."""
-    changed = df.filter(F.col("supplier_id").isin(supplier_ids))
+def publish_supplier_partitions(df: DataFrame, path: str, supplier_ids: list[str]) -> str:
+    """Publish a new version of a table partitioned by ``supplier_id`` in
+    which only the given suppliers' partitions change: their rows come from
+    ``df``, every other partition is read from the current version at
+    ``path`` by partition pruning. The new version goes to a fresh folder,
+    whose path is returned; the current version is left as it is."""
     spark = df.sparkSession
-    staged = f"{path}.__staged"
-    changed.write.mode("overwrite").partitionBy("supplier_id").parquet(staged)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.parquet(staged).write.mode("overwrite").partitionBy("supplier_id").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    current = spark.read.schema(df.schema).parquet(path).filter(~F.col("supplier_id").isin(supplier_ids))
+    changed = df.filter(F.col("supplier_id").isin(supplier_ids))
+    target = f"{path.rstrip('/')}.v{uuid.uuid4().hex[:12]}"
+    current.unionByName(changed).write.mode("errorifexists").partitionBy("supplier_id").parquet(target)
+    return target

@@ -140,3 +140,16 @@ def test_resumed_batch_equals_clean_batch(spark, src):
     with pytest.raises(loads.NothingToResume):
         loads.resume_batch(src.lines, events.unionByName(book.events()), 7, planned_files.drop("step"), src.parsers,
                            src.catalog, as_targets(spark, resumed, src.catalog), resumed + "-again")
+
+
+def test_scoped_publish_changes_only_given_suppliers(spark, tmp_path):
+    from lineforge.plans.maintenance import publish_supplier_partitions
+
+    base = spark.createDataFrame([("a", "0417"), ("b", "1000"), ("c", "1001")], "v string, supplier_id string")
+    path = str(tmp_path / "t200")
+    base.write.partitionBy("supplier_id").parquet(path)
+    update = spark.createDataFrame([("a2", "0417"), ("x", "1000")], "v string, supplier_id string")
+    new = publish_supplier_partitions(update, path, ["0417"])
+    got = sorted(tuple(r) for r in spark.read.schema("v string, supplier_id string").parquet(new).collect())
+    assert got == [("a2", "0417"), ("b", "1000"), ("c", "1001")]
+    assert spark.read.parquet(path).count() == 3

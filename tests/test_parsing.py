@@ -1,4 +1,5 @@
-"""Parsing hand-made lines: layouts, keys, rejects and the edge cases."""
+"""Parsing hand-made lines: layouts, keys, rejects and the edge cases. All
+records here are made up for the tests."""
 
 from pyspark.sql import functions as F
 
