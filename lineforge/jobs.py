@@ -33,37 +33,45 @@ FOCUS_SUPPLIER = "0417"
 
 
 def discover_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Data files (named NNN.SSSS) of every root and delivery, each routed to its table tNNN."""
     return inventory.discover_files(Inputs(spark, folder).listing)
 
 
 def route_known_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Each data file labelled 'load' when the catalogue knows its table, else 'skipped'."""
     src = Inputs(spark, folder)
     return inventory.route_known_tables(src.files, src.table("table_columns"))
 
 
 def inventory_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per root and overall: table groups, data files, and files and names of unknown tables."""
     src = Inputs(spark, folder)
     return inventory.inventory_summary(src.files, src.table("table_columns"))
 
 
 def exclude_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch-root deliveries that must not load (logistics, unsafe names, hidden entries), with the reason."""
     return inventory.exclude_deliveries(Inputs(spark, folder).listing)
 
 
 def delivery_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch root's loadable deliveries, one per supplier id (archive preferred), ranked by id as text."""
     return inventory.delivery_plan(Inputs(spark, folder).listing)
 
 
 def union_table_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each supplier's files per table from all roots, duplicates kept, numbered in load order."""
     return inventory.union_table_files(Inputs(spark, folder).files)
 
 
 def supplier_table_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per planned supplier and table: files, lines and bytes, to size a batch."""
     src = Inputs(spark, folder)
     return inventory.supplier_table_coverage(inventory.delivery_plan(src.listing), src.files, src.record_lines)
 
 
 def normalize_supplier_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery names as the supplier number rows carry: zero-padded text, and the integer when numeric."""
     names = Inputs(spark, folder).listing.select("delivery").distinct()
     ident = text.supplier_of("delivery")
     return names.select("delivery", text.supplier_id_text(ident).alias("dlnr_text"), text.supplier_id_int(ident).alias("dlnr_int"))
@@ -73,16 +81,19 @@ def normalize_supplier_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every data file with its file, table and delivery, text unchanged."""
     src = Inputs(spark, folder)
     return lines_mod.scan_lines(src.record_lines, src.files)
 
 
 def drop_blank_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-blank lines of data files; blank and whitespace-only lines are neither records nor rejects."""
     src = Inputs(spark, folder)
     return lines_mod.drop_blank_lines(src.lines).select("file_id", "line_no", "line")
 
 
 def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of data files inside archive deliveries, in the same shape as folder files."""
     src = Inputs(spark, folder)
     return lines_mod.scan_archives(src.record_lines, src.files)
 
@@ -95,38 +106,45 @@ def _parse(src: Inputs, table: str, parser: TableParser) -> DataFrame:
 
 
 def scan_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Criteria records (t210) sliced by absolute positions with a minimum length; longer lines are accepted."""
     return _parse(Inputs(spark, folder), "t210", builtin_parser("t210", L.CRITERIA_LAYOUT)).select(
         *KEYS, *L.CRITERIA_LAYOUT.names
     )
 
 
 def scan_schema_widths(spark: SparkSession, folder: str) -> DataFrame:
+    """Generic-article records (t211) sliced by widths derived from the column types; exact length only."""
     src = Inputs(spark, folder)
     layout = L.widths_layout(src.catalog, "t211")
     return _parse(src, "t211", builtin_parser("t211", layout)).select(*KEYS, *layout.names)
 
 
 def scan_position_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The position map resolved into usable slices and a minimum line length per table."""
     return L.scan_position_map(Inputs(spark, folder).table("layout_fields"))
 
 
 def scan_fitted_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle-type records (t120) sliced by a layout fitted from types and the record length."""
     src = Inputs(spark, folder)
     layout = L.fitted_layout(src.table("layout_fields"), "t120")
     return _parse(src, "t120", builtin_parser("t120", layout)).select(*KEYS, *layout.names)
 
 
 def scan_t030_variable(spark: SparkSession, folder: str) -> DataFrame:
+    """Description records read with the variable supplier layout: fixed prefix, free text, final flag."""
     p = TableParser("t030", (Variant(L.DESCRIPTION_SUPPLIER),))
     return _parse(Inputs(spark, folder), "t030", p).select(*KEYS, *L.DESCRIPTION_SUPPLIER.names)
 
 
 def scan_t030_standard(spark: SparkSession, folder: str) -> DataFrame:
+    """Description records of exactly 102 characters read with the standard layout."""
     p = builtin_parser("t030", L.DESCRIPTION_STANDARD)
     return _parse(Inputs(spark, folder), "t030", p).select(*KEYS, *L.DESCRIPTION_STANDARD.names)
 
 
 def scan_mixed_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Description records, each line read by the layout its length selects."""
     p = TableParser("t030", (Variant(L.DESCRIPTION_STANDARD, lambda c: F.length(c) == 102), Variant(L.DESCRIPTION_SUPPLIER)))
     lines = lines_mod.drop_blank_lines(Inputs(spark, folder).fixed_lines("t030"))
     line = F.col("line")
@@ -144,18 +162,21 @@ def _builtin_scan(folder: str, spark: SparkSession, table: str) -> DataFrame:
 
 
 def scan_t203(spark: SparkSession, folder: str) -> DataFrame:
+    """Reference-number records of 71 characters, with the refnr alias and the trimmed composite key."""
     return _builtin_scan(folder, spark, "t203").select(
         *KEYS, *L.BUILTIN_LAYOUTS["t203"].names, "refnr", "artnr_dlnr_khernr_refnr_sort"
     )
 
 
 def scan_t204(spark: SparkSession, folder: str) -> DataFrame:
+    """Replacement-number records of 61 characters, with the ersatznr alias and the raw 48-character key."""
     return _builtin_scan(folder, spark, "t204").select(
         *KEYS, *L.BUILTIN_LAYOUTS["t204"].names, "ersatznr", "ersatznr_artnr_dlnr"
     )
 
 
 def scan_t209(spark: SparkSession, folder: str) -> DataFrame:
+    """EAN records of 48 characters with the raw 42-character key."""
     return _builtin_scan(folder, spark, "t209").select(*KEYS, *L.BUILTIN_LAYOUTS["t209"].names, "artnr_dlnr_lkz_eannr")
 
 
@@ -175,36 +196,43 @@ def _key_scan(spark: SparkSession, folder: str, table: str, layout: L.FixedLayou
 
 
 def key_t210(spark: SparkSession, folder: str) -> DataFrame:
+    """The criteria records' key: raw article and supplier plus the first three characters of the criterion."""
     return _key_scan(spark, folder, "t210", L.CRITERIA_LAYOUT)
 
 
 def key_t211(spark: SparkSession, folder: str) -> DataFrame:
+    """The generic-article records' raw 31-character key."""
     src = Inputs(spark, folder)
     return _key_scan(spark, folder, "t211", L.widths_layout(src.catalog, "t211"))
 
 
 def key_t232(spark: SparkSession, folder: str) -> DataFrame:
+    """The image records' raw key, right-padded to 29 characters."""
     src = Inputs(spark, folder)
     return _key_scan(spark, folder, "t232", L.widths_layout(src.catalog, "t232"))
 
 
 def key_t400(spark: SparkSession, folder: str) -> DataFrame:
+    """The linkage records' raw 52-character key from six slices."""
     return _key_scan(spark, folder, "t400", L.LINKAGE_LAYOUT)
 
 
 def trim_keep_padding(spark: SparkSession, folder: str) -> DataFrame:
+    """The EAN records' country code trimmed, an all-blank code kept as it is."""
     lines = Inputs(spark, folder).fixed_lines("t209").filter(F.length("line") == 48)
     raw = F.substring("line", 30, 3)
     return lines.select(*KEYS, raw.alias("raw_lkz"), text.trim_keep_padding(raw).alias("lkz"))
 
 
 def force_empty_string(spark: SparkSession, folder: str) -> DataFrame:
+    """The country records' country code fully trimmed: a blank code becomes ''."""
     lines = Inputs(spark, folder).fixed_lines("t042").filter(F.length("line") == 20)
     raw = F.substring("line", 8, 3)
     return lines.select(*KEYS, raw.alias("raw_lkz"), text.strip_ws(raw).alias("lkz"))
 
 
 def alias_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered reference and replacement numbers copied into their alias columns."""
     src = Inputs(spark, folder)
     lines = src.fixed_lines("t203", "t204")
     is203 = F.col("table_name") == "t203"
@@ -220,6 +248,7 @@ def alias_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivery's header record, checked against the delivery name."""
     src = Inputs(spark, folder)
     parsed = builtin_parser("t001", L.HEADER_LAYOUT).parse(
         src.fixed_lines("t001"), keep=("file_id", "line_no", "delivery")
@@ -234,6 +263,7 @@ def delivery_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fixed-width line of a known table parsed by the layout its table uses, as a map of values."""
     src = Inputs(spark, folder)
     return (
         src.parsers.classify(src.fixed_lines())
@@ -243,6 +273,7 @@ def parse_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_bad_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed-width lines set aside for their length, with the reason."""
     src = Inputs(spark, folder)
     return (
         src.parsers.classify(src.fixed_lines())
@@ -273,6 +304,7 @@ def supplier_reference_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layout_conformance_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table, line lengths against the expected record length, to spot layout drift."""
     expected = F.create_map(*[x for t, n in sorted(L.RECORD_LENGTHS.items()) for x in (F.lit(t), F.lit(n))])
     lines = lines_mod.drop_blank_lines(Inputs(spark, folder).fixed_lines(*L.RECORD_LENGTHS))
     n = F.length("line")
@@ -295,16 +327,19 @@ def layout_conformance_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    """Delimited lines split on ';' with quoting, kept when the field count matches the table."""
     src = Inputs(spark, folder)
     return delimited.scan_delimited(src.delimited_lines(), src.catalog)
 
 
 def reject_field_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Delimited lines set aside for too few or too many fields."""
     src = Inputs(spark, folder)
     return delimited.reject_field_count(src.delimited_lines(), src.catalog)
 
 
 def empty_as_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Delimited fields with '' turned into NULL, except in force-empty columns."""
     src = Inputs(spark, folder)
     return delimited.empty_as_null(delimited.scan_delimited(src.delimited_lines(), src.catalog), src.catalog)
 
@@ -313,6 +348,7 @@ def empty_as_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def number_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-blank lines of each file numbered from 1 in file order, rejects included."""
     lines = lines_mod.drop_blank_lines(Inputs(spark, folder).lines).select("file_id", "line_no")
     return ordering.number_within(lines, "file_id", "line_no")
 
@@ -322,6 +358,7 @@ def _address_rows(src: Inputs) -> DataFrame:
 
 
 def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
+    """The first address record per (type, supplier) within each file."""
     rows = _address_rows(Inputs(spark, folder))
     kept = ordering.first_per_key(rows, ["file_id", *L.FIRST_PER_KEY["t040"]], "line_no")
     return kept.select(*KEYS, "dlnr", "sa", "adressart", "name", "lflag")
@@ -336,12 +373,14 @@ def _header_parents(src: Inputs) -> DataFrame:
 
 
 def cast_and_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every type, length, NOT NULL, key and foreign-key violation of the reference-number records."""
     src = Inputs(spark, folder)
     rows = _builtin_scan(folder, spark, "t203")
     return validate.violations(rows, src.catalog, "t203", {"dlnr": _header_parents(src)})
 
 
 def new_rows_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Incoming reference-number records whose key is not yet loaded."""
     src = Inputs(spark, folder)
     incoming = _builtin_scan(folder, spark, "t203")
     key = L.COMPOSITE_KEYS["t203"].column
@@ -363,6 +402,7 @@ def _country_rows(src: Inputs) -> DataFrame:
 
 
 def new_rows_by_content(spark: SparkSession, folder: str) -> DataFrame:
+    """Incoming country records equal to no loaded row on all columns, NULL never matching."""
     src = Inputs(spark, folder)
     cols = ["dlnr", "sa", "lkz", "docno", "lflag"]
     stored = src.table("stored_countries").select(*cols).distinct()
@@ -377,18 +417,22 @@ def _stored(src: Inputs) -> dict[str, DataFrame]:
 
 
 def match_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the focus supplier in each loaded table."""
     return maintenance.match_supplier(_stored(Inputs(spark, folder)), FOCUS_SUPPLIER)
 
 
 def purge_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    """The loaded reference numbers without the focus supplier's rows."""
     return maintenance.purge_supplier(_stored(Inputs(spark, folder)), FOCUS_SUPPLIER)["stored_refs"]
 
 
 def purge_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows a purge of the focus supplier deletes per table, and the total."""
     return maintenance.purge_summary(_stored(Inputs(spark, folder)), FOCUS_SUPPLIER)
 
 
 def purge_table_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue tables in purge order, children before the parents they reference."""
     src = Inputs(spark, folder)
     depths = maintenance.purge_depths(src.catalog)
     order = sorted((d, t) for t, d in depths.items() if d is not None)
@@ -401,33 +445,40 @@ def purge_table_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_part_number(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded articles' part numbers normalised for search."""
     return maintenance.normalized_part_numbers(Inputs(spark, folder).table("stored_articles"))
 
 
 def search_vector(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded articles' lexeme vectors built from their normalised part numbers."""
     arts = Inputs(spark, folder).table("stored_articles")
     return arts.select("artnr", "dlnr", text.search_vector(text.normalize_part_number("artnr")).alias("artnr_raw_vectors"))
 
 
 def fold_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Specification labels folded for name matching."""
     spec = Inputs(spark, folder).table("spec_fields")
     return spec.select("field_id", "label", text.fold_name("label").alias("folded"))
 
 
 def update_scoped(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded articles with artnr_raw recomputed for the focus supplier only."""
     return maintenance.update_scoped(Inputs(spark, folder).table("stored_articles"), FOCUS_SUPPLIER)
 
 
 def enrich_part_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded reference numbers with normalised numbers and search vectors for the focus supplier only."""
     refs = maintenance.enrich_references(Inputs(spark, folder).table("stored_refs"), FOCUS_SUPPLIER)
     return refs.select("artnr_dlnr_khernr_refnr_sort", "dlnr", "refnr", "refnr_raw", "short_name_vectors")
 
 
 def repair_country_padding(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded country codes with padding spaces trimmed."""
     return maintenance.repair_country_padding(Inputs(spark, folder).table("stored_countries"))
 
 
 def export_copy_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded articles as tab-separated bulk-load text."""
     src = Inputs(spark, folder)
     cols = src.catalog.column_names("t200")
     return maintenance.copy_text_lines(src.table("stored_articles"), cols, keep=("artnr", "dlnr"))
@@ -437,22 +488,27 @@ def export_copy_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def job_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each job's latest state folded from the ledger."""
     return ledger.job_status(Inputs(spark, folder).table("job_events"))
 
 
 def recent_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty newest jobs with their latest state."""
     return ledger.recent_jobs(Inputs(spark, folder).table("job_events"), limit=50)
 
 
 def job_error_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recorded load error with its job, file and record number."""
     return ledger.job_error_log(Inputs(spark, folder).table("job_events"))
 
 
 def resume_batch_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Suppliers still to load for every unfinished batch, the interrupted one marked."""
     return ledger.resume_points(Inputs(spark, folder).table("job_events"))
 
 
 def stale_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned suppliers whose delivery changed since their last successful load, or never loaded."""
     src = Inputs(spark, folder)
     plan = inventory.delivery_plan(src.listing)
     entries = src.listing.filter((F.col("root") == src.landing.batch_root) & F.col("member").isNotNull()).join(
@@ -487,19 +543,23 @@ def sync_dry_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_records_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated records per supplier and table, within files and across files and copies."""
     lines = lines_mod.drop_blank_lines(Inputs(spark, folder).fixed_lines())
     return reports.duplicate_records(lines)
 
 
 def cross_supplier_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Reference numbers cited by more than one supplier."""
     return reports.cross_supplier_references(Inputs(spark, folder).table("stored_refs"))
 
 
 def find_interchange_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Other suppliers' articles citing the same normalised reference numbers as the focus supplier's."""
     return reports.interchange_parts(Inputs(spark, folder).table("stored_refs"), FOCUS_SUPPLIER)
 
 
 def compare_delivery_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table, records that differ between a supplier's archive and folder copies."""
     src = Inputs(spark, folder)
     batch = src.listing.filter(F.col("root") == src.landing.batch_root).select("delivery", "kind").distinct()
     ids = batch.select(text.supplier_of("delivery").alias("id"), (F.col("delivery").endswith(".7z") & (F.col("kind") == "archive")).alias("a"), (F.col("kind") == "folder").alias("f"))
@@ -512,6 +572,7 @@ def compare_delivery_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def foreign_supplier_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted records whose supplier number differs from the delivery they came in."""
     src = Inputs(spark, folder)
     roots = [src.landing.batch_root] + [r for r in src.landing.root_order if r not in (src.landing.batch_root, src.landing.delimited_root)]
     parsed = src.parsers.classify(
@@ -525,10 +586,12 @@ def foreign_supplier_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_part_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per supplier, an estimate of distinct normalised reference numbers."""
     return reports.approx_distinct_references(Inputs(spark, folder).table("stored_refs"))
 
 
 def approx_record_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table, approximate median and high percentiles of line length."""
     return reports.record_length_quantiles(lines_mod.drop_blank_lines(Inputs(spark, folder).fixed_lines()))
 
 
@@ -536,11 +599,13 @@ def approx_record_length_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 
 def match_by_folded_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Specification fields matched to catalogue columns, with the rule that matched."""
     src = Inputs(spark, folder)
     return matching.match_by_folded_name(src.table("spec_fields"), src.table("table_columns"), src.table("name_aliases"))
 
 
 def build_position_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The position map built from the matched specification fields."""
     src = Inputs(spark, folder)
     return matching.build_position_map(src.table("spec_fields"), src.table("table_columns"), src.table("name_aliases"))
 
@@ -601,6 +666,7 @@ def load_supplier_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_supplier_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    """The focus supplier's delivery loaded without purging, adding only new keys; rows per table."""
     src = Inputs(spark, folder)
     files = _delivery_files(src, FOCUS_SUPPLIER)
     rows, purged = _run(src, files, loads.single_step(files), stored_targets(src), "insert", "folder")
@@ -663,6 +729,7 @@ def _batch_root_rows(src: Inputs) -> DataFrame:
 
 
 def load_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded rows per supplier, table and file, with subtotals and a grand total."""
     src = Inputs(spark, folder)
     files, rows = _batch_root_rows(src)
     per_file = rows.groupBy("file_id").agg(F.count("*").alias("n"))
@@ -671,6 +738,7 @@ def load_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count of loaded rows over each table's files in load order."""
     src = Inputs(spark, folder)
     files, rows = _batch_root_rows(src)
     per_file = rows.groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
