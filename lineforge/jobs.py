@@ -1012,3 +1012,44 @@ REFERENCE_SQL = {
     "duplicate_records_report": DUPLICATE_RECORDS_REPORT_SQL,
     "union_table_files": UNION_TABLE_FILES_SQL,
 }
+
+
+# --- pre-load diagnostics --------------------------------------------------
+
+
+def reject_reasons_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines per supplier, table and reason (length rules for
+    fixed-width files, field count for delimited ones), to see which
+    suppliers' deliveries break which layouts."""
+    src = Inputs(spark, folder)
+    fixed = src.parsers.classify(src.fixed_lines(), keep=("file_id", "line_no", "table_name", "supplier")).filter(
+        ~F.col("accepted")
+    ).select("supplier", "table_name", "reject_reason")
+    delim = delimited.with_fields(src.delimited_lines(), src.catalog).filter(
+        F.col("field_count") != F.col("expected_count")
+    ).select("supplier", "table_name", F.lit("field_count").alias("reject_reason"))
+    return (
+        fixed.unionByName(delim)
+        .groupBy("supplier", "table_name", "reject_reason")
+        .agg(F.count("*").alias("lines"))
+    )
+
+
+def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table, primary keys carried by more than one accepted fixed-width
+    line across all deliveries, and the lines carrying them: what a plain
+    append of everything would quarantine for an existing key."""
+    src = Inputs(spark, folder)
+    parsed = src.parsers.classify(src.fixed_lines()).filter("accepted")
+    # One pass: each line's key is picked by its table.
+    key = None
+    for t in src.catalog.tables:
+        pk = src.catalog.primary_key(t)
+        if pk:
+            k = F.array(*[F.col("fields")[c] for c in pk])
+            key = F.when(F.col("table_name") == t, k) if key is None else key.when(F.col("table_name") == t, k)
+    keys = parsed.select("table_name", key.alias("key")).filter(F.col("key").isNotNull())
+    per_key = keys.filter(~F.exists("key", lambda x: x.isNull())).groupBy("table_name", "key").agg(F.count("*").alias("n"))
+    return per_key.filter(F.col("n") > 1).groupBy("table_name").agg(
+        F.count("*").alias("repeated_keys"), F.sum("n").cast("bigint").alias("lines")
+    )

@@ -145,3 +145,31 @@ def test_reject_summary_against_rejects(spark, folder):
         first = g.sort_values("line_no").head(5)
         assert r.reject_samples == [line[:cut] for line, cut in zip(first.line, first.cut)]
     assert sum(r.rejected for r in summary.values()) == len(rejects)
+
+
+def test_reject_reasons_add_up(spark, folder):
+    got = {(r.supplier, r.table_name, r.reject_reason): r.lines for r in jobs.reject_reasons_by_supplier(spark, folder).collect()}
+    fixed = jobs.reject_bad_length(spark, folder).count()
+    delim = jobs.reject_field_count(spark, folder).count()
+    assert sum(got.values()) == fixed + delim
+    assert sum(v for k, v in got.items() if k[2] == "field_count") == delim
+
+
+def test_key_collisions_against_python(spark, folder):
+    parsed = jobs.parse_records(spark, folder).collect()
+    cols = frame(spark, folder, "table_columns")
+    pks = {t: list(g.dropna(subset=["pk_position"]).sort_values("pk_position").column_name) for t, g in cols.groupby("table_name")}
+    from collections import Counter
+
+    counts = Counter()
+    for r in parsed:
+        pk = pks.get(r.table_name) or []
+        if pk and all(r.fields.get(c) is not None for c in pk):
+            counts[(r.table_name, tuple(r.fields[c] for c in pk))] += 1
+    want = {}
+    for (t, _), n in counts.items():
+        if n > 1:
+            k, lines = want.get(t, (0, 0))
+            want[t] = (k + 1, lines + n)
+    got = {r.table_name: (r.repeated_keys, r.lines) for r in jobs.key_collisions(spark, folder).collect()}
+    assert got == want
