@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lineforge.config import new_run_dir
+from lineforge.config import cut_lineage, new_run_dir
 
 from lineforge.functions import text
 from lineforge.operators import delimited, matching, ordering, reports, validate
@@ -375,7 +375,9 @@ def _header_parents(src: Inputs) -> DataFrame:
 def cast_and_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Every type, length, NOT NULL, key and foreign-key violation of the reference-number records."""
     src = Inputs(spark, folder)
-    rows = _builtin_scan(folder, spark, "t203")
+    # The checks read the parsed rows three times (per-row rules, keys
+    # repeated in a file, missing parents): parse once.
+    rows = cut_lineage(_builtin_scan(folder, spark, "t203"))
     return validate.violations(rows, src.catalog, "t203", {"dlnr": _header_parents(src)})
 
 
@@ -766,12 +768,16 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     rej_delim = delimited.reject_field_count(src.delimited_lines(), src.catalog).select(
         "file_id", "line_no", F.substring("line", 1, 200).alias("sample")
     )
-    rejects = rej_fixed.unionByName(rej_delim)
-    t040 = _parse(src, "t040", builtin_parser("t040", L.ADDRESS_LAYOUT)).join(
-        src.lines.select("file_id", "line_no", "line"), ["file_id", "line_no"]
+    # Rejects and repeats are few next to the lines: materialise them once
+    # for the counts and the samples.
+    rejects = cut_lineage(rej_fixed.unionByName(rej_delim))
+    t040 = builtin_parser("t040", L.ADDRESS_LAYOUT).parse(
+        lines_mod.drop_blank_lines(src.fixed_lines("t040")), keep=("file_id", "line_no", "line")
     )
-    dups = ordering.later_duplicates(t040, ["file_id", *L.FIRST_PER_KEY["t040"]], "line_no").select(
-        "file_id", "line_no", F.substring("line", 1, 120).alias("sample")
+    dups = cut_lineage(
+        ordering.later_duplicates(t040, ["file_id", *L.FIRST_PER_KEY["t040"]], "line_no").select(
+            "file_id", "line_no", F.substring("line", 1, 120).alias("sample")
+        )
     )
 
     def counts(df: DataFrame, name: str) -> DataFrame:
