@@ -811,10 +811,9 @@ def stream_delivery_ingest(spark: SparkSession, folder: str) -> DataFrame:
     src = Inputs(spark, folder)
     run = new_run_dir(spark, "ingest")
     lines = streams.read_table_stream(spark, folder, "record_lines")
-    rows_q, counts_q = streams.start_ingest(spark, lines, src.files, src.parsers, run, f"{run}/_checkpoints")
-    rows_q.awaitTermination()
-    counts_q.awaitTermination()
-    return spark.read.parquet(f"{run}/counts/current").select("supplier", "table_name", "rows_accepted", "rows_rejected")
+    q = streams.start_ingest(spark, lines, src.files, src.parsers, run, f"{run}/_checkpoint")
+    q.awaitTermination()
+    return streams.latest_counts(spark, f"{run}/counts")
 
 
 def stream_job_status(spark: SparkSession, folder: str) -> DataFrame:
