@@ -1000,7 +1000,61 @@ SELECT supplier, table_name, file_id, root, member,
 FROM data_files
 """
 
+_T203_FIELDS = [
+    ("artnr", 1, 22), ("dlnr", 23, 4), ("sa", 27, 3), ("khernr", 30, 6), ("refnr_raw", 36, 22),
+    ("referenzinfo", 58, 3), ("exclude", 61, 1), ("additiv", 62, 1), ("sort", 63, 5), ("lkz", 68, 3), ("lflag", 71, 1),
+]
+
+CAST_AND_VALIDATE_SQL = f"""
+WITH {_DATA_FILES},
+parsed AS (
+    SELECT file_id, line_no,
+           {", ".join(f"{_keep(f'substr(line, {a}, {n})')} AS {c}" for c, a, n in _T203_FIELDS)},
+           {_keep("substr(line, 36, 22)")} AS refnr,
+           {" || ".join(_keep(f"substr(line, {a}, {n})") for c, a, n in _T203_FIELDS if c in ("artnr", "dlnr", "khernr", "refnr_raw", "sort"))}
+               AS artnr_dlnr_khernr_refnr_sort
+    FROM lines WHERE table_name = 't203' AND root <> '/landing/delimited' AND length(line) = 71
+),
+vals AS (
+    UNPIVOT parsed ON {", ".join([c for c, _, _ in _T203_FIELDS] + ["refnr", "artnr_dlnr_khernr_refnr_sort"])}
+    INTO NAME column_name VALUE value
+),
+cols AS (SELECT * FROM table_columns WHERE table_name = 't203' AND data_type <> 'tsvector'),
+checked AS (
+    SELECT v.file_id, v.line_no, v.column_name, v.value, c.data_type, c.char_max_len, c.numeric_precision,
+           c.numeric_scale, c.is_nullable, nullif(trim(v.value, {_WS}), '') AS num
+    FROM vals v JOIN cols c USING (column_name)
+),
+per_row AS (
+    SELECT file_id, line_no, 'bad_cast' AS rule, column_name, value FROM checked
+    WHERE data_type IN ('numeric', 'smallint', 'integer', 'bigint') AND num IS NOT NULL AND NOT (
+        regexp_full_match(num, '[+-]?[0-9]+') AND CASE data_type
+            WHEN 'numeric' THEN length(regexp_replace(num, '^[+-]?0*', '')) <= coalesce(numeric_precision, 38) - coalesce(numeric_scale, 0)
+            WHEN 'smallint' THEN TRY_CAST(num AS HUGEINT) BETWEEN -32768 AND 32767
+            WHEN 'integer' THEN TRY_CAST(num AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+            ELSE TRY_CAST(num AS BIGINT) IS NOT NULL END)
+    UNION ALL
+    SELECT file_id, line_no, 'too_long', column_name, value FROM checked
+    WHERE data_type NOT IN ('numeric', 'smallint', 'integer', 'bigint') AND length(value) > char_max_len
+    UNION ALL
+    SELECT file_id, line_no, 'not_null', column_name, NULL FROM checked
+    WHERE NOT is_nullable AND (CASE WHEN data_type IN ('numeric', 'smallint', 'integer', 'bigint') THEN num ELSE value END) IS NULL
+),
+parents AS (
+    SELECT DISTINCT {_keep("substr(line, 1, 4)")} AS dlnr FROM lines
+    WHERE table_name = 't001' AND root <> '/landing/delimited' AND length(line) = 58
+)
+SELECT * FROM per_row
+UNION ALL
+SELECT file_id, line_no, 'duplicate_key', 'artnr_dlnr_khernr_refnr_sort', artnr_dlnr_khernr_refnr_sort FROM (
+    SELECT *, min(line_no) OVER (PARTITION BY file_id, artnr_dlnr_khernr_refnr_sort) AS first_line FROM parsed
+) WHERE line_no > first_line
+UNION ALL
+SELECT file_id, line_no, 'missing_parent', 'dlnr', dlnr FROM parsed WHERE dlnr NOT IN (SELECT dlnr FROM parents)
+"""
+
 REFERENCE_SQL = {
+    "cast_and_validate": CAST_AND_VALIDATE_SQL,
     "discover_files": DISCOVER_FILES_SQL,
     "drop_blank_lines": DROP_BLANK_LINES_SQL,
     "number_records": NUMBER_RECORDS_SQL,
