@@ -349,7 +349,10 @@ def empty_as_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def number_records(spark: SparkSession, folder: str) -> DataFrame:
     """Non-blank lines of each file numbered from 1 in file order, rejects included."""
-    lines = lines_mod.drop_blank_lines(Inputs(spark, folder).lines).select("file_id", "line_no")
+    # The numbering reads its input twice (block counts, then numbers within
+    # blocks); materialise the narrow (file, line) pairs once instead of
+    # scanning the text twice.
+    lines = cut_lineage(lines_mod.drop_blank_lines(Inputs(spark, folder).lines).select("file_id", "line_no"))
     return ordering.number_within(lines, "file_id", "line_no")
 
 
