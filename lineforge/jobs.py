@@ -156,28 +156,28 @@ def scan_mixed_layouts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _builtin_scan(folder: str, spark: SparkSession, table: str) -> DataFrame:
+def _builtin_scan(spark: SparkSession, folder: str, table: str) -> DataFrame:
     p = builtin_parser(table, L.BUILTIN_LAYOUTS[table])
     return _parse(Inputs(spark, folder), table, p)
 
 
 def scan_t203(spark: SparkSession, folder: str) -> DataFrame:
     """Reference-number records of 71 characters, with the refnr alias and the trimmed composite key."""
-    return _builtin_scan(folder, spark, "t203").select(
+    return _builtin_scan(spark, folder, "t203").select(
         *KEYS, *L.BUILTIN_LAYOUTS["t203"].names, "refnr", "artnr_dlnr_khernr_refnr_sort"
     )
 
 
 def scan_t204(spark: SparkSession, folder: str) -> DataFrame:
     """Replacement-number records of 61 characters, with the ersatznr alias and the raw 48-character key."""
-    return _builtin_scan(folder, spark, "t204").select(
+    return _builtin_scan(spark, folder, "t204").select(
         *KEYS, *L.BUILTIN_LAYOUTS["t204"].names, "ersatznr", "ersatznr_artnr_dlnr"
     )
 
 
 def scan_t209(spark: SparkSession, folder: str) -> DataFrame:
     """EAN records of 48 characters with the raw 42-character key."""
-    return _builtin_scan(folder, spark, "t209").select(*KEYS, *L.BUILTIN_LAYOUTS["t209"].names, "artnr_dlnr_lkz_eannr")
+    return _builtin_scan(spark, folder, "t209").select(*KEYS, *L.BUILTIN_LAYOUTS["t209"].names, "artnr_dlnr_lkz_eannr")
 
 
 def conform_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,14 +380,14 @@ def cast_and_validate(spark: SparkSession, folder: str) -> DataFrame:
     src = Inputs(spark, folder)
     # The checks read the parsed rows three times (per-row rules, keys
     # repeated in a file, missing parents): parse once.
-    rows = cut_lineage(_builtin_scan(folder, spark, "t203"))
+    rows = cut_lineage(_builtin_scan(spark, folder, "t203"))
     return validate.violations(rows, src.catalog, "t203", {"dlnr": _header_parents(src)})
 
 
 def new_rows_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Incoming reference-number records whose key is not yet loaded."""
     src = Inputs(spark, folder)
-    incoming = _builtin_scan(folder, spark, "t203")
+    incoming = _builtin_scan(spark, folder, "t203")
     key = L.COMPOSITE_KEYS["t203"].column
     stored = src.table("stored_refs").select(key).distinct()
     return incoming.join(stored, key, "left_anti").select(*KEYS, key, "dlnr")
