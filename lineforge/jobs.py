@@ -826,7 +826,7 @@ def stream_job_status(spark: SparkSession, folder: str) -> DataFrame:
     events = streams.read_table_stream(spark, folder, "job_events")
     q = streams.start_job_status(spark, events, f"{run}/state", f"{run}/_checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/state/current").select(*ledger.JOB_STATE_COLUMNS)
+    return streams.latest_snapshot(spark, f"{run}/state", ledger.JOB_STATE_SCHEMA).select(*ledger.JOB_STATE_COLUMNS)
 
 
 # --- reference SQL -----------------------------------------------------------

@@ -22,6 +22,10 @@ LEDGER_SCHEMA = (
     "job_id bigint, seq int, logged_at timestamp, status string, phase string, "
     "dry_run boolean, message string, detail string"
 )
+JOB_STATE_SCHEMA = (
+    "job_id bigint, kind string, dry_run boolean, started_at timestamp, status string, message string, "
+    "phase string, finished_at timestamp, total_rows bigint, errors array<string>, events int"
+)
 JOB_STATE_COLUMNS = (
     "job_id", "kind", "dry_run", "started_at", "status", "message", "phase",
     "finished_at", "total_rows", "errors", "events",
