@@ -1056,7 +1056,97 @@ UNION ALL
 SELECT file_id, line_no, 'missing_parent', 'dlnr', dlnr FROM parsed WHERE dlnr NOT IN (SELECT dlnr FROM parents)
 """
 
+ROUTE_KNOWN_TABLES_SQL = f"""
+WITH {_DATA_FILES}
+SELECT file_id, table_name,
+       CASE WHEN table_name IN (SELECT table_name FROM table_columns) THEN 'load' ELSE 'skipped' END AS route
+FROM data_files
+"""
+
+INVENTORY_SUMMARY_SQL = f"""
+WITH {_DATA_FILES},
+tagged AS (SELECT *, table_name NOT IN (SELECT table_name FROM table_columns) AS unknown FROM data_files),
+per_root AS (
+    SELECT root, CAST(count(DISTINCT table_name) AS BIGINT) AS tables, CAST(count(*) AS BIGINT) AS files,
+           CAST(count(*) FILTER (WHERE unknown) AS BIGINT) AS skipped_files,
+           coalesce(list_sort(list(DISTINCT table_name) FILTER (WHERE unknown)), []) AS skipped_tables
+    FROM tagged GROUP BY root
+)
+SELECT * FROM per_root
+UNION ALL
+SELECT '*', CAST(count(DISTINCT table_name) AS BIGINT), CAST(count(*) AS BIGINT),
+       CAST(count(*) FILTER (WHERE unknown) AS BIGINT),
+       coalesce(list_sort(list(DISTINCT table_name) FILTER (WHERE unknown)), [])
+FROM tagged
+"""
+
+SUPPLIER_TABLE_COVERAGE_SQL = f"""
+WITH {_DATA_FILES},
+plan AS ({DELIVERY_PLAN_SQL}),
+counts AS (SELECT file_id, count(*) AS n FROM record_lines GROUP BY file_id)
+SELECT p.id, d.table_name, CAST(count(*) AS BIGINT) AS files, CAST(coalesce(sum(c.n), 0) AS BIGINT) AS lines,
+       CAST(coalesce(sum(d.size_bytes), 0) AS BIGINT) AS bytes
+FROM data_files d JOIN plan p ON d.delivery = p.delivery AND d.root = '/landing/dtaf'
+LEFT JOIN counts c USING (file_id)
+GROUP BY p.id, d.table_name
+"""
+
+SCAN_T209_SQL = f"""
+WITH {_DATA_FILES}
+SELECT file_id, line_no,
+       {_keep("substr(line, 1, 22)")} AS artnr, {_keep("substr(line, 23, 4)")} AS dlnr, {_keep("substr(line, 27, 3)")} AS sa,
+       {_keep("substr(line, 30, 3)")} AS lkz, {_keep("substr(line, 33, 1)")} AS exclude,
+       {_keep("substr(line, 34, 13)")} AS eannr, {_keep("substr(line, 47, 1)")} AS lflag,
+       substr(line, 1, 26) || substr(line, 30, 3) || substr(line, 34, 13) AS artnr_dlnr_lkz_eannr
+FROM lines WHERE table_name = 't209' AND root <> '/landing/delimited' AND length(line) = 48
+"""
+
+FORCE_EMPTY_STRING_SQL = f"""
+WITH {_DATA_FILES}
+SELECT file_id, line_no, substr(line, 8, 3) AS raw_lkz, trim(substr(line, 8, 3), {_WS}) AS lkz
+FROM lines WHERE table_name = 't042' AND root <> '/landing/delimited' AND length(line) = 20
+"""
+
+KEY_T232_SQL = f"""
+WITH {_DATA_FILES}
+SELECT file_id, line_no, rpad(substr(line, 1, 26) || substr(line, 30, 2), 29, ' ') AS artnr_dlnr_sortnr
+FROM lines WHERE table_name = 't232' AND root <> '/landing/delimited' AND length(line) = 47
+"""
+
+KEY_T400_SQL = f"""
+WITH {_DATA_FILES}
+SELECT file_id, line_no, substr(line, 1, 26) || substr(line, 30, 26) AS artnr_dlnr_genartnr_vknzielart_vknzielnr_lfdnr
+FROM lines WHERE table_name = 't400' AND root <> '/landing/delimited' AND trim(line, {_WS}) <> '' AND length(line) >= 56
+"""
+
+SYNC_DRY_RUN_SQL = r"""
+SELECT delivery, CAST(row_number() OVER (ORDER BY delivery) AS INTEGER) AS position FROM (
+    SELECT DISTINCT delivery FROM delivery_files
+    WHERE root = '/landing/dtaf' AND ends_with(delivery, '.7z') AND NOT starts_with(delivery, '.')
+      AND NOT contains(lower(delivery), '_logistics')
+      AND regexp_full_match(regexp_replace(delivery, '\.7z$', ''), '[A-Za-z0-9_.-]+')
+)
+"""
+
+CROSS_SUPPLIER_REFERENCES_SQL = r"""
+WITH keyed AS (
+    SELECT lower(regexp_replace(refnr, '^0+|[^a-zA-Z0-9]+', '', 'g')) AS ref, trim(dlnr) AS supplier FROM stored_refs
+)
+SELECT ref, CAST(count(DISTINCT supplier) AS BIGINT) AS suppliers, CAST(count(*) AS BIGINT) AS rows,
+       list_sort(list(DISTINCT supplier) FILTER (WHERE supplier IS NOT NULL)) AS supplier_list
+FROM keyed WHERE ref <> '' GROUP BY ref HAVING count(DISTINCT supplier) >= 2
+"""
+
 REFERENCE_SQL = {
+    "route_known_tables": ROUTE_KNOWN_TABLES_SQL,
+    "inventory_summary": INVENTORY_SUMMARY_SQL,
+    "supplier_table_coverage": SUPPLIER_TABLE_COVERAGE_SQL,
+    "scan_t209": SCAN_T209_SQL,
+    "force_empty_string": FORCE_EMPTY_STRING_SQL,
+    "key_t232": KEY_T232_SQL,
+    "key_t400": KEY_T400_SQL,
+    "sync_dry_run": SYNC_DRY_RUN_SQL,
+    "cross_supplier_references": CROSS_SUPPLIER_REFERENCES_SQL,
     "cast_and_validate": CAST_AND_VALIDATE_SQL,
     "discover_files": DISCOVER_FILES_SQL,
     "drop_blank_lines": DROP_BLANK_LINES_SQL,
