@@ -21,3 +21,14 @@ def test_scan_reads_only_needed_columns(spark, small):
 def test_stored_table_scan_prunes_columns(spark, small):
     p = plan(jobs.normalize_part_number(spark, small))
     assert "ReadSchema: struct<artnr:string,dlnr:string>" in p
+
+
+def test_listing_join_is_broadcast(spark, small):
+    p = plan(jobs.parse_records(spark, small))
+    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
+
+
+def test_numbering_never_windows_a_whole_file(spark, small):
+    p = plan(jobs.number_records(spark, small))
+    windows = [ln for ln in p.split("\n") if "Window [" in ln]
+    assert windows and all("_block" in ln for ln in windows)
