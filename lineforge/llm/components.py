@@ -9,7 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineforge.config import cut_lineage
+from lineforge.llm.storage import stored
+
+LINKS_PER_TASK = 500_000
 
 
 def _forest(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -51,21 +53,25 @@ def _star(links: DataFrame, to_larger: bool) -> DataFrame:
             .select(F.col("least").alias("a"), F.col("other").alias("b"))
             .union(least.select("least", "node"))
         )
-    return moved.filter("a < b").distinct()
+    return moved.filter("a < b")
 
 
 def components(links: DataFrame) -> DataFrame:
     """``links`` holds columns a and b (integers, any direction). Returns node,
     component for every linked node; component is the smallest node reachable.
-    Self links and nulls are ignored; no links give no rows."""
-    clean = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b")
-    current = cut_lineage(clean.mapInPandas(_forest, "a long, b long").distinct())
-    before = None
-    while True:
+    Self links and nulls are ignored; no links give no rows.
+
+    Union-find runs over at most ``LINKS_PER_TASK`` links a task; what more than one
+    task holds is contracted between them until nothing moves."""
+    clean = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b"), "links")
+    tasks = -(-clean.count() // LINKS_PER_TASK)
+    forest = clean.coalesce(max(1, tasks)).mapInPandas(_forest, "a long, b long")
+    current, before = stored(forest, "forest"), None
+    while tasks > 1:
         state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return current.select(F.col("b").alias("node"), F.col("a").alias("component")).union(
-                current.select("a", "a").distinct()
-            )
+        if state == before:
+            break
         before = state
-        current = cut_lineage(_star(_star(current, True), False))
+        current = stored(_star(_star(current, True), False).distinct(), "forest")
+    roots = current.select("a", "a").distinct()
+    return stored(current.select("b", "a").union(roots).toDF("node", "component"), "components")

@@ -7,12 +7,14 @@ of a block of texts; a text drops out as soon as every component has a value,
 since later ranks are larger.
 
 Documents with equal shingle sets collapse to their smallest id. Signatures of
-the rest are cut into bands; documents that share a band are candidates. Each
-band bucket is first compared with its smallest member only. That joins large
-groups of copies with one comparison a document. Pairs that are still in
-different groups afterwards, and whose signatures agree well enough, are
-compared next, so no link is left out for the size of a bucket. Links are
-confirmed on the full shingle sets and grouped by union-find.
+the rest are cut into bands; documents that share a band form a bucket. All
+members of a bucket are first compared with its hub, the document that shares most
+bands with others, which joins large groups of copies with one comparison a
+document. What a member shares with the hub and what it has beside it bound how
+similar it can be to any other member. Only pairs of different groups for which
+that bound and their signatures allow a link are compared next, so no link is left
+out for the size of a bucket. Links are confirmed on the full shingle sets and
+grouped by union-find.
 """
 
 from __future__ import annotations
@@ -21,11 +23,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineforge.config import cut_lineage
 from lineforge.llm.components import components
+from lineforge.llm.storage import stored
 from lineforge.llm.texts import blocks, encoded, mix, shingle_sets
 
 SIGNATURE = 128
@@ -98,35 +101,41 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bits_a long, bits_b long, bands array<long>"
 
 
-def _confirm(percent: int):
-    """Keep the pairs of texts whose shingle sets are similar enough."""
+def _compare(percent: int):
+    """Compare the texts of hub (a) and member (b). Where others are in the bucket,
+    ``shared`` counts the shingles of both and ``beside`` holds the member's others."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = encoded(batch.column(2)), encoded(batch.column(3))
-            keep = []
-            last, last_set = None, None
-            for a, b in zip(left, right, strict=True):
+            hubs, members = encoded(batch.column(3)), encoded(batch.column(4))
+            linked, shared, beside = [], [], []
+            last, hub = None, None
+            for a, b, crowded in zip(hubs, members, batch.column(2).to_pylist(), strict=True):
                 if a != last:
-                    last, last_set = a, shingle_sets([a.lower()])[0]
-                other = shingle_sets([b.lower()])[0]
-                both = len(np.intersect1d(last_set, other, assume_unique=True))
-                keep.append(both > 0 and 100 * both >= percent * (len(last_set) + len(other) - both))
+                    last, hub = a, shingle_sets([a.lower()])[0]
+                own = shingle_sets([b.lower()])[0]
+                rest = np.setdiff1d(own, hub, assume_unique=True)
+                both = len(own) - len(rest)
+                linked.append(both > 0 and 100 * both >= percent * (len(hub) + len(own) - both))
+                shared.append(both)
+                beside.append(rest.view(np.int64) if crowded else None)
+            columns = [pa.array(linked, pa.bool_()), pa.array(shared, pa.int64()), pa.array(beside, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).filter(pa.array(keep)), batch.column(1).filter(pa.array(keep))], names=["a", "b"]
+                [batch.column(0), batch.column(1), *columns], names=["a", "b", "linked", "shared", "beside"]
             )
 
     return run
 
 
-def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) confirmed on the full texts."""
-    with_texts = (
-        pairs.join(texts.toDF("b", "text_b"), "b")
-        .join(texts.toDF("a", "text_a"), "a")
-        .select("a", "b", "text_a", "text_b")
+def _compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b, crowded) with linked, shared and beside."""
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
+    involved = stored(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared-texts")
+    both = pairs.join(involved.toDF("b", "text_b"), "b").join(involved.toDF("a", "text_a"), "a")
+    compared = both.select("a", "b", "crowded", "text_a", "text_b").mapInArrow(
+        _compare(percent), "a long, b long, linked boolean, shared long, beside array<long>"
     )
-    return cut_lineage(with_texts.mapInArrow(_confirm(percent), "a long, b long"))
+    return stored(compared, "compared")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -153,48 +162,41 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
 
     distinct_sets = linkable.join(classes.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id")
-    member = F.struct("doc_id", "n_shingles", "bits_a", "bits_b").alias("member")
+    member = F.struct("n_shingles", "doc_id", "bits_a", "bits_b").alias("member")
+    members = distinct_sets.select("doc_id", member)
     buckets = distinct_sets.select(F.explode("bands").alias("bucket"), member)
-    hubs = buckets.groupBy("bucket").agg(F.min("member").alias("hub"), F.count("*").alias("members")).filter("members > 1")
-    shared = cut_lineage(buckets.join(hubs, "bucket").filter("member.doc_id <> hub.doc_id"))
-
-    def promising(x: str, y: str):
-        apart = F.bit_count(F.col(f"{x}.bits_a").bitwiseXOR(F.col(f"{y}.bits_a"))) + F.bit_count(
-            F.col(f"{x}.bits_b").bitwiseXOR(F.col(f"{y}.bits_b"))
-        )
-        small = F.least(f"{x}.n_shingles", f"{y}.n_shingles")
-        return (apart <= MAX_BITS_APART) & (small * 100 >= F.greatest(f"{x}.n_shingles", f"{y}.n_shingles") * percent)
-
-    first = (
-        shared.filter(promising("hub", "member"))
-        .select(F.col("hub.doc_id").alias("a"), F.col("member.doc_id").alias("b"))
-        .distinct()
-    )
-    links = _links(first, texts, percent)
-    groups = cut_lineage(components(links))
-
-    grouped = (
-        shared.filter("members > 2")
-        .select("bucket", "member", F.col("member.doc_id").alias("node"))
-        .join(groups, "node", "left")
-        .select("bucket", "member", F.coalesce("component", "node").alias("component"))
-    )
-    mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_rows = cut_lineage(grouped.join(mixed.filter("low <> high").select("bucket"), "bucket"))
-    x = open_rows.toDF("bucket", "x", "component_x")
-    y = open_rows.toDF("bucket", "y", "component_y")
-    rest = (
-        x.join(y, "bucket")
-        .filter(F.col("component_x") < F.col("component_y"))
-        .filter(promising("x", "y"))
-        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        .distinct()
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
+    buckets = stored(buckets.join(sizes, "bucket"), "buckets")
+    usual = buckets.groupBy("member.doc_id").agg(F.sum("members").alias("met"))
+    placed = buckets.select("bucket", "members", "member", "member.doc_id").join(usual, "doc_id")
+    hubs = placed.groupBy("bucket").agg(F.max_by("member", F.struct("met", "doc_id")).alias("hub"))
+    pairs = (
+        buckets.join(hubs, "bucket")
+        .filter(F.col("member.doc_id") != F.col("hub.doc_id"))
+        .filter((F.col("members") > 2) | _promising("hub", "member", percent))
+        .groupBy(F.col("hub.doc_id").alias("a"), F.col("member.doc_id").alias("b"))
+        .agg(F.max(F.col("members") > 2).alias("crowded"))
     )
-    more = _links(rest, texts, percent)
-    grouped_ids = components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more).union(copies))
+    compared = _compared(stored(pairs, "pairs"), texts, percent)
+    groups = components(copies.union(compared.filter("linked").select("a", "b")))
+
+    near = compared.filter("beside is not null").join(groups.withColumnRenamed("node", "b"), "b", "left")
+    near = near.select("a", "b", "shared", "beside", F.coalesce("component", "b").alias("component"))
+    several = near.groupBy("a").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    near = near.join(several.select("a"), "a").join(members.withColumnRenamed("doc_id", "b"), "b")
+    near = stored(near.select("a", F.struct("component", "shared", "beside", "member.*").alias("m")), "members")
+    x, y = near.toDF("a", "x"), near.toDF("a", "y")
+    most = F.least("x.shared", "y.shared") + F.size(F.array_intersect("x.beside", "y.beside"))
+    allowed = most * (100 + percent) >= (F.col("x.n_shingles") + F.col("y.n_shingles")) * percent
+    apart = F.col("x.component") < F.col("y.component")
+    rest = x.join(y, (x["a"] == y["a"]) & apart & F.when(_promising("x", "y", percent), allowed))
+    rest = rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().withColumn("crowded", F.lit(False))
+    more = _compared(stored(rest, "pairs"), texts, percent).filter("linked").select("a", "b")
+    groups = components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more))
+
     return (
         sketch.select("doc_id", "n_shingles")
-        .join(grouped_ids.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select(
             "doc_id",
             "n_shingles",
@@ -202,3 +204,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             F.coalesce(F.col("doc_id") <= F.col("component"), F.lit(True)).alias("kept"),
         )
     )
+
+
+def _promising(x: str, y: str, percent: int) -> Column:
+    """Whether two members may be similar by their digests and sizes."""
+    apart = F.bit_count(F.col(f"{x}.bits_a").bitwiseXOR(F.col(f"{y}.bits_a"))) + F.bit_count(
+        F.col(f"{x}.bits_b").bitwiseXOR(F.col(f"{y}.bits_b"))
+    )
+    small, large = F.least(f"{x}.n_shingles", f"{y}.n_shingles"), F.greatest(f"{x}.n_shingles", f"{y}.n_shingles")
+    return (apart <= MAX_BITS_APART) & (small * 100 >= large * percent)
