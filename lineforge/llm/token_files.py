@@ -15,6 +15,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineforge.config import new_run_dir
+from lineforge.llm.storage import stored
 from lineforge.llm.texts import blocks, span_hashes
 
 END_ID = 1
@@ -117,6 +119,13 @@ class CachedEncoder:
         return [next(own) if ok else next(other) for ok in latin]
 
 
+@lru_cache(maxsize=2)
+def shared_encoder(path: str) -> CachedEncoder:
+    """One encoder per Python worker, so that later tasks know what earlier ones
+    have encoded."""
+    return CachedEncoder(path)
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = END_ID) -> None:
     """Write doc_id and ids (with ``end_id`` after each document) in ascending
     doc_id order: file names, rows in a file and ids all follow it.
@@ -124,7 +133,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     A missing text gives only the end id; a missing doc_id comes first; rows that
     repeat stay."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = CachedEncoder(tokenizer_file)
+        encoder = shared_encoder(tokenizer_file)
         end = np.array([end_id], dtype=np.uint32)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
@@ -161,7 +170,7 @@ def read_token_index(df: DataFrame) -> DataFrame:
             )
 
     rows = df.select("doc_id", "ids", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
-    index = rows.mapInArrow(run, "doc_id long, n_tokens long, ids_crc32 long, file string, row long")
+    index = stored(rows.mapInArrow(run, "doc_id long, n_tokens long, ids_crc32 long, file string, row long"), "index")
     # Offsets come from one sum per file, so no task sees more than a file's rows.
     by_name = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
     files = index.groupBy("file").agg(F.sum("n_tokens").alias("total"))
