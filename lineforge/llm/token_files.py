@@ -28,7 +28,7 @@ from lineforge.llm.texts import blocks, span_hashes
 
 END_ID = 1
 # Pre-tokens remembered by a Python worker, about 100 bytes each.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 ROW_GROUP_BYTES = 16 << 20
 
 # Characters whose lower case and class are the same for every library.
