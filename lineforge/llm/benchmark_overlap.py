@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineforge.llm.storage import stored
-from lineforge.llm.texts import blocks, mix, word_hashes
+from lineforge.llm.texts import mix, text_blocks, word_hashes
 
 GRAM = 3
 # One seed is taken from every so many consecutive n-grams of an item.
@@ -83,12 +83,13 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, least_score: float = LE
     an item with a score of ``least_score`` or more, one row a pair.
 
     Missing and empty texts match nothing, nor do items of fewer than three words,
-    which occur by chance. Rows that repeat an id count as one document or item."""
+    which occur by chance. Rows without an id are left out, as no result could name
+    them; rows that repeat one count as one document or item."""
     spark = docs.sparkSession
     known = stored(
         items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
         .mapInArrow(_item_rows, "item_id long, item_words array<long>, grams array<long>")
-        .filter(F.size("grams") > 0),
+        .filter((F.size("grams") > 0) & F.col("item_id").isNotNull()),
         "items",
     )
     longest = known.agg(F.max(F.size("item_words"))).first()[0] or 0
@@ -103,10 +104,9 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, least_score: float = LE
         """Windows of two steps, one step apart, that may hold an item n-gram."""
         picks = np.unpackbits(shared.value).view(bool)
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
             ids = batch.column(0).to_pylist()
-            for lo, hi in blocks(texts):
-                words, bounds = plain_words(texts[lo:hi])
+            for lo, _, texts in text_blocks(batch.column(1)):
+                words, bounds = plain_words(texts)
                 grams = word_grams(words)
                 hits = np.flatnonzero(picks[grams.view(np.int64) % FILTER_POSITIONS])
                 owner = np.searchsorted(bounds, hits, side="right") - 1
@@ -128,7 +128,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, least_score: float = LE
                         names=["doc_id", "place", "words", "grams"],
                     )
 
-    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).filter("doc_id is not null")
     near = stored(source.mapInArrow(windows, "doc_id long, place long, words array<long>, grams array<long>"), "windows")
     hits = near.select("doc_id", "place", F.explode("grams").alias("gram"))
     usual = hits.groupBy("gram").agg(F.count("*").alias("windows"))

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lineforge.llm.texts import text_blocks
+
 PRIME = (1 << 31) - 1
 BASES = (1_103_515_245, 747_796_405)
 SPAN = 10
@@ -104,7 +106,8 @@ def add_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            added = [pa.array([fingerprint(t or "") for t in batch.column(batch.schema.get_field_index(c)).to_pylist()], pa.string()) for c in columns]
+            texts = [text_blocks(batch.column(batch.schema.get_field_index(c))) for c in columns]
+            added = [pa.array([fingerprint(t) for _, _, block in column for t in block], pa.string()) for column in texts]
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, *columns.values()])
 
     return kept.mapInArrow(run, schema)

@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from lineforge.llm.texts import blocks, mix
+from lineforge.llm.texts import mix, text_blocks
 
 GRAM = 3
 HASHES = 3
 POSITIONS = 1 << 17
 UNDETERMINED = "und"
+# Bytes of text at a time: each character takes about a hundred bytes of arrays.
+BLOCK = 1 << 17
 
 _LETTER = re.compile(r"[^\W\d_]")
 _letters: list[np.ndarray] = []
@@ -112,9 +114,9 @@ def train_filter(labelled: DataFrame, rows_per_language: int = 2000, positions:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
-            for lo, hi in blocks(texts):
-                grams, owner = gram_hashes(texts[lo:hi])
+            bits = batch.column(0).to_numpy(zero_copy_only=False)
+            for lo, hi, texts in text_blocks(batch.column(1), BLOCK):
+                grams, owner = gram_hashes(texts)
                 for bit in np.unique(bits[lo:hi]):
                     found, n = np.unique(grams[bits[lo:hi][owner] == bit], return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), bit, dtype=np.int32)), pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], names=["bit", "gram", "n"])
@@ -157,9 +159,8 @@ def identify(docs: DataFrame, known: LanguageFilter) -> DataFrame:
         known, rates = shared.value
         for batch in batches:
             at = batch.schema.get_field_index("text")
-            texts = [t or "" for t in batch.column(at).to_pylist()]
-            for lo, hi in blocks(texts):
-                names, scores = known.predict(texts[lo:hi], rates)
+            for lo, hi, texts in text_blocks(batch.column(at), BLOCK):
+                names, scores = known.predict(texts, rates)
                 part = batch.slice(lo, hi - lo)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names, pa.string()), pa.array(scores)], names=[*part.schema.names, "lang_pred", "score"])
 

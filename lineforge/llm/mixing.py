@@ -95,7 +95,7 @@ def mixture(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_times: i
     sized = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count("text").alias("size"), draw("doc_id").alias("draw")), "sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, most_times).withColumn(
-        "times", F.coalesce(F.floor(F.col("target") / F.col("source_size") + 1e-9), F.lit(0)).cast("int")
+        "times", F.coalesce(F.floor(F.try_divide("target", "source_size") + 1e-9), F.lit(0)).cast("int")
     )
     part = F.greatest(F.lit(0.0), F.col("target") - F.col("times") * F.col("source_size"))
     targets = stored(targets.withColumn("part", part), "targets")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from lineforge.config import cut_lineage
 from lineforge.llm.components import components
 from lineforge.llm.storage import stored
-from lineforge.llm.texts import blocks, encoded, mix, shingle_sets
+from lineforge.llm.texts import mix, shingle_sets, text_blocks
 
 SIGNATURE = 128
 BAND_ROWS = 4
@@ -72,9 +72,8 @@ def band_keys(rows: np.ndarray, band_rows: int = BAND_ROWS) -> np.ndarray:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = encoded(batch.column(1))
-        for lo, hi in blocks(texts):
-            sets, bounds = shingle_sets([t.lower() for t in texts[lo:hi]])
+        for lo, hi, texts in text_blocks(batch.column(1)):
+            sets, bounds = shingle_sets([t.encode().lower() for t in texts])
             rows = signatures(sets, bounds)
             keys = band_keys(rows).view(np.int64)
             bits = np.packbits((mix(rows) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
@@ -107,18 +106,17 @@ def _compare(percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hubs, members = encoded(batch.column(3)), encoded(batch.column(4))
             linked, shared, beside = [], [], []
             last, hub = None, None
-            for a, b, crowded in zip(hubs, members, batch.column(2).to_pylist(), strict=True):
+            for a, crowded, hub_text, text in zip(*(batch.column(i) for i in (0, 2, 3, 4)), strict=True):
                 if a != last:
-                    last, hub = a, shingle_sets([a.lower()])[0]
-                own = shingle_sets([b.lower()])[0]
+                    last, hub = a, shingle_sets([hub_text.as_py().encode().lower()])[0]
+                own = shingle_sets([text.as_py().encode().lower()])[0]
                 rest = np.setdiff1d(own, hub, assume_unique=True)
                 both = len(own) - len(rest)
                 linked.append(both > 0 and 100 * both >= percent * (len(hub) + len(own) - both))
                 shared.append(both)
-                beside.append(rest.view(np.int64) if crowded else None)
+                beside.append(rest.view(np.int64) if crowded.as_py() else None)
             columns = [pa.array(linked, pa.bool_()), pa.array(shared, pa.int64()), pa.array(beside, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), *columns], names=["a", "b", "linked", "shared", "beside"]

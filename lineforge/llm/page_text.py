@@ -46,7 +46,7 @@ _CONTENT_NAMES = frozenset("article content main page wrapper with has no".split
 _CONTAINERS = frozenset("body div section td".split())
 _CLOSED_BY = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",),
-}
+}
 _KEEPS_PARAGRAPH = _INLINE | _VOID - {"hr"}
 _SIGNS = re.compile(r"[.,;:!?…。，、؟।]")
 

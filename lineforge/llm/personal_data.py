@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineforge.llm.texts import blocks
+from lineforge.llm.texts import text_blocks
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 LABELS = ("", "phone", "email")
@@ -325,10 +325,9 @@ def personal_data_spans(docs: DataFrame, lines: Sequence[str] | None = None) ->
             return pa.array([[{"kind": k, "start": a, "end": b} for k, a, b in r] for r in rows], type=kind)
 
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for lo, hi in blocks(texts):
-                found = find_personal_data(texts[lo:hi], field)
-                base = [base_spans(t) if f else [] for t, f in zip(texts[lo:hi], found, strict=True)]
+            for lo, hi, texts in text_blocks(batch.column(1)):
+                found = find_personal_data(texts, field)
+                base = [base_spans(t) if f else [] for t, f in zip(texts, found, strict=True)]
                 ids = batch.column(0).slice(lo, hi - lo)
                 yield pa.RecordBatch.from_arrays([ids, column(base), column(found)], names=["doc_id", "base", "found"])
 

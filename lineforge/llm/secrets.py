@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineforge.llm.texts import text_blocks
+
 # Kinds that count on their own, in the order used to break ties.
 BASE_KINDS = ("assign", "access", "hex")
 # Code points between two parts of one credential, at most.
@@ -101,7 +103,9 @@ def find_secrets(text: str, scope: int = SCOPE) -> list[tuple[str, int, int]]:
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans = [
-            [{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(t or "")] for t in batch.column(1).to_pylist()
+            [{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(t)]
+            for _, _, texts in text_blocks(batch.column(1))
+            for t in texts
         ]
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, type=kind)], names=["doc_id", "secrets"])

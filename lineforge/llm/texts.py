@@ -8,12 +8,13 @@ memory per block is bounded; a single longer text forms a block of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 SHINGLE_WORDS = 5
 
 _SPACE = np.zeros(256, dtype=bool)
@@ -43,21 +44,24 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def encoded(column: pa.Array) -> list[bytes]:
-    """The texts as UTF-8; a missing text counts as empty."""
-    return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
-
-
-def blocks(texts: list[bytes], limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts of about ``limit`` bytes together."""
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > limit:
-            yield start, i
-            start, size = i, 0
-        size += len(text) + 1
-    if start < len(texts):
-        yield start, len(texts)
+def blocks(sizes: Iterable[int], limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts of these sizes with about ``limit`` together."""
+    start, end, total = 0, 0, 0
+    for size in sizes:
+        if total and total + size > limit:
+            yield start, end
+            start, total = end, 0
+        end += 1
+        total += size + 1
+    if start < end:
+        yield start, end
+
+
+def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, list[str]]]:
+    """A text column block by block: first row, row after the last, and the texts.
+    A missing text counts as empty. Only one block at a time is in Python's memory."""
+    for lo, hi in blocks(pc.fill_null(pc.binary_length(column), 0).to_pylist(), limit):
+        yield lo, hi, [t or "" for t in column.slice(lo, hi - lo).to_pylist()]
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lineforge.config import new_run_dir
 from lineforge.llm.storage import stored
-from lineforge.llm.texts import blocks, span_hashes
+from lineforge.llm.texts import span_hashes, text_blocks
 
 END_ID = 1
 # Pre-tokens remembered by a Python worker, about 100 bytes each.
@@ -136,9 +136,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         encoder = shared_encoder(tokenizer_file)
         end = np.array([end_id], dtype=np.uint32)
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for lo, hi in blocks(texts):
-                rows = [part for ids in encoder.encode(texts[lo:hi]) for part in (ids, end)]
+            for lo, hi, texts in text_blocks(batch.column(1)):
+                rows = [part for ids in encoder.encode(texts) for part in (ids, end)]
                 sizes = np.cumsum([0] + [len(a) + 1 for a in rows[::2]], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.concatenate(rows).view(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), lists], names=["doc_id", "ids"])

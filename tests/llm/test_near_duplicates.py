@@ -64,7 +64,7 @@ def test_odd_rows(documents):
     rows = [
         (1, None), (2, ""), (3, " \t\n"), (4, "one two"), (5, "One  TWO"), (6, "one two three"),
         (7, "a b c d e"), (8, "a b c d e"), (9, "É b c d e"), (10, "é b c d e"), (11, "x " * 50_000),
-    ]
+    ]
     assert found(near_duplicates(documents(rows))) == expected(rows)
 
 

@@ -60,7 +60,7 @@ def test_base_personal_data_equals_the_plain_patterns():
     texts = [
         "a@b.c x@y @b.c@d.e.f a@b@c.d .@-.-", "1.2.3.4.5.6.7.8 256.1.1.1 001.002.003.255 1.2.3", "4111 1111 1111 1111, 4111-1111-1111-1112",
         "4111111111111111 4111111111111111", "+1 (017) 555-7713. +12 +1234567890123456 ++49 30 1234567)", "0" * 5000 + ".1.1.1",
-    ]
+    ]
     for text in texts[:-1]:
         assert personal_data.base_spans(text) == plain_personal_data(text)
     assert personal_data.base_spans(texts[-1]) == [("ip", 0, 5006)]
@@ -92,6 +92,5 @@ def test_personal_data_of_odd_rows(documents):
 
 
 def test_blocks_cover_all_texts_in_order():
-    texts = [b"x" * n for n in (0, 5, 100, 0, 3, 3, 3)]
-    ranges = list(blocks(texts, 8))
+    ranges = list(blocks([0, 5, 100, 0, 3, 3, 3], 8))
     assert [i for a, b in ranges for i in range(a, b)] == list(range(7))
