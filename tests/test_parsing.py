@@ -1,6 +1,9 @@
 """Parsing hand-made lines: layouts, keys, rejects and the edge cases. All
 records here are made up for the tests."""
 
+import csv
+import random
+
 from pyspark.sql import functions as F
 
 from lineforge.operators import delimited
@@ -107,6 +110,16 @@ def test_delimited_quoting_and_counts(spark, small):
     assert nulls[4] is None
 
 
+def test_delimited_fields_equal_the_csv_module(spark):
+    rng = random.Random(9)
+    lines = ["".join(rng.choice('";;ab ') for _ in range(rng.randrange(1, 12))) for _ in range(1500)]
+    lines += [";040;001;n;0", '"ab"c;x', '"a""b";;', '"' + "x;" * 50_000 + '";b', '"' + '""' * 50_000 + '";b']
+    df = spark.createDataFrame(list(enumerate(lines)), "n int, line string")
+    got = {r.n: r.fields for r in df.select("n", delimited.split_fields(F.col("line")).alias("fields")).collect()}
+    csv.field_size_limit(1 << 20)
+    assert got == {n: next(csv.reader([line], delimiter=";")) for n, line in enumerate(lines)}
+
+
 def test_position_map_resolution(spark):
     rows = [
         (1, "T203", "artnr", "1", "x", "71", "0", "22"),
