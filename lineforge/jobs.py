@@ -9,6 +9,8 @@ functions only choose inputs and parameters.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -635,9 +637,9 @@ def _run(src: Inputs, files: DataFrame, plan: loads.LoadPlan, targets: dict, mod
     warehouse = new_run_dir(spark, kind)
     rows, purged = loads.execute(
         src.lines, plan, src.parsers, src.catalog, targets, mode, warehouse,
-        ledger=ledger.Ledger(spark, f"{warehouse}/_ledger"), kind=kind,
+        ledger=ledger.Ledger(spark, f"{warehouse}/_ledger"), kind=kind, on_violation="quarantine",
     )
-    return rows, purged
+    return rows, purged, warehouse
 
 
 def load_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -645,7 +647,7 @@ def load_append(spark: SparkSession, folder: str) -> DataFrame:
     table and file order; violating rows are quarantined."""
     src = Inputs(spark, folder)
     files = known_data_files(src).filter(F.col("root") == src.landing.batch_root)
-    rows, _ = _run(src, files, loads.single_step(files), stored_targets(src), "append", "local")
+    rows, _, _ = _run(src, files, loads.single_step(files), stored_targets(src), "append", "local")
     return loads.per_file(rows, files)
 
 
@@ -666,16 +668,16 @@ def load_supplier_folder(spark: SparkSession, folder: str) -> DataFrame:
     files = _delivery_files(src, FOCUS_SUPPLIER)
     if files.limit(1).count() == 0:
         return _per_table_empty(spark, src.catalog.tables, cols)
-    rows, purged = _run(src, files, loads.single_step(files, FOCUS_SUPPLIER), stored_targets(src), "replace", "folder")
-    return loads.per_table(loads.LoadOutcome(rows, purged, {}), src.catalog.tables).select("table_name", *cols)
+    rows, purged, _ = _run(src, files, loads.single_step(files, FOCUS_SUPPLIER), stored_targets(src), "replace", "folder")
+    return loads.per_table(loads.LoadOutcome(rows, purged), src.catalog.tables).select("table_name", *cols)
 
 
 def load_supplier_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """The focus supplier's delivery loaded without purging, adding only new keys; rows per table."""
     src = Inputs(spark, folder)
     files = _delivery_files(src, FOCUS_SUPPLIER)
-    rows, purged = _run(src, files, loads.single_step(files), stored_targets(src), "insert", "folder")
-    out = loads.per_table(loads.LoadOutcome(rows, purged, {}), src.catalog.tables)
+    rows, purged, _ = _run(src, files, loads.single_step(files), stored_targets(src), "insert", "folder")
+    out = loads.per_table(loads.LoadOutcome(rows, purged), src.catalog.tables)
     return out.select(
         "table_name", F.col("rows_appended").alias("rows_inserted"), "rows_skipped", "rows_rejected", "rows_quarantined"
     )
@@ -688,35 +690,54 @@ def load_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     files = known_data_files(src).filter((F.col("root") == src.landing.batch_root) & (F.col("kind") == "archive")).join(
         F.broadcast(names), "delivery"
     )
-    rows, purged = _run(src, files, loads.single_step(files), {}, "append", "sync")
-    out = loads.per_table(loads.LoadOutcome(rows, purged, {}), src.catalog.tables)
+    rows, purged, _ = _run(src, files, loads.single_step(files), {}, "refresh", "sync")
+    out = loads.per_table(loads.LoadOutcome(rows, purged), src.catalog.tables)
     return out.select("table_name", "rows_appended", "rows_rejected", "rows_quarantined")
 
 
-def load_batch_all_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every planned delivery in plan order, each replacing its
-    supplier; the result equals loading them one by one."""
-    src = Inputs(spark, folder)
+def _run_whole_plan(src: Inputs):
+    """Load the whole delivery plan; also returns its steps."""
     plan = inventory.delivery_plan(src.listing)
     files = (
         known_data_files(src)
         .filter(F.col("root") == src.landing.batch_root)
-        .join(F.broadcast(plan.select("delivery", F.col("position").alias("step"))), "delivery")
+        .join(plan.select("delivery", F.col("position").alias("step")), "delivery")
     )
     loaded = files.select("step").distinct()
-    steps = plan.join(F.broadcast(loaded), plan["position"] == loaded["step"], "left").select(
+    steps = plan.join(loaded, plan["position"] == loaded["step"], "left").select(
         "id", "position", F.when(F.col("step").isNotNull(), F.lit("loaded")).otherwise(F.lit("empty")).alias("status"),
         F.col("position").alias("step"),
     )
     lp = loads.LoadPlan(files, steps.filter("status = 'loaded'").select("step", "id"))
-    rows, purged = _run(src, files, lp, stored_targets(src), "replace", "batch")
-    out = loads.per_step(loads.LoadOutcome(rows, purged, {}), steps)
+    return steps, *_run(src, files, lp, stored_targets(src), "replace", "batch")
+
+
+def load_batch_all_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every planned delivery in plan order, each replacing its
+    supplier; the result equals loading them one by one."""
+    steps, rows, purged, _ = _run_whole_plan(Inputs(spark, folder))
+    out = loads.per_step(loads.LoadOutcome(rows, purged), steps)
     return out.select(
         "id", "position", "status",
         *[F.col(f"_{c}").alias(c) for c in ("rows_purged", "rows_appended", "rows_rejected", "rows_quarantined")],
     )
 
 
+def load_publish_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the tables after the whole plan is loaded, with its key and
+    the line it came from, to compare a batch with loading one by one."""
+    src = Inputs(spark, folder)
+    _, _, _, warehouse = _run_whole_plan(src)
+    parts = []
+    for t, df in loads.tables_after(spark, stored_targets(src), warehouse, src.catalog).items():
+        key = [F.col(c).cast("string") for c in src.catalog.primary_key(t)]
+        dlnr = F.col("dlnr") if "dlnr" in df.columns else F.lit(None).cast("string")
+        parts.append(df.select(
+            F.lit(t).alias("table_name"), dlnr.alias("dlnr"), *KEYS, F.array(*key).cast("array<string>").alias("key_values")
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # --- load reports ----------------------------------------------------------
 
 

@@ -1,6 +1,6 @@
 """Load scenarios on the small folder: a batch equals loading its suppliers
-one at a time, reloading is idempotent, other suppliers stay untouched, and
-a load that refuses violations publishes nothing."""
+one at a time and line by line, reloading is idempotent, other suppliers stay
+untouched, and a file with violations stops its load."""
 
 import uuid
 
@@ -14,23 +14,19 @@ from lineforge.sources import inventory
 from lineforge.sources.inputs import Inputs
 
 
-def published(spark, warehouse, catalog):
+def published(tables):
+    """Rows of every table, without the line they came from."""
     out = {}
-    for t in catalog.tables:
-        df = loads.read_published(spark, warehouse, catalog, t)
-        cols = sorted(c for c in df.columns if c != "supplier_id")
+    for t, df in tables.items():
+        cols = sorted(c for c in df.columns if c not in loads.LINEAGE)
         out[t] = sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
     return out
 
 
-def as_targets(spark, warehouse, catalog):
-    return {t: loads.read_published(spark, warehouse, catalog, t).drop("supplier_id") for t in catalog.tables}
-
-
 def run(src, files, plan, targets, mode, **kw):
     wh = f"{shared_dir(src.spark)}/test-{uuid.uuid4().hex[:8]}"
-    loads.execute(src.lines, plan, src.parsers, src.catalog, targets, mode, wh, **kw)
-    return wh
+    loads.execute(src.lines, plan, src.parsers, src.catalog, targets, mode, wh, **{"on_violation": "quarantine", **kw})
+    return loads.tables_after(src.spark, targets, wh, src.catalog)
 
 
 @pytest.fixture(scope="module")
@@ -54,44 +50,109 @@ def test_batch_equals_one_by_one(spark, src):
     targets = jobs.stored_targets(src)
     for r in plan:
         one = files.filter(F.col("delivery") == r.delivery)
-        wh = run(src, one, loads.single_step(one, r.id), targets, "replace")
-        targets = as_targets(spark, wh, src.catalog)
-    assert published(spark, batch, src.catalog) == published(spark, wh, src.catalog)
+        targets = run(src, one, loads.single_step(one, r.id), targets, "replace")
+    assert published(batch) == published(targets)
 
 
 def test_reload_is_idempotent_and_leaves_others(spark, src):
     tables = src.catalog.tables
     files = jobs.known_data_files(src).filter((F.col("root") == src.landing.batch_root) & (F.col("delivery") == "0417"))
     first = run(src, files, loads.single_step(files, "0417"), jobs.stored_targets(src), "replace")
-    second = run(src, files, loads.single_step(files, "0417"), as_targets(spark, first, src.catalog), "replace")
-    assert published(spark, first, src.catalog) == published(spark, second, src.catalog)
+    second = run(src, files, loads.single_step(files, "0417"), first, "replace")
+    assert published(first) == published(second)
     stored = src.table("stored_refs")
     others = stored.filter(F.coalesce(F.trim("dlnr") != "0417", F.lit(True)))
-    after = spark.read.parquet(f"{first}/t203")
+    after = first["t203"]
     kept = others.select("artnr_dlnr_khernr_refnr_sort").join(after, "artnr_dlnr_khernr_refnr_sort", "left_anti")
     assert kept.count() == 0
 
 
-def test_insert_if_absent_never_updates(spark, src):
+def test_insert_if_absent_adds_only_new_keys(spark, src):
     files = jobs.known_data_files(src).filter((F.col("root") == src.landing.batch_root) & (F.col("delivery") == "0417"))
-    wh = run(src, files, loads.single_step(files), jobs.stored_targets(src), "insert")
-    before = src.table("stored_refs")
-    after = spark.read.parquet(f"{wh}/t203").drop("supplier_id")
-    cols = ["artnr_dlnr_khernr_refnr_sort", "refnr", "sort"]
-    assert before.select(*cols).subtract(after.select(*cols)).count() == 0
-    staged = spark.read.parquet(f"{wh}/_staged")
-    assert staged.filter("status = 'skipped'").count() > 0
+    before = jobs.stored_targets(src)
+    once = run(src, files, loads.single_step(files), before, "insert")
+    twice = run(src, files, loads.single_step(files), once, "insert")
+    key = "artnr_dlnr_khernr_refnr_sort"
+    assert before["t203"].select(key, "refnr", "sort").subtract(once["t203"].select(key, "refnr", "sort")).count() == 0
+    for t in src.catalog.tables:
+        if src.catalog.primary_key(t):
+            assert once[t].count() == twice[t].count(), t
 
 
-def test_refused_load_publishes_nothing(spark, src):
+def test_violation_fails_the_file_and_keeps_those_before(spark, src):
     files = jobs.known_data_files(src).filter((F.col("root") == src.landing.batch_root) & (F.col("delivery") == "0417"))
     wh = f"{shared_dir(spark)}/test-{uuid.uuid4().hex[:8]}"
-    with pytest.raises(loads.LoadFailed):
-        loads.execute(src.lines, loads.single_step(files, "0417"), src.parsers, src.catalog, jobs.stored_targets(src),
-                      "replace", wh, on_violation="fail")
-    import os
-
-    assert not any(os.path.exists(f"{wh}/{t}") for t in src.catalog.tables)
+    with pytest.raises(loads.LoadFailed) as failure:
+        loads.execute(src.lines, loads.single_step(files, "0417"), src.parsers, src.catalog, jobs.stored_targets(src), "replace", wh)
+    order = [r.file_id for r in files.orderBy("table_name", "file_name", "root", "member", "file_id").collect()]
+    bad = {r.file_id for r in spark.read.parquet(f"{wh}/_work/outcome").filter("status = 'quarantined'").select("file_id").distinct().collect()}
+    assert failure.value.file_id == next(f for f in order if f in bad)
+    added = {r.file_id for t in src.catalog.tables for r in loads.read_published(spark, wh, src.catalog, t).select("file_id").distinct().collect()}
+    loaded = {r.file_id for r in spark.read.parquet(f"{wh}/_work/outcome").filter("status = 'appended'").select("file_id").distinct().collect()}
+    assert added == loaded & set(order[: order.index(failure.value.file_id)])
+
+
+def one_line_at_a_time(src, files, purge_ids, targets):
+    """What a loader that purges, then checks and appends line after line leaves
+    in the tables: (table, file_id, line_no) of added rows, and rows per table
+    kept from before."""
+    catalog = src.catalog
+    specs = {r.table_name: r for r in loads.check_specs(src.spark, catalog).collect()}
+    parsed = loads.parse_for_load(src.lines, src.parsers, catalog).filter("accepted")
+    checks = loads.check_specs(src.spark, catalog)
+    rule = F.get(loads.row_violations(F.col("fields"), F.col("cols")), 0)["rule"].alias("broken")
+    lines = {}
+    for r in parsed.join(checks, "table_name").select("file_id", "line_no", "fields", rule).collect():
+        lines.setdefault(r.file_id, []).append(r)
+
+    def key_of(t, values):
+        pk = [values.get(p) for p in specs[t].pk]
+        pk = [v if k == loads.TEXT or v is None else (str(int(v)) if str(v).strip() else None) for v, k in zip(pk, specs[t].pk_kinds)]
+        return tuple(pk) if pk and None not in pk else None
+
+    tables = {t: [] for t in catalog.tables}
+    for t, df in targets.items():
+        tables[t] = [(None, None, r.asDict()) for r in df.collect()]
+    for step, purge_id in sorted(purge_ids.items()):
+        for t in tables:
+            tables[t] = [x for x in tables[t] if (x[2].get("dlnr") or "").strip(" ") != purge_id]
+        for f in sorted((f for f in files if f.step == step), key=lambda f: (f.table_name, f.file_name, f.supplier, f.member, f.file_id)):
+            t = f.table_name
+            held = {key_of(t, x[2]) for x in tables[t]} - {None}
+            parents = {(r.parent_table, r.parent_col): {x[2].get(r.parent_col) for x in tables[r.parent_table]} for r in specs[t].fks}
+            in_file, addresses = set(), set()
+            for r in sorted(lines.get(f.file_id, []), key=lambda r: r.line_no):
+                if t == "t040":
+                    address = tuple(r.fields[c] for c in loads.FIRST_PER_KEY[t])
+                    if address in addresses:
+                        continue
+                    addresses.add(address)
+                key = key_of(t, r.fields) if r.broken != "bad_cast" else None
+                orphan = any(r.fields[k.col] is not None and r.fields[k.col] not in parents[k.parent_table, k.parent_col] for k in specs[t].fks)
+                if not (r.broken or orphan or key in in_file or key in held):
+                    tables[t].append((f.file_id, r.line_no, r.fields))
+                    held |= {key} - {None}
+                in_file |= {key} - {None}
+    added = {(t, f, n) for t, rows in tables.items() for f, n, _ in rows if f is not None}
+    return added, {t: sum(f is None for f, _, _ in rows) for t, rows in tables.items()}
+
+
+@pytest.mark.parametrize("shift", [0, 1])
+def test_batch_equals_loading_line_by_line(spark, src, shift):
+    """Also with each supplier's files spread over the steps, so that parents
+    come after their children and rows are purged by later steps."""
+    plan = {r.delivery: r for r in inventory.delivery_plan(src.listing).collect()}
+    known = jobs.known_data_files(src).filter((F.col("root") == src.landing.batch_root) & F.col("delivery").isin(list(plan)))
+    position = F.create_map(*[F.lit(x) for d, r in plan.items() for x in (d, r.position)])[F.col("delivery")]
+    files = known.withColumn("step", ((position - 1 + shift * F.pmod(F.hash("file_id"), F.lit(len(plan)))) % len(plan) + 1).cast("int"))
+    purge_ids = {r.position: r.id for r in plan.values()}
+    steps = spark.createDataFrame(list(purge_ids.items()), "step int, id string")
+    targets = jobs.stored_targets(src)
+    after = run(src, files, loads.LoadPlan(files, steps), targets, "replace")
+    added, kept = one_line_at_a_time(src, files.collect(), purge_ids, targets)
+    got = {(t, r.file_id, r.line_no) for t, df in after.items() for r in df.select("file_id", "line_no").collect() if r.file_id is not None}
+    assert got == added
+    assert {t: df.filter("file_id IS NULL").count() for t, df in after.items()} == kept
 
 
 def test_non_numeric_id_refused_before_changes(spark):
@@ -132,14 +193,14 @@ def test_resumed_batch_equals_clean_batch(spark, src):
     )
     resumed = f"{shared_dir(spark)}/test-{uuid.uuid4().hex[:8]}"
     book = Ledger(spark, f"{resumed}/_ledger")
-    loads.resume_batch(src.lines, events, 7, planned_files.drop("step"), src.parsers, src.catalog,
-                       as_targets(spark, stopped, src.catalog), resumed, ledger=book)
-    assert published(spark, resumed, src.catalog) == published(spark, clean, src.catalog)
+    loads.resume_batch(src.lines, events, 7, planned_files.drop("step"), src.parsers, src.catalog, stopped, resumed, ledger=book)
+    after = loads.tables_after(spark, stopped, resumed, src.catalog)
+    assert published(after) == published(clean)
     finished = book.events().filter("status = 'completed'").count()
     assert finished == 1
     with pytest.raises(loads.NothingToResume):
         loads.resume_batch(src.lines, events.unionByName(book.events()), 7, planned_files.drop("step"), src.parsers,
-                           src.catalog, as_targets(spark, resumed, src.catalog), resumed + "-again")
+                           src.catalog, after, resumed + "-again")
 
 
 def test_scoped_publish_changes_only_given_suppliers(spark, tmp_path):
