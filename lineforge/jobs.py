@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineforge.config import cut_lineage, new_run_dir
-
 from lineforge.functions import text
-from lineforge.operators import delimited, matching, ordering, reports, validate
+from lineforge.operators import articles, delimited, matching, ordering, reports, validate
 from lineforge.operators import layouts as L
 from lineforge.operators.records import TableParser, Variant, builtin_parser
 from lineforge.plans import ledger, loads, maintenance
@@ -100,6 +99,16 @@ def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
     return lines_mod.scan_archives(src.record_lines, src.files)
 
 
+def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbered lines of delivery files that arrive as bytes: stored as text files
+    and read back, large ones in several splits."""
+    files = Inputs(spark, folder).table("record_bytes").withColumn("file_name", inventory.file_name("path"))
+    files = files.filter(F.col("file_name").rlike(inventory.DATA_FILE_NAME))
+    lines = lines_mod.read_stored_files(files.select("file_id", "content"), f"{new_run_dir(spark, 'landing')}/files")
+    tables = files.select("file_id", F.concat(F.lit("t"), F.substring("file_name", 1, 3)).alias("table_name"))
+    return lines.join(tables, "file_id").select("file_id", "line_no", "table_name", "line")
+
+
 # --- fixed-width scans -----------------------------------------------------
 
 
@@ -491,6 +500,24 @@ def export_copy_text(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.copy_text_lines(src.table("stored_articles"), cols, keep=("artnr", "dlnr"))
 
 
+def article_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything the planned deliveries say about each article, as one record."""
+    src = Inputs(spark, folder)
+    planned = inventory.delivery_plan(src.listing).select("delivery")
+    lines = src.fixed_lines().filter(F.col("root") == src.landing.batch_root).join(planned, "delivery", "left_semi")
+    return articles.article_catalogue(src.parsers.classify(lines).filter("accepted").select("table_name", "fields"))
+
+
+def part_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every lexeme of a part or reference number with the articles it leads to.
+    The enriched tables are written first and the index is built from them."""
+    src = Inputs(spark, folder)
+    run = new_run_dir(spark, "enriched")
+    maintenance.enrich_articles(src.table("stored_articles")).write.parquet(f"{run}/articles")
+    maintenance.enrich_references(src.table("stored_refs")).write.parquet(f"{run}/refs")
+    return articles.part_search_index(spark.read.parquet(f"{run}/articles"), spark.read.parquet(f"{run}/refs"))
+
+
 # --- ledger ----------------------------------------------------------------
 
 
@@ -738,6 +765,39 @@ def load_publish_state(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def finish_interrupted_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the suppliers that the newest unfinished batch still had to load. A
+    supplier that is no longer delivered ends the batch there."""
+    src = Inputs(spark, folder)
+    events = src.table("job_events")
+    points = ledger.resume_points(events)
+    newest = points.agg(F.max("job_id").alias("job_id"))
+    planned = inventory.delivery_plan(src.listing).select("id", "delivery")
+    pending = cut_lineage(points.join(newest, "job_id").join(planned, "id", "left"))
+    emptied = events.filter(F.col("phase") == "plan").select("job_id", ledger.detail("truncate_first").alias("emptied")).join(newest, "job_id")
+    emptied_before = emptied.filter("emptied = 'true'").limit(1).count() > 0
+    last = pending.filter("delivery IS NULL").agg(F.coalesce(F.min("plan_position"), F.lit(loads.FOREVER)).alias("last")).first().last
+    reached = pending.filter(F.col("plan_position") < last)
+    files = known_data_files(src).filter(F.col("root") == src.landing.batch_root).join(
+        reached.select("delivery", F.col("plan_position").alias("step")), "delivery"
+    )
+    loaded = files.select("step").distinct().withColumn("loaded", F.lit(True))
+    steps = pending.withColumn("step", F.col("plan_position")).join(loaded, "step", "left")
+    # Tables emptied at the start hold only what the interrupted supplier left.
+    purged_id = F.when(F.col("interrupted") | F.lit(not emptied_before), F.col("id"))
+    plan = loads.LoadPlan(files, steps.filter("loaded").select("step", purged_id.alias("id")))
+    rows, purged, _ = _run(src, files, plan, stored_targets(src), "replace", "batch")
+    status = (
+        F.when(F.col("plan_position") == last, "missing").when(F.col("plan_position") > last, "not_reached")
+        .when(F.col("loaded"), "loaded").otherwise("empty")
+    )
+    out = loads.per_step(loads.LoadOutcome(rows, purged), steps)
+    return out.select(
+        "job_id", "id", "plan_position", status.alias("status"),
+        *[F.col(f"_{c}").alias(c) for c in ("rows_purged", "rows_appended", "rows_rejected", "rows_quarantined")],
+    )
+
+
 # --- load reports ----------------------------------------------------------
 
 

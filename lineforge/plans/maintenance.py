@@ -122,23 +122,24 @@ def update_scoped(articles: DataFrame, supplier_id: str) -> DataFrame:
     )
 
 
-def enrich_references(refs: DataFrame, supplier_id: str) -> DataFrame:
-    """For the supplier's reference numbers: refnr_raw from refnr, and the
-    search vector of the new value; other rows keep refnr_raw and get no
-    vector. The stored key is not recomputed."""
-    sel = supplier_filter(refs, supplier_id)
-    raw = F.when(sel, text.normalize_part_number("refnr")).otherwise(F.col("refnr_raw"))
-    return refs.withColumn("refnr_raw", raw).withColumn(
-        "short_name_vectors", F.when(sel, text.search_vector(raw)).otherwise(F.lit(None).cast(text.SEARCH_VECTOR_TYPE))
+def _enriched(df: DataFrame, supplier_id: str | None, number: str, raw: str, vectors: str) -> DataFrame:
+    sel = F.lit(True) if supplier_id is None else supplier_filter(df, supplier_id)
+    value = F.when(sel, text.normalize_part_number(number)).otherwise(F.col(raw))
+    return df.withColumn(raw, value).withColumn(
+        vectors, F.when(sel, text.search_vector(F.col(raw))).otherwise(F.lit(None).cast(text.SEARCH_VECTOR_TYPE))
     )
 
 
-def enrich_articles(articles: DataFrame, supplier_id: str) -> DataFrame:
-    sel = supplier_filter(articles, supplier_id)
-    raw = F.when(sel, text.normalize_part_number("artnr")).otherwise(F.col("artnr_raw"))
-    return articles.withColumn("artnr_raw", raw).withColumn(
-        "artnr_raw_vectors", F.when(sel, text.search_vector(raw)).otherwise(F.lit(None).cast(text.SEARCH_VECTOR_TYPE))
-    )
+def enrich_references(refs: DataFrame, supplier_id: str | None = None) -> DataFrame:
+    """refnr_raw from refnr, and the search vector of the new value, for one
+    supplier or for all; other rows keep refnr_raw and get no vector. The stored
+    key is not recomputed."""
+    return _enriched(refs, supplier_id, "refnr", "refnr_raw", "short_name_vectors")
+
+
+def enrich_articles(articles: DataFrame, supplier_id: str | None = None) -> DataFrame:
+    """artnr_raw from artnr and its search vector, as in :func:`enrich_references`."""
+    return _enriched(articles, supplier_id, "artnr", "artnr_raw", "artnr_raw_vectors")
 
 
 def repair_country_padding(countries: DataFrame) -> DataFrame:

@@ -101,3 +101,26 @@ def read_flat_files(spark: SparkSession, paths: list[str], encoding: str = "cp12
         (F.col("before") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
         "line",
     )
+
+
+def store_files(files: DataFrame, folder: str) -> None:
+    """Put files given as ``(file_id, content)`` into a new folder of shared
+    storage, one text file each. A last line without an end gets one; empty files
+    have no lines and are left out."""
+    content = F.col("content").cast("string")
+    # The writer ends each file with LF, so one that is there already is taken off.
+    body = F.when(F.right(F.hex("content"), F.lit(2)) == "0A", F.expr("cast(substring(content, 1, length(content) - 1) as string)")).otherwise(content)
+    files.filter(F.length("content") > 0).select("file_id", body.alias("value")).write.mode("errorifexists").partitionBy("file_id").text(folder)
+
+
+def read_stored_files(files: DataFrame, folder: str) -> DataFrame:
+    """Store ``(file_id, content)`` in ``folder`` and read the files back as
+    ``(file_id, line_no, line)``, large ones in several splits."""
+    store_files(files, folder)
+    lines = read_flat_files(files.sparkSession, [folder]).select(
+        F.regexp_extract("path", r"/file_id=([0-9]+)/", 1).cast("bigint").alias("file_id"), "line_no", "line"
+    )
+    # The text source takes a byte-order mark off the first line; put it back.
+    mark = b"\xef\xbb\xbf"
+    marked = files.filter(F.substring("content", 1, 3) == F.lit(mark)).select("file_id", F.lit(1).cast("bigint").alias("line_no"), F.lit(mark.decode("cp1252")).alias("mark"))
+    return lines.join(marked, ["file_id", "line_no"], "left").select("file_id", "line_no", F.concat(F.coalesce("mark", F.lit("")), "line").alias("line"))
