@@ -895,7 +895,8 @@ def stream_delivery_ingest(spark: SparkSession, folder: str) -> DataFrame:
     src = Inputs(spark, folder)
     run = new_run_dir(spark, "ingest")
     lines = streams.read_table_stream(spark, folder, "record_lines")
-    q = streams.start_ingest(spark, lines, src.files, src.parsers, run, f"{run}/_checkpoint")
+    listing = streams.read_table_stream(spark, folder, "delivery_files")
+    q = streams.start_ingest(spark, lines, listing, lambda: streams.read_table_now(spark, folder, "delivery_files"), src.parsers, run, f"{run}/_checkpoint")
     q.awaitTermination()
     return streams.latest_counts(spark, f"{run}/counts")
 

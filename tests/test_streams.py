@@ -13,28 +13,49 @@ from lineforge.sources.inputs import Inputs
 from lineforge.streaming import streams
 
 
+def ingest(spark, src, landing, out):
+    """Take in what has landed since the last call; all counts so far."""
+    lines, listing = (streams.read_table_stream(spark, str(landing), n) for n in ("record_lines", "delivery_files"))
+    q = streams.start_ingest(spark, lines, listing, lambda: streams.read_table_now(spark, str(landing), "delivery_files"), src.parsers, out, f"{out}/_cp")
+    q.awaitTermination()
+    return {tuple(r) for r in streams.latest_counts(spark, f"{out}/counts").collect()}
+
+
+def test_lines_wait_for_their_listing(spark, small, tmp_path):
+    src = Inputs(spark, small)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    shutil.copy(f"{small}/record_lines.parquet", landing / "record_lines.parquet")
+    listing = src.listing.toPandas()
+    late = listing["file_id"] % 3 == 0
+    listing[~late].to_parquet(landing / "delivery_files.parquet", index=False, coerce_timestamps="us")
+    out = f"{shared_dir(spark)}/ingest-{uuid.uuid4().hex[:8]}"
+    first = ingest(spark, src, landing, out)
+    # The missing listing rows arrive last, one of them twice, and no line after them.
+    listing[late | (listing.index == 0)].to_parquet(landing / "delivery_files-late.parquet", index=False, coerce_timestamps="us")
+    both = ingest(spark, src, landing, out)
+    want = {tuple(r) for r in jobs.stream_delivery_ingest(spark, small).collect()}
+    assert first != want and both == want
+    assert sum(r[2] for r in want) == jobs.parse_records(spark, small).count()
+
+
 def test_ingest_with_restarts_equals_batch(spark, small, tmp_path):
     src = Inputs(spark, small)
     landing = tmp_path / "landing"
     landing.mkdir()
     lines = spark.read.parquet(f"{small}/record_lines.parquet")
     parts = lines.randomSplit([1.0, 1.0, 1.0], seed=3)
-    shutil.copy(f"{small}/record_lines.parquet", landing / "record_lines.parquet")
+    for name in ("record_lines", "delivery_files"):
+        shutil.copy(f"{small}/{name}.parquet", landing / f"{name}.parquet")
     out = f"{shared_dir(spark)}/ingest-{uuid.uuid4().hex[:8]}"
     # First run sees the whole table file, then two more files land with
     # repeated parts of it in another order; a file listed twice counts once.
-    q = streams.start_ingest(spark, streams.read_table_stream(spark, str(landing), "record_lines"), src.files,
-                             src.parsers, out, f"{out}/_cp")
-    q.awaitTermination()
-    first = {tuple(r) for r in streams.latest_counts(spark, f"{out}/counts").collect()}
+    first = ingest(spark, src, landing, out)
     batch = jobs.parse_records(spark, small).groupBy().count().first()[0]
     assert sum(r[2] for r in first) == batch
     for i, p in enumerate(parts[:2]):
         p.toPandas().to_parquet(landing / f"record_lines-extra{i}.parquet", index=False)
-    q = streams.start_ingest(spark, streams.read_table_stream(spark, str(landing), "record_lines"), src.files,
-                             src.parsers, out, f"{out}/_cp")
-    q.awaitTermination()
-    after = {tuple(r) for r in streams.latest_counts(spark, f"{out}/counts").collect()}
+    after = ingest(spark, src, landing, out)
     extra = sum(r[2] for r in after) - batch
     want_extra = (
         src.parsers.classify(
