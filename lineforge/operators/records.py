@@ -169,15 +169,12 @@ def builtin_parser(table: str, layout: Layout) -> TableParser:
 
 # Trimming modes of a slice in a layout spec.
 KEEP_PADDING, BLANK_TO_NULL, STRIP, UNTRIMMED = 0, 1, 2, 3
-# Most slices any layout has; spec arrays are read up to this index.
-MAX_SLICES = 16
-MAX_KEY_PARTS = 8
 
 
 def _variant_spec(parser: TableParser, v: Variant) -> dict:
     """A layout variant as plain data: slice names, 1-based starts, lengths
-    and trimming modes, the length rule, the composite key's parts and the
-    aliases. Start 0 means the last character; length -1 means up to, but
+    and trimming modes, aliases included, the length rule and the composite
+    key's parts. Start 0 means the last character; length -1 means up to, but
     excluding, the last character."""
     lay = v.layout
     force = set(FORCE_EMPTY.get(parser.table, ()))
@@ -195,8 +192,6 @@ def _variant_spec(parser: TableParser, v: Variant) -> dict:
         modes = [STRIP if n in force else base for n in names]
         ltrim = False
         exact = lay.exact
-    if len(names) > MAX_SLICES:
-        raise ValueError(f"{parser.table}: more than {MAX_SLICES} slices")
     key_def = COMPOSITE_KEYS.get(parser.table)
     key = None
     if key_def is not None and key_def.buildable(lay):
@@ -207,11 +202,11 @@ def _variant_spec(parser: TableParser, v: Variant) -> dict:
             "trimmed": key_def.trimmed,
             "pad": key_def.pad_to,
         }
-    aliases = [
-        (a, starts[names.index(src)], lens[names.index(src)], modes[names.index(src)])
-        for a, src in ALIASES.get(parser.table, {}).items()
-        if src in names
-    ]
+    # An alias is one more slice at the place of its source.
+    for alias, source in ALIASES.get(parser.table, {}).items():
+        if source in names:
+            i = names.index(source)
+            names, starts, lens, modes = names + [alias], starts + [starts[i]], lens + [lens[i]], modes + [modes[i]]
     return {
         "kind": lay.kind,
         "names": names,
@@ -224,7 +219,6 @@ def _variant_spec(parser: TableParser, v: Variant) -> dict:
         "ok": parser._static_ok(v),
         "null_empty": parser.empty_as_null,
         "key": key,
-        "aliases": aliases,
     }
 
 
@@ -234,14 +228,13 @@ def _str_array(xs: list[str]) -> Column:
 
 SPEC_SCHEMA_NAMES = (
     "kind", "names", "starts", "lens", "modes", "ltrim", "exact", "min_len", "ok", "null_empty",
-    "key_name", "key_starts", "key_lens", "key_trimmed", "key_pad", "alias_name", "alias_start",
-    "alias_len", "alias_mode",
+    "key_name", "key_starts", "key_lens", "key_trimmed", "key_pad",
 )
 SPEC_SCHEMA = (
     "table_name string, variant int, kind string, names array<string>, starts array<int>, "
     "lens array<int>, modes array<int>, ltrim boolean, exact boolean, min_len int, ok boolean, "
     "null_empty boolean, key_name string, key_starts array<int>, key_lens array<int>, "
-    "key_trimmed boolean, key_pad int, alias_name string, alias_start int, alias_len int, alias_mode int"
+    "key_trimmed boolean, key_pad int"
 )
 
 
@@ -265,7 +258,6 @@ def _spec_row(table: str, variant: int, spec: dict) -> tuple:
         key["lens"] if key else [],
         bool(key and key["trimmed"]),
         key["pad"] if key else None,
-        *(spec["aliases"][0] if spec["aliases"] else (None, None, None, None)),
     )
 
 
@@ -287,14 +279,9 @@ class ParserSet:
             expr = F.when(table == t, c) if expr is None else expr.when(table == t, c)
         return expr
 
-    def spec_table(self, spark) -> DataFrame:
-        """The layout specs as a small table keyed by (table_name, variant)."""
-        rows = [
-            _spec_row(t, i, _variant_spec(p, v))
-            for t, p in sorted(self.parsers.items())
-            for i, v in enumerate(p.variants)
-        ]
-        return spark.createDataFrame(rows, SPEC_SCHEMA)
+    def specs(self) -> dict[tuple[str, int], dict]:
+        """The layout specs by (table_name, variant)."""
+        return {(t, i): _variant_spec(p, v) for t, p in sorted(self.parsers.items()) for i, v in enumerate(p.variants)}
 
     def classify(self, lines: DataFrame, keep: tuple[str, ...] = ("file_id", "line_no", "table_name", "line")) -> DataFrame:
         """Every non-blank line of a known table with ``accepted``,
@@ -312,7 +299,11 @@ class ParserSet:
         line = F.col("line")
         known = F.col("table_name").isin(list(self.parsers))
         variant = self._case(F.col("table_name"), lambda p: p.variant_index(line))
-        specs = self.spec_table(lines.sparkSession).select(
+        layouts = self.specs()
+        slices = range(max((len(s["names"]) for s in layouts.values()), default=0))
+        key_parts = range(max((len(s["key"]["starts"]) for s in layouts.values() if s["key"]), default=0))
+        spec_rows = [_spec_row(*at, s) for at, s in layouts.items()]
+        specs = lines.sparkSession.createDataFrame(spec_rows, SPEC_SCHEMA).select(
             "table_name", "variant", F.struct(*[c for c in SPEC_SCHEMA_NAMES]).alias("_spec")
         )
         picked = (
@@ -328,17 +319,16 @@ class ParserSet:
         step = step.withColumn("_n", F.length("_rec"))
         n = F.col("_n")
         raws = {}
-        for i in range(MAX_SLICES):
+        for i in slices:
             st, ln = F.get(spec["starts"], i), F.get(spec["lens"], i)
             start = F.when(st == 0, n).otherwise(st)
             length = F.when(ln < 0, n - st).otherwise(ln)
             raws[f"_r{i}"] = F.substring("_rec", start, length)
-        for j in range(MAX_KEY_PARTS):
+        for j in key_parts:
             raws[f"_k{j}"] = F.substring(line, F.get(spec["key_starts"], j), F.get(spec["key_lens"], j))
-        raws["_a"] = F.substring(line, spec["alias_start"], spec["alias_len"])
         step = step.withColumns(raws).drop("_rec")
         trims = {f"_t{c[2:]}" if c.startswith("_r") else f"_t{c}": strip_ws(c) for c in raws}
-        for j in range(MAX_KEY_PARTS):
+        for j in key_parts:
             trims[f"_t_k{j}"] = F.when(spec["key_trimmed"], strip_ws(f"_k{j}"))
         step = step.withColumns(trims)
 
@@ -352,14 +342,13 @@ class ParserSet:
             )
             return F.when(spec["null_empty"] & (mode != STRIP), F.nullif(val, F.lit(""))).otherwise(val)
 
-        vals = {f"_v{i}": value(f"_r{i}", f"_t{i}", F.get(spec["modes"], i)) for i in range(MAX_SLICES)}
+        vals = {f"_v{i}": value(f"_r{i}", f"_t{i}", F.get(spec["modes"], i)) for i in slices}
         parts = []
-        for j in range(MAX_KEY_PARTS):
+        for j in key_parts:
             r, t = F.col(f"_k{j}"), F.col(f"_t_k{j}")
             part = F.when(spec["key_trimmed"], F.coalesce(F.nullif(t, F.lit("")), r)).otherwise(r)
             parts.append(F.when(F.get(spec["key_starts"], j).isNull(), F.lit("")).otherwise(part))
-        vals["_key0"] = F.concat(*parts)
-        vals["_alias"] = value("_a", "_t_a", spec["alias_mode"])
+        vals["_key0"] = F.concat(F.lit(""), *parts)
         step = step.select(*keep, "_spec", "_n", *[c.alias(k) for k, c in vals.items()])
         key = F.col("_key0")
         key = F.when(spec["key_pad"].isNull(), key).when(F.length(key) <= spec["key_pad"], F.rpad(key, spec["key_pad"], " "))
@@ -371,12 +360,10 @@ class ParserSet:
         names = F.concat(
             spec["names"],
             F.when(spec["key_name"].isNull(), none).otherwise(F.array(spec["key_name"])),
-            F.when(spec["alias_name"].isNull(), none).otherwise(F.array(spec["alias_name"])),
         )
         values = F.concat(
-            F.slice(F.array(*[F.col(f"_v{i}") for i in range(MAX_SLICES)]), 1, F.size(spec["names"])),
+            F.slice(F.array(*[F.col(f"_v{i}") for i in slices]), 1, F.size(spec["names"])),
             F.when(spec["key_name"].isNull(), none).otherwise(F.array(key)),
-            F.when(spec["alias_name"].isNull(), none).otherwise(F.array(F.col("_alias"))),
         )
         keep = [c for c in step.columns if not c.startswith("_")]
         ok = F.coalesce(accepted, F.lit(False))

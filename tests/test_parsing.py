@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lineforge.operators import delimited
 from lineforge.operators import layouts as L
 from lineforge.operators.layouts import Catalog
-from lineforge.operators.records import TableParser, Variant, build_parsers, builtin_parser
+from lineforge.operators.records import ParserSet, TableParser, Variant, build_parsers, builtin_parser
 
 T203 = "{:<22}{:4}203{:06d}{:<22}{:3}00{:05d}{:3}0"
 
@@ -139,3 +139,16 @@ def test_fitted_layout_absorbs_gap():
     assert [(s.name, s.start, s.length) for s in slices] == [("ktypnr", 0, 5), ("dlnr", 5, 4), ("sa", 9, 3), ("bez", 12, 20)]
     assert L.fit_slices([(1, "a", "text")], 10) is None
     assert L.fit_slices([(1, "a", "varchar(4)"), (2, "b", "varchar(4)")], 10) is None
+
+
+def test_wide_layouts_long_keys_and_several_aliases(spark, monkeypatch):
+    """Nothing in the parse is bound to the layouts known today."""
+    names = [f"c{i}" for i in range(20)]
+    layout = L.FixedLayout("wide", tuple(L.Slice(n, i, 1) for i, n in enumerate(names)), 20, True)
+    monkeypatch.setitem(L.COMPOSITE_KEYS, "t900", L.CompositeKey("whole", tuple(names[:9])))
+    monkeypatch.setitem(L.ALIASES, "t900", {"first": "c0", "last": "c19"})
+    parsers = ParserSet({"t900": builtin_parser("t900", layout)})
+    line = "abcdefghijklmnopqrst"
+    df = spark.createDataFrame([(1, 1, "t900", line)], "file_id long, line_no long, table_name string, line string")
+    fields = parsers.classify(df).first().fields
+    assert fields == {**dict(zip(names, line)), "whole": line[:9], "first": "a", "last": "t"}
