@@ -479,12 +479,21 @@ def fold_name(spark: SparkSession, folder: str) -> DataFrame:
 
 def update_scoped(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded articles with artnr_raw recomputed for the focus supplier only."""
-    return maintenance.update_scoped(Inputs(spark, folder).table("stored_articles"), FOCUS_SUPPLIER)
+    stored = Inputs(spark, folder).table("stored_articles")
+    updated = maintenance.update_scoped(stored, FOCUS_SUPPLIER)
+    table = maintenance.replace_supplier_rows(stored, updated, FOCUS_SUPPLIER, f"{new_run_dir(spark, 'update')}/articles")
+    return table.withColumn("changed", F.coalesce("changed", F.lit(False)))
 
 
 def enrich_part_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    """Loaded reference numbers with normalised numbers and search vectors for the focus supplier only."""
-    refs = maintenance.enrich_references(Inputs(spark, folder).table("stored_refs"), FOCUS_SUPPLIER)
+    """Loaded reference numbers with normalised numbers and search vectors for the
+    focus supplier only; its articles are updated the same way."""
+    src = Inputs(spark, folder)
+    run = new_run_dir(spark, "enriched")
+    stored = src.table("stored_articles")
+    maintenance.replace_supplier_rows(stored, maintenance.enrich_articles(stored, FOCUS_SUPPLIER), FOCUS_SUPPLIER, f"{run}/articles")
+    stored = src.table("stored_refs")
+    refs = maintenance.replace_supplier_rows(stored, maintenance.enrich_references(stored, FOCUS_SUPPLIER), FOCUS_SUPPLIER, f"{run}/refs")
     return refs.select("artnr_dlnr_khernr_refnr_sort", "dlnr", "refnr", "refnr_raw", "short_name_vectors")
 
 
@@ -494,28 +503,11 @@ def repair_country_padding(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_copy_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Loaded articles as tab-separated bulk-load text."""
-    src = Inputs(spark, folder)
-    cols = src.catalog.column_names("t200")
-    return maintenance.copy_text_lines(src.table("stored_articles"), cols, keep=("artnr", "dlnr"))
-
-
-def article_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """Everything the planned deliveries say about each article, as one record."""
+    """Loaded articles as tab-separated bulk-load text, also written as files."""
     src = Inputs(spark, folder)
-    planned = inventory.delivery_plan(src.listing).select("delivery")
-    lines = src.fixed_lines().filter(F.col("root") == src.landing.batch_root).join(planned, "delivery", "left_semi")
-    return articles.article_catalogue(src.parsers.classify(lines).filter("accepted").select("table_name", "fields"))
-
-
-def part_search_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Every lexeme of a part or reference number with the articles it leads to.
-    The enriched tables are written first and the index is built from them."""
-    src = Inputs(spark, folder)
-    run = new_run_dir(spark, "enriched")
-    maintenance.enrich_articles(src.table("stored_articles")).write.parquet(f"{run}/articles")
-    maintenance.enrich_references(src.table("stored_refs")).write.parquet(f"{run}/refs")
-    return articles.part_search_index(spark.read.parquet(f"{run}/articles"), spark.read.parquet(f"{run}/refs"))
+    lines = maintenance.copy_text_lines(src.table("stored_articles"), src.catalog.column_names("t200"), keep=("artnr", "dlnr"))
+    maintenance.write_copy_text(lines, f"{new_run_dir(spark, 'export')}/articles")
+    return lines
 
 
 # --- ledger ----------------------------------------------------------------

@@ -2,14 +2,13 @@
 derived columns for one supplier, repairing padding, and exporting bulk-load
 text.
 
-Loaded tables are partitioned by ``supplier_id``; every operation here is a
-DataFrame transformation, and :func:`publish_supplier_partitions` publishes
-a new table version in which only the partitions a change touched differ.
+Every operation here is a DataFrame transformation;
+:func:`replace_supplier_rows` publishes a change by writing only the rows of
+the supplier it touches.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -161,15 +160,11 @@ def write_copy_text(lines: DataFrame, path: str) -> None:
     lines.select("line").write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
-def publish_supplier_partitions(df: DataFrame, path: str, supplier_ids: list[str]) -> str:
-    """Publish a new version of a table partitioned by ``supplier_id`` in
-    which only the given suppliers' partitions change: their rows come from
-    ``df``, every other partition is read from the current version at
-    ``path`` by partition pruning. The new version goes to a fresh folder,
-    whose path is returned; the current version is left as it is."""
-    spark = df.sparkSession
-    current = spark.read.schema(df.schema).parquet(path).filter(~F.col("supplier_id").isin(supplier_ids))
-    changed = df.filter(F.col("supplier_id").isin(supplier_ids))
-    target = f"{path.rstrip('/')}.v{uuid.uuid4().hex[:12]}"
-    current.unionByName(changed).write.mode("errorifexists").partitionBy("supplier_id").parquet(target)
-    return target
+def replace_supplier_rows(current: DataFrame, changed: DataFrame, supplier_id: str, folder: str) -> DataFrame:
+    """Write only the supplier's rows of ``changed`` to the new ``folder``, and
+    return the table with them: all other rows are read from where they are. A
+    column that only ``changed`` has is NULL in these."""
+    changed.filter(supplier_filter(changed, supplier_id)).write.mode("errorifexists").parquet(folder)
+    others = current.filter(~supplier_filter(current, supplier_id))
+    written = current.sparkSession.read.schema(changed.schema).parquet(folder)
+    return written.unionByName(others, allowMissingColumns=True)

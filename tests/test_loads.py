@@ -203,14 +203,23 @@ def test_resumed_batch_equals_clean_batch(spark, src):
                            src.catalog, after, resumed + "-again")
 
 
-def test_scoped_publish_changes_only_given_suppliers(spark, tmp_path):
-    from lineforge.plans.maintenance import publish_supplier_partitions
-
-    base = spark.createDataFrame([("a", "0417"), ("b", "1000"), ("c", "1001")], "v string, supplier_id string")
-    path = str(tmp_path / "t200")
-    base.write.partitionBy("supplier_id").parquet(path)
-    update = spark.createDataFrame([("a2", "0417"), ("x", "1000")], "v string, supplier_id string")
-    new = publish_supplier_partitions(update, path, ["0417"])
-    got = sorted(tuple(r) for r in spark.read.schema("v string, supplier_id string").parquet(new).collect())
-    assert got == [("a2", "0417"), ("b", "1000"), ("c", "1001")]
-    assert spark.read.parquet(path).count() == 3
+def test_scoped_change_writes_only_the_supplier(spark, tmp_path):
+    from lineforge.plans.maintenance import replace_supplier_rows
+
+    base = spark.createDataFrame([("a", "0417"), ("b", "1000"), ("c", None)], "v string, dlnr string")
+    base.write.parquet(str(tmp_path / "table"))
+    files = {f: f.stat().st_mtime_ns for f in (tmp_path / "table").iterdir()}
+    update = spark.createDataFrame([("a2", "0417 "), ("x", "1000")], "v string, dlnr string")
+    after = replace_supplier_rows(spark.read.parquet(str(tmp_path / "table")), update, "0417", str(tmp_path / "change"))
+    assert {tuple(r) for r in after.collect()} == {("a2", "0417 "), ("b", "1000"), ("c", None)}
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "change")).collect()] == [("a2", "0417 ")]
+    assert files == {f: f.stat().st_mtime_ns for f in (tmp_path / "table").iterdir()}
+
+
+def test_exported_text_is_written_byte_for_byte(spark, tmp_path):
+    from lineforge.plans.maintenance import copy_text_lines, write_copy_text
+
+    rows = spark.createDataFrame([("ü\t1", None), ("back\\slash", "x")], "a string, b string").coalesce(1)
+    write_copy_text(copy_text_lines(rows, ["a", "b"]), str(tmp_path / "out"))
+    (part,) = (tmp_path / "out").glob("part-*")
+    assert part.read_bytes() == "ü\\t1\t\\N\nback\\\\slash\tx\n".encode()
