@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from lineforge.config import cut_lineage, new_run_dir
 from lineforge.functions import text
-from lineforge.operators import articles, delimited, matching, ordering, reports, validate
+from lineforge.operators import articles, changes, delimited, matching, ordering, replacements, reports, validate
 from lineforge.operators import layouts as L
-from lineforge.operators.records import TableParser, Variant, builtin_parser
+from lineforge.operators.records import TableParser, Variant, builtin_parser, compare_parsers, mapped_parsers
 from lineforge.plans import ledger, loads, maintenance
-from lineforge.sources import inventory
+from lineforge.sources import archives, inventory
 from lineforge.sources import lines as lines_mod
-from lineforge.sources.inputs import Inputs
+from lineforge.sources.inputs import Inputs, spread
 from lineforge.streaming import streams
 
 KEYS = ("file_id", "line_no")
@@ -94,9 +94,13 @@ def drop_blank_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of data files inside archive deliveries, in the same shape as folder files."""
-    src = Inputs(spark, folder)
-    return lines_mod.scan_archives(src.record_lines, src.files)
+    """Numbered lines of the data files inside archives. An archive that cannot be
+    read is one row with readable false, so the others can still be looked at."""
+    lines = archives.unpack_archives(spread(Inputs(spark, folder).table("archive_blobs")), "name", report_unreadable=True)
+    return lines.filter("NOT readable OR line_no IS NOT NULL").select(
+        "archive_id", text.supplier_of("name").alias("delivery"), "readable", "member",
+        F.concat(F.lit("t"), F.substring(inventory.file_name("member"), 1, 3)).alias("table_name"), "line_no", "line",
+    )
 
 
 def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -528,6 +532,13 @@ def part_search_index(spark: SparkSession, folder: str) -> DataFrame:
     return articles.part_search_index(spark.read.parquet(f"{run}/articles"), spark.read.parquet(f"{run}/refs"))
 
 
+def resolve_replacements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every replaced article number with the number that is current today."""
+    lines = read_delivery_files(spark, folder).filter("table_name = 't204'")
+    rows = builtin_parser("t204", L.BUILTIN_LAYOUTS["t204"]).parse(lines)
+    return replacements.current_numbers(rows.select(*[text.strip_or_null(c).alias(c) for c in ("dlnr", "artnr", "ersatznr")]))
+
+
 # --- ledger ----------------------------------------------------------------
 
 
@@ -648,10 +659,26 @@ def match_by_folded_name(spark: SparkSession, folder: str) -> DataFrame:
     return matching.match_by_folded_name(src.table("spec_fields"), src.table("table_columns"), src.table("name_aliases"))
 
 
+def _new_position_map(src: Inputs) -> DataFrame:
+    return matching.build_position_map(src.table("spec_fields"), src.table("table_columns"), src.table("name_aliases"))
+
+
 def build_position_map(spark: SparkSession, folder: str) -> DataFrame:
-    """The position map built from the matched specification fields."""
+    """The position map built from the matched specification fields, also written
+    as the CSV that drives the fixed-width scans."""
+    position_map = _new_position_map(Inputs(spark, folder))
+    matching.write_position_map(position_map, f"{new_run_dir(spark, 'position-map')}/map")
+    return position_map
+
+
+def position_map_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table of a newly built position map: how many lines it would accept, and
+    how many it would read differently from today. The map is read from its CSV."""
     src = Inputs(spark, folder)
-    return matching.build_position_map(src.table("spec_fields"), src.table("table_columns"), src.table("name_aliases"))
+    path = f"{new_run_dir(spark, 'position-map')}/map"
+    matching.write_position_map(_new_position_map(src).filter("status = 'matched'"), path)
+    new = mapped_parsers(matching.read_position_map(spark, path))
+    return compare_parsers(src.fixed_lines(*new.parsers), src.parsers, new)
 
 
 # --- loads -----------------------------------------------------------------
@@ -808,6 +835,30 @@ def finish_interrupted_batch(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def supplier_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles, references and country records that the planned deliveries would
+    add to the loaded tables, remove from them or change."""
+    src = Inputs(spark, folder)
+    plan = inventory.delivery_plan(src.listing)
+    files = known_data_files(src).filter(F.col("root") == src.landing.batch_root).join(plan.select("id", "delivery"), "delivery")
+    lines = src.fixed_lines(*STORED_TABLES).join(files.select("file_id", "id", loads.load_order(src.landing, "id").alias("file")), "file_id")
+    parsed = src.parsers.classify(lines, keep=("id", "file", "line_no", "table_name")).filter("accepted")
+    own = text.trim_blanks(F.col("fields")["dlnr"]) == F.col("id")
+    # Three tables are compared; the lines are parsed once for all of them.
+    parsed = cut_lineage(parsed.filter(own).select("id", "file", "line_no", "table_name", "fields"))
+    delivered, stored = [], []
+    for table, rows in stored_targets(src).items():
+        key = src.catalog.primary_key(table)
+        carried = src.parsers.parsers[table].names()
+        compared = [c for c in rows.columns if c in carried and c not in (*key, "artnr_raw", "refnr_raw")]
+        delivered.append(changes.comparable_rows(
+            parsed.filter(F.col("table_name") == table), src.catalog, table, compared, lambda c: F.col("fields")[c], F.struct("file", "line_no")
+        ))
+        loaded = rows.withColumn("id", text.trim_blanks("dlnr")).join(files.select("id").distinct(), "id", "left_semi")
+        stored.append(changes.comparable_rows(loaded, src.catalog, table, compared, F.col, F.array(*[F.col(c).cast("string") for c in key])))
+    return changes.changed_keys(delivered, stored)
+
+
 # --- load reports ----------------------------------------------------------
 
 

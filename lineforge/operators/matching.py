@@ -13,7 +13,7 @@ and matched to the table's columns by five rules, first hit wins:
 3. an English name 'term', 'termbez', or starting 'term' and containing
    'bez', to column 'bez' ('heuristic_term_bez');
 4. an old name containing 'losch' or starting 'deleteflag', to column
-   'lflag' or 'losch_flag' ('heuristic_delete_flag');
+   'lflag' ('heuristic_delete_flag');
 5. either name 'exclude', to column 'exclude' ('match_exclude').
 
 Each rule is an equi-join of small metadata tables; the winner per field is
@@ -22,7 +22,7 @@ the candidate with the lowest (rule, order).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineforge.functions.text import fold_name
@@ -65,7 +65,7 @@ def match_by_folded_name(spec_fields: DataFrame, table_columns: DataFrame, alias
     rule3 = cand(f.filter(term).join(c, (F.col("f.table_name") == F.col("c.table_name")) & (F.col("k_col") == "bez")), 3, F.col("ordinal"))
     losch = F.col("k_old").contains("losch") | F.col("k_old").startswith("deleteflag")
     rule4 = cand(
-        f.filter(losch).join(c, (F.col("f.table_name") == F.col("c.table_name")) & F.col("c.column_name").isin("lflag", "losch_flag")),
+        f.filter(losch).join(c, (F.col("f.table_name") == F.col("c.table_name")) & (F.col("c.column_name") == "lflag")),
         4,
         F.col("ordinal"),
     )
@@ -131,3 +131,10 @@ def write_position_map(position_map: DataFrame, path: str) -> None:
         "match_rule",
         "status",
     ).coalesce(1).write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
+
+
+def read_position_map(spark: SparkSession, path: str) -> DataFrame:
+    """A position map from its CSV, all values as text, with ``row_no`` in file
+    order: where a column is repeated, the later row counts."""
+    rows = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+    return rows.coalesce(1).withColumn("row_no", F.monotonically_increasing_id() + 1)

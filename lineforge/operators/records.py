@@ -10,7 +10,7 @@ read once however many tables they feed, and nothing leaves the JVM.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +50,7 @@ class TableParser:
     table: str
     variants: tuple[Variant, ...]
     empty_as_null: bool = True
+    derive: bool = True  # also make composite keys and aliases
 
     def _chosen(self, line: Column) -> list[Column]:
         chosen, taken = [], F.lit(False)
@@ -194,7 +195,7 @@ def _variant_spec(parser: TableParser, v: Variant) -> dict:
         exact = lay.exact
     key_def = COMPOSITE_KEYS.get(parser.table)
     key = None
-    if key_def is not None and key_def.buildable(lay):
+    if parser.derive and key_def is not None and key_def.buildable(lay):
         key = {
             "name": key_def.column,
             "starts": [starts[names.index(p)] for p in key_def.parts],
@@ -204,7 +205,7 @@ def _variant_spec(parser: TableParser, v: Variant) -> dict:
         }
     # An alias is one more slice at the place of its source.
     for alias, source in ALIASES.get(parser.table, {}).items():
-        if source in names:
+        if parser.derive and source in names and alias not in names:
             i = names.index(source)
             names, starts, lens, modes = names + [alias], starts + [starts[i]], lens + [lens[i]], modes + [modes[i]]
     return {
@@ -279,6 +280,11 @@ class ParserSet:
             expr = F.when(table == t, c) if expr is None else expr.when(table == t, c)
         return expr
 
+    def as_cut(self) -> ParserSet:
+        """The same parsers without composite keys and aliases: only what is cut
+        from the line."""
+        return ParserSet({t: replace(p, derive=False) for t, p in self.parsers.items()})
+
     def specs(self) -> dict[tuple[str, int], dict]:
         """The layout specs by (table_name, variant)."""
         return {(t, i): _variant_spec(p, v) for t, p in sorted(self.parsers.items()) for i, v in enumerate(p.variants)}
@@ -420,3 +426,38 @@ def build_parsers(
         if variants:
             parsers[t] = TableParser(t, tuple(variants), empty_as_null)
     return ParserSet(parsers)
+
+
+def mapped_parsers(layout_fields: DataFrame) -> ParserSet:
+    """Parsers of the tables that a position map covers."""
+    layouts = map_layouts(scan_position_map(layout_fields))
+    return ParserSet({t: builtin_parser(t, layout) for t, layout in layouts.items()})
+
+
+def compare_parsers(lines: DataFrame, now: ParserSet, new: ParserSet) -> DataFrame:
+    """How differently two sets of parsers read the same lines, per table of
+    ``new``: lines, those that each accepts, those accepted by both with a
+    different value in some column, and the names of these columns. Lines are read
+    by both in one pass; the outcomes are counted before they are shuffled."""
+    spark = lines.sparkSession
+    first = new.as_cut().classify(lines).select("table_name", "line", F.struct("accepted", "fields").alias("new"))
+    second = now.as_cut().classify(first, keep=("table_name", "new")).select("new", "table_name", "accepted", "fields")
+    unread = first.filter(~F.col("table_name").isin(list(now.parsers)))
+    both = second.unionByName(unread.select("new", "table_name", F.lit(False).alias("accepted"), F.lit(None).cast("map<string,string>").alias("fields")))
+    columns = F.array_union(F.map_keys("fields"), F.map_keys("new.fields"))
+    differing = F.array_sort(F.filter(columns, lambda c: ~F.element_at("fields", c).eqNullSafe(F.element_at("new.fields", c))))
+    outcomes = both.groupBy(
+        "table_name", "accepted", F.col("new.accepted").alias("accepted_new"), F.coalesce(differing, _str_array([])).alias("columns")
+    ).agg(F.count("*").alias("n"))
+
+    def total(where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col("n"))), F.lit(0)).cast("bigint")
+
+    tables = spark.createDataFrame([(t,) for t in sorted(new.parsers)], "table_name string")
+    return tables.join(outcomes, "table_name", "left").groupBy("table_name").agg(
+        total(F.lit(True)).alias("lines"),
+        total(F.col("accepted")).alias("accepted_now"),
+        total(F.col("accepted_new")).alias("accepted_new"),
+        total(F.size("columns") > 0).alias("changed"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("columns")))).alias("changed_columns"),
+    )

@@ -3,11 +3,15 @@ breaks, split across many tasks, and archives unpacked on the executors.
 All bytes are made up for the test."""
 
 import io
+import lzma
+import struct
 import zipfile
+import zlib
 
 import pytest
 
-from lineforge.sources.archives import UnreadableArchive, read_archive_lines, split_lines
+from lineforge import jobs
+from lineforge.sources.archives import UnreadableArchive, _members, read_archive_lines, split_lines
 from lineforge.sources.lines import read_flat_files
 
 # Made-up record bytes: cp1252 umlauts and the euro sign, an undefined byte,
@@ -58,4 +62,59 @@ def test_unreadable_archive_fails(spark, tmp_path):
     with pytest.raises(Exception, match="1004.zip"):
         read_archive_lines(spark, [str(path)]).collect()
     with pytest.raises(UnreadableArchive):
-        list(__import__("lineforge.sources.archives", fromlist=["_members"])._members("x.zip", b"junk"))
+        list(_members("x.zip", b"junk"))
+
+
+def seven_zip(members: dict[str, bytes], coder: str, packed_header: bool = False) -> bytes:
+    """A small 7z archive of one block; sizes below 128 * 128 only."""
+
+    def number(n: int) -> bytes:
+        return bytes([n]) if n < 128 else bytes([0x80 | n >> 8, n & 0xFF])
+
+    def streams(at: int, packed: bytes, content: bytes, rest: bytes = b"") -> bytes:
+        how = {"stored": b"\x01\x00", "lzma": b"\x23\x03\x01\x01\x05\x5d" + struct.pack("<I", 1 << 16), "lzma2": b"\x21\x21\x01\x08"}[coder]
+        return (b"\x06" + number(at) + b"\x01\x09" + number(len(packed)) + b"\x00\x07\x0b\x01\x00\x01" + how
+                + b"\x0c" + number(len(content)) + b"\x0a\x01" + struct.pack("<I", zlib.crc32(content)) + b"\x00" + rest + b"\x00")
+
+    def pack(content: bytes) -> bytes:
+        if coder == "stored":
+            return content
+        kind = {"id": lzma.FILTER_LZMA1 if coder == "lzma" else lzma.FILTER_LZMA2, "dict_size": 1 << 16}
+        return lzma.compress(content, lzma.FORMAT_RAW, filters=[kind])
+
+    content = b"".join(members.values())
+    full = [m for m in members.values() if m]
+    sizes = b"\x08\x0d" + number(len(full)) + b"\x09" + b"".join(number(len(m)) for m in full[:-1])
+    sizes += b"\x0a\x01" + b"".join(struct.pack("<I", zlib.crc32(m)) for m in full) + b"\x00"
+    names = b"\x00" + b"".join(n.encode("utf-16-le") + b"\0\0" for n in members)
+    empty = bytes([sum(0x80 >> i for i, m in enumerate(members.values()) if not m)])
+    files = b"\x05" + number(len(members)) + b"\x0e\x01" + empty + b"\x0f\x01\x80" + b"\x11" + number(len(names)) + names + b"\x00"
+    body = pack(content)
+    header = b"\x01\x04" + streams(0, body, content, sizes) + files + b"\x00"
+    if packed_header:
+        packed = pack(header)
+        header, body = b"\x17" + streams(len(body), packed, header), body + packed
+    start = struct.pack("<QQI", len(body), len(header), zlib.crc32(header))
+    return b"7z\xbc\xaf\x27\x1c\x00\x04" + struct.pack("<I", zlib.crc32(start)) + start + body + header
+
+
+@pytest.mark.parametrize("coder", ["stored", "lzma", "lzma2"])
+@pytest.mark.parametrize("packed_header", [False, True])
+def test_seven_zip_members(coder, packed_header):
+    members = {"203.0001": b"\n".join(LINES), "sub/200.0002": b"r1\r\n" * 500, "232.0009": b"", "readme.txt": b"not data"}
+    archive = seven_zip(members, coder, packed_header)
+    assert dict(_members("1003.7z", archive)) == members
+    # Any wrong byte after the format version and any cut make it unreadable.
+    for at in range(8, len(archive), 37):
+        damaged = bytearray(archive)
+        damaged[at] ^= 0x10
+        for bad in (bytes(damaged), archive[:at]):
+            with pytest.raises(UnreadableArchive):
+                list(_members("1003.7z", bad))
+
+
+def test_unreadable_archives_are_reported(spark, small):
+    got = {r.delivery: r for r in jobs.scan_archives(spark, small).groupBy("delivery").agg({"readable": "min", "line_no": "max", "*": "count"}).collect()}
+    broken = got["1068"]
+    assert (broken["min(readable)"], broken["max(line_no)"], broken["count(1)"]) == (False, None, 1)
+    assert all(r["min(readable)"] and r["count(1)"] > 1 for d, r in got.items() if d != "1068")
