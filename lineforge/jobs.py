@@ -19,7 +19,7 @@ from lineforge.functions import text
 from lineforge.operators import articles, changes, delimited, matching, ordering, replacements, reports, validate
 from lineforge.operators import layouts as L
 from lineforge.operators.records import TableParser, Variant, builtin_parser, compare_parsers, mapped_parsers
-from lineforge.plans import ledger, loads, maintenance
+from lineforge.plans import landing, ledger, loads, maintenance
 from lineforge.sources import archives, inventory
 from lineforge.sources import lines as lines_mod
 from lineforge.sources.inputs import Inputs, spread
@@ -835,6 +835,15 @@ def finish_interrupted_batch(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def load_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and archives of a landing folder loaded into empty tables, one job per
+    delivery; a file with any row that breaks a rule is rolled back and ends its job."""
+    src = Inputs(spark, folder)
+    archived = src.table("archive_blobs").select(F.col("name").alias("path"), "content")
+    texts = src.table("record_bytes").select("path", "content")
+    return landing.load_landing(texts, archived, src.parsers, src.catalog, new_run_dir(spark, "landing"))
+
+
 def supplier_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Articles, references and country records that the planned deliveries would
     add to the loaded tables, remove from them or change."""

@@ -217,7 +217,7 @@ def _variant_spec(parser: TableParser, v: Variant) -> dict:
         "ltrim": ltrim,
         "exact": exact,
         "min_len": lay.min_len,
-        "ok": parser._static_ok(v),
+        "ok": not parser.derive or parser._static_ok(v),
         "null_empty": parser.empty_as_null,
         "key": key,
     }
