@@ -442,8 +442,9 @@ def match_supplier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purge_supplier(spark: SparkSession, folder: str) -> DataFrame:
-    """The loaded reference numbers without the focus supplier's rows."""
-    return maintenance.purge_supplier(_stored(Inputs(spark, folder)), FOCUS_SUPPLIER)["stored_refs"]
+    """The loaded reference numbers after the focus supplier is purged from every table."""
+    src = Inputs(spark, folder)
+    return maintenance.publish_purge(stored_targets(src), src.catalog, FOCUS_SUPPLIER, new_run_dir(spark, "purge"))["t203"]
 
 
 def purge_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -502,8 +503,10 @@ def enrich_part_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repair_country_padding(spark: SparkSession, folder: str) -> DataFrame:
-    """Loaded country codes with padding spaces trimmed."""
-    return maintenance.repair_country_padding(Inputs(spark, folder).table("stored_countries"))
+    """Loaded country codes with padding spaces trimmed; the table is written anew."""
+    countries = Inputs(spark, folder).table("stored_countries")
+    maintenance.write_repaired_countries(countries, f"{new_run_dir(spark, 'repair')}/countries")
+    return maintenance.repair_country_padding(countries)
 
 
 def export_copy_text(spark: SparkSession, folder: str) -> DataFrame:

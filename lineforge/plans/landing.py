@@ -12,6 +12,8 @@ every pass settles at least one more delivery.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +33,14 @@ def list_landing_folder(spark: SparkSession, path: str) -> tuple[DataFrame, Data
     """Text files and archives below a storage folder, as ``(path, content)`` with
     the path below that folder. Archives lie in the folder itself."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    # Stored paths come with a scheme, which the given one may lack.
-    below = F.element_at(F.split("path", path.rstrip("/").split(":", 1)[-1].replace(".", r"\.") + "/", 2), 2)
-    files = found.select(below.alias("path"), "content")
+    # The source leaves out empty files, but lists them.
+    listed = spark.createDataFrame([(unquote(f),) for f in found.inputFiles()], "uri string")
+    names = found.select(F.regexp_replace("path", "^([a-z0-9]+:)/+", "$1/").alias("at"), "content")
+    files = listed.withColumn("at", F.regexp_replace("uri", "^([a-z0-9]+:)/+", "$1/")).join(names, "at", "left")
+    # Found paths come with a scheme, which the given one may lack.
+    top = "/" + path.split(":", 1)[-1].strip("/") + "/"
+    below = F.substr("at", F.locate(top, "at") + F.lit(len(top)))
+    files = files.select(below.alias("path"), F.coalesce("content", F.lit(b"")).alias("content"))
     in_folder = F.col("path").contains("/")
     return files.filter(in_folder), files.filter(~in_folder & F.col("path").endswith(".7z"))
 

@@ -70,6 +70,19 @@ def purge_supplier(tables: Mapping[str, DataFrame], supplier_id: str) -> dict[st
     }
 
 
+def publish_purge(tables: Mapping[str, DataFrame], catalog: Catalog, supplier_id: str, folder: str) -> dict[str, DataFrame]:
+    """Purge a supplier from catalogue tables by recording it in the new ``folder``,
+    children before the parents they cite. No table is rewritten: whoever reads one
+    leaves out the recorded supplier. Returns the tables as they are then."""
+    remaining = purge_supplier(tables, supplier_id)
+    depths = purge_depths(catalog)
+    order = sorted((t for t in tables if catalog.has_column(t, "dlnr")), key=lambda t: (depths[t], t))
+    rows = [(i, t, supplier_id.strip(" ")) for i, t in enumerate(order, start=1)]
+    spark = next(iter(tables.values())).sparkSession
+    spark.createDataFrame(rows, "position int, table_name string, _id string").coalesce(1).write.mode("errorifexists").parquet(f"{folder}/_purged")
+    return remaining
+
+
 def purge_summary(tables: Mapping[str, DataFrame], supplier_id: str) -> DataFrame:
     """Rows deleted per table that loses any, and a 'total' row with the
     sum and the number of tables touched."""
@@ -150,6 +163,12 @@ def repair_country_padding(countries: DataFrame) -> DataFrame:
     )
 
 
+def write_repaired_countries(countries: DataFrame, folder: str) -> DataFrame:
+    """Write the table with repaired country codes to the new ``folder``."""
+    countries.withColumn("lkz", text.trim_blanks("lkz")).write.mode("errorifexists").parquet(folder)
+    return countries.sparkSession.read.schema(countries.schema).parquet(folder)
+
+
 def copy_text_lines(df: DataFrame, columns: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows as tab-separated bulk-load text (``line``), NULL and '' as \\N."""
     return df.select(*keep, F.concat_ws("\t", *[text.copy_text_value(c) for c in columns]).alias("line"))
