@@ -1,9 +1,11 @@
 """Benchmark items that occur in training documents, also edited.
 
-The rarest word n-grams of each item are its seeds. Documents are read in
-overlapping windows; those that hold any item n-gram are kept, joined to the
-items by the seeds, and each such pair is aligned word by word (Smith-Waterman).
-The score is what the best alignment reaches of what the item itself would.
+Every word n-gram of an item is a seed. Documents are read in overlapping
+windows; those that hold any item n-gram are kept and joined to the items by the
+seeds. Pairs whose window lacks too many of the item's words to reach the least
+score are left out, and all others are aligned word by word (Smith-Waterman).
+The score is what the best alignment reaches of what the item itself would. A
+copy that keeps no ``GRAM`` consecutive words of its item is not found.
 """
 
 from __future__ import annotations
@@ -12,15 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineforge.llm.storage import stored
 from lineforge.llm.texts import mix, text_blocks, word_hashes
 
 GRAM = 3
-# One seed is taken from every so many consecutive n-grams of an item.
-SEED_EVERY = 4
 # Positions of the filter that picks windows; more items only let more through.
 FILTER_POSITIONS = 1 << 21
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -131,11 +131,11 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, least_score: float = LE
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).filter("doc_id is not null")
     near = stored(source.mapInArrow(windows, "doc_id long, place long, words array<long>, grams array<long>"), "windows")
     hits = near.select("doc_id", "place", F.explode("grams").alias("gram"))
-    usual = hits.groupBy("gram").agg(F.count("*").alias("windows"))
-    in_item = known.select("item_id", F.posexplode("grams").alias("pos", "gram")).withColumn("part", F.floor(F.col("pos") / SEED_EVERY))
-    rarest = Window.partitionBy("item_id", "part").orderBy("windows", "pos")
-    seeds = in_item.join(usual, "gram").withColumn("nth", F.row_number().over(rarest)).filter("nth = 1").select("gram", "item_id").distinct()
-    pairs = hits.join(stored(seeds, "seeds"), "gram").select("doc_id", "place", "item_id").distinct()
+    seeds = known.select("item_id", F.explode(F.array_distinct("grams")).alias("gram"))
+    pairs = hits.join(seeds, "gram").select("doc_id", "place", "item_id").distinct()
+    # Each word of the item that the window lacks is at least one match less.
+    n_words = F.size("item_words")
+    best_possible = (n_words - F.size(F.array_except("item_words", "words"))) / n_words
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,6 +147,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, least_score: float = LE
     aligned = (
         pairs.join(near.select("doc_id", "place", "words"), ["doc_id", "place"])
         .join(known.select("item_id", "item_words"), "item_id")
+        .filter(best_possible >= least_score)
         .select("doc_id", "item_id", "item_words", "words")
         .mapInArrow(score, "doc_id long, item_id long, score double")
     )

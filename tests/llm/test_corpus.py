@@ -136,6 +136,18 @@ def test_benchmark_items_are_found_whole_and_edited(documents):
     assert benchmark_overlap.benchmark_overlap(documents(rows), bench.limit(0)).collect() == []
 
 
+def test_edited_copies_are_found_beside_whole_ones(documents):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(3000)]
+    item = rng.sample(words, 30)
+    rest = lambda n: [rng.choice(words) for _ in range(n)]
+    often = [w if i % 5 else "new" for i, w in enumerate(item)]
+    one_gram_left = [w if i % 3 or not i else "new" for i, w in enumerate(item)]
+    rows = [(i, " ".join(rest(90) + copy + rest(90))) for i, copy in enumerate([item, item, often, one_gram_left, item[:3]])]
+    found = benchmark_overlap.benchmark_overlap(documents(rows), documents([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r["doc_id"] for r in found} == {0, 1, 2, 3}
+
+
 def test_alignment_equals_the_plain_recurrence():
     rng = random.Random(3)
     items = [np.array([rng.randrange(5) * 4 + 2 for _ in range(rng.randrange(1, 12))]) for _ in range(30)]
