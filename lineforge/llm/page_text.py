@@ -3,9 +3,10 @@
 Each block of text belongs to the path of tags from the root to it. Per path, the
 text that is not links and the punctuation in it are summed; running text has much
 of both. The sums are smoothed over neighbouring paths in page order, fused for all
-paths of one container, and the containers that reach a share of the best one give
-the text. Parts whose tag or name says that they are not the article are left out
-beforehand, whatever their length.
+paths of one container. Containers that are mostly links give text only if they reach
+a share of the best one; all others do whatever their length, as an article may be
+split into long and short sections. Parts whose tag or name says that they are not the
+article are left out beforehand.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A container counts if it reaches this share of the best container's score.
+# A container of links counts if it reaches this share of the best container's score.
 LEAST_SHARE = 0.2
+# A container is one of links if they have more than this share of its characters.
+MOST_LINKED = 0.5
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(?P<close>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*'|["'])*+)(?:>|\Z)|(?P<text>[^<]+|<)""",
@@ -140,7 +143,11 @@ def main_text(html: str) -> str:
     articles = [b for b in blocks if _container(b[0]) and _container(b[0])[-1].split(".")[0] in ("article", "main")]
     blocks = articles or blocks
     ratios: dict[tuple[str, ...], float] = {}
+    sizes: dict[tuple[str, ...], list[int]] = {}
     for path, text, linked in blocks:
+        size = sizes.setdefault(_container(path), [0, 0])
+        size[0] += len(text)
+        size[1] += linked
         ratios[path] = ratios.get(path, 0.0) + (len(text) - linked) * (1 + len(_SIGNS.findall(text)) ** 0.5)
     values = [0.0, *ratios.values(), 0.0]
     fused: dict[tuple[str, ...], float] = {}
@@ -148,7 +155,8 @@ def main_text(html: str) -> str:
         smooth = (values[i - 1] + 2 * values[i] + values[i + 1]) / 4
         fused[_container(path)] = fused.get(_container(path), 0.0) + smooth
     least = LEAST_SHARE * max(fused.values(), default=0.0)
-    return "\n".join(text for path, text, _ in blocks if fused[_container(path)] >= least)
+    kept = {c for c, (size, linked) in sizes.items() if linked <= MOST_LINKED * size or fused[c] >= least}
+    return "\n".join(text for path, text, _ in blocks if _container(path) in kept)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

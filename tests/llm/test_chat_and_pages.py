@@ -53,6 +53,15 @@ def test_main_text_is_the_article(wrap):
     assert main_text(PAGE.format(wrap.format(inner))) == "A & B\nOne, two three. Four five.\nShort.\na\nb"
 
 
+@pytest.mark.parametrize("wrap", ["{}", '<div class="post">{}</div>'])
+def test_short_sections_of_an_article_are_kept(wrap):
+    sentence = "word " * 19 + "end. "
+    parts = [(f"Part {i}", (sentence * n).strip()) for i, n in enumerate([30, 6, 6, 6, 1])]
+    sections = "".join(f'<section id="s{i}"><div class="inner{i}"><h2>{h}</h2><p>{p}</p></div></section>' for i, (h, p) in enumerate(parts))
+    links = '<div class="places"><ul><li><a href="/a">One place</a><li><a href="/b">Another place</a></ul></div>'
+    assert main_text(PAGE.format(wrap.format(sections) + links)) == "\n".join(x for part in parts for x in part)
+
+
 def test_pages_that_are_odd(spark):
     rows = [
         (1, "u", None), (2, None, ""), (3, "u", "just text"), (4, "u", "<article><p>cut of"), (5, "u", "<" * 3000), (6, "u", "<p" * 3000),
