@@ -32,12 +32,13 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_MIXED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,128}(?![A-Za-z0-9+/])")
+_MIXED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}+")
 _ACCOUNT = re.compile(
-    r"""(?:user(?:name)?|login|account(?:_?id)?|client_?id|access_?key_?id)["']?\x20?[:=]\x20?["']?[A-Za-z0-9._@-]{3,64}""",
+    r"""(?:user(?:name)?|login|account(?:_?id)?|client_?id|access_?key_?id)["']?\x20?[:=]\x20?["']?[A-Za-z0-9._@-]{3,}""",
     re.IGNORECASE | re.ASCII,
 )
-_ENDPOINT = re.compile(r"""[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]{4,256}""")
+# Tried only where a run of scheme characters begins, so long runs cost no more than reading them.
+_ENDPOINT = re.compile(r"""(?<![a-z0-9+.-])[0-9+.-]*+([a-z][a-z0-9+.-]++://[^\s"'<>]{4,})""")
 _SECRET, _IDENTITY = 1, 2
 _ROLES = {"assign": _SECRET, "hex": _SECRET, "mixed": _SECRET, "access": _IDENTITY, "account": _IDENTITY, "endpoint": _IDENTITY}
 
@@ -62,7 +63,7 @@ def weak_spans(text: str) -> list[tuple[str, int, int]]:
     ]
     found += [("account", *m.span()) for m in _ACCOUNT.finditer(text)]
     if "://" in text:
-        found += [("endpoint", *m.span()) for m in _ENDPOINT.finditer(text)]
+        found += [("endpoint", *m.span(1)) for m in _ENDPOINT.finditer(text)]
     return found
 
 

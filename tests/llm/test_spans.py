@@ -33,6 +33,15 @@ def test_weak_parts_need_a_complementary_one_nearby():
     assert kinds(f"username=anna password=hunter22 {'x ' * 400} username=bert") == ["account", "assign"]
 
 
+def test_linked_parts_are_reported_in_full_length():
+    mixed = "aB3/" * 500
+    account = "login=" + "anna." * 50
+    endpoint = "long-scheme-name+https://db.example.org/" + "path/" * 100
+    text = f"{endpoint} {account} {mixed}=="
+    found = {k: text[a:b] for k, a, b in secrets.find_secrets(text)}
+    assert found == {"endpoint": endpoint, "account": account, "mixed": mixed}
+
+
 def test_secret_spans_of_odd_rows(documents):
     rows = [(1, None), (2, ""), (2, ""), (None, "é password=hunter22"), (4, f"{'a ' * 100_000}{HEX}")]
     got = sorted(((r["doc_id"] or 0), [tuple(s) for s in r["secrets"]]) for r in secrets.secret_spans(documents(rows)).collect())
