@@ -17,10 +17,20 @@ from lineforge.llm import (
     personal_data,
     secrets,
     token_files,
+    url_filter,
+    whitening,
 )
 
 TOKENIZER = "word_bpe_49k.json"
 HELD_OUT_PARTS = 5
+# What is decided about whole domains and their language sections; the model judges the rest.
+URL_RULES = (
+    url_filter.Rule("allow", "org"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,3 +107,15 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, also an edited one."""
     return benchmark_overlap.benchmark_overlap(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL may stay in the corpus, and the rule that says so."""
+    model = url_filter.train_url_model(url_filter.labelled_urls(spark))
+    judged = url_filter.judge_urls(table(spark, folder, "pages").select("page_id", "url"), model, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading uncorrelated components of every embedding."""
+    return whitening.whiten(table(spark, folder, "embeddings"))

@@ -9,7 +9,6 @@ the largest share wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +27,6 @@ UNDETERMINED = "und"
 # Bytes of text at a time: each character takes about a hundred bytes of arrays.
 BLOCK = 1 << 17
 
-_LETTER = re.compile(r"[^\W\d_]")
 _letters: list[np.ndarray] = []
 
 
@@ -41,9 +39,11 @@ def _is_letter() -> np.ndarray:
 
 def gram_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-case letter n-grams of all texts, words padded by one
-    blank, and the number of the text that each belongs to."""
-    codes = np.frombuffer("".join(f" {t.lower()} \0" for t in texts).encode("utf-32-le", "replace"), dtype=np.uint32)
-    owner = np.cumsum(codes == 0) - (codes == 0)
+    blank, and the number of the text that each belongs to. Every letter is the
+    second character of one n-gram, so a text without n-grams has no letter."""
+    padded = [f" {t.lower()} " for t in texts]
+    codes = np.frombuffer("".join(padded).encode("utf-32-le", "replace"), dtype=np.uint32)
+    owner = np.repeat(np.arange(len(texts)), [len(t) for t in padded])
     letter = _is_letter()[codes]
     plain = np.where(letter, codes, np.uint32(32)).astype(np.uint64)
     n = len(plain) - GRAM + 1
@@ -52,7 +52,7 @@ def gram_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     grams = np.zeros(n, dtype=np.uint64)
     for k in range(GRAM):
         grams = grams * np.uint64(0x110003) + plain[k : k + n]
-    use = letter[1 : 1 + n] & (codes[:n] != 0) & (codes[GRAM - 1 :] != 0)
+    use = letter[1 : 1 + n] & (owner[:n] == owner[GRAM - 1 :])
     return mix(grams[use]), owner[:n][use]
 
 
@@ -90,8 +90,8 @@ class LanguageFilter:
         hits = np.maximum(0.0, (hits - total[:, None] * rates) / (1 - np.minimum(rates, 0.999)))
         best, sums = hits.argmax(axis=1), hits.sum(axis=1)
         score = np.divide(hits.max(axis=1), sums, out=np.zeros(len(texts)), where=sums > 0)
-        written = [bool(_LETTER.search(t)) for t in texts]
-        names = [self.languages[b] if w else UNDETERMINED for b, w in zip(best, written, strict=True)]
+        written = total > 0
+        names = [self.languages[b] if w else UNDETERMINED for b, w in zip(best.tolist(), written.tolist(), strict=True)]
         return names, np.where(written, score, 0.0)
 
 

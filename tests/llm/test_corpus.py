@@ -38,6 +38,29 @@ def test_language_of_odd_rows(documents):
     assert {r["lang_pred"] for r in language.identify(odd, nothing).collect()} == {"und"}
 
 
+def exact_grams(text: str) -> list[str]:
+    """Three characters around each letter; all others count as blanks."""
+    plain = "".join(c if c.isalpha() else " " for c in f" {text.lower()} ")
+    return [plain[i - 1 : i + 2] for i in range(1, len(plain) - 1) if plain[i] != " "]
+
+
+def test_language_filter_against_exact_gram_sets(documents):
+    """Texts may hold U+0000 and number signs; neither ends a text nor is a letter."""
+    rng = random.Random(8)
+    words = {"aa": ["lume", "tarik", "ömo", "sela"], "bb": ["grift", "lumen", "whok", "stu"], "cc": ["ñao", "eilu", "tari", "oua"]}
+    rows = [(i, " ".join(rng.choice(words[lang]) for _ in range(30)), lang) for i, lang in enumerate(list(words) * 20)]
+    known = language.train_filter(documents(rows, "doc_id long, text string, lang string"))
+    mixed = ["\0", "12½", "", "a\0b", *["\0".join(rng.choice(words[lang]) for _ in range(9)) + " ½7\0" for lang in list(words) * 30]]
+    names, scores = known.predict(mixed, known.false_positive_rates())
+    assert names[:3] == ["und"] * 3
+    assert scores[:3].tolist() == [0.0] * 3
+    sets = {lang: {g for _, text, own in rows if own == lang for g in exact_grams(text)} for lang in words}
+    for text, name, score in list(zip(mixed, names, scores, strict=True))[4:]:
+        hits = {lang: sum(g in sets[lang] for g in exact_grams(text)) for lang in sets}
+        assert name == max(hits, key=hits.get)
+        assert abs(score - hits[name] / sum(hits.values())) < 0.1
+
+
 def test_prefix_hashes_answer_like_slices():
     rng = random.Random(2)
     a = "".join(rng.choice("abé") for _ in range(300))
