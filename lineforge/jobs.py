@@ -699,12 +699,14 @@ def known_data_files(src: Inputs) -> DataFrame:
     return src.files.join(routed.select("file_id"), "file_id")
 
 
-def _run(src: Inputs, files: DataFrame, plan: loads.LoadPlan, targets: dict, mode: str, kind: str):
-    spark = src.spark
-    warehouse = new_run_dir(spark, kind)
+def _run(src: Inputs, plan: loads.LoadPlan, targets: dict, mode: str, kind: str, events: DataFrame | None = None, **options):
+    """Load into a new folder. ``events`` is the ledger of a job to continue."""
+    warehouse = new_run_dir(src.spark, kind)
+    book = ledger.Ledger(src.spark, f"{warehouse}/_ledger")
+    if events is not None:
+        book.take_over(events)
     rows, purged = loads.execute(
-        src.lines, plan, src.parsers, src.catalog, targets, mode, warehouse,
-        ledger=ledger.Ledger(spark, f"{warehouse}/_ledger"), kind=kind, on_violation="quarantine",
+        src.lines, plan, src.parsers, src.catalog, targets, mode, warehouse, ledger=book, kind=kind, on_violation="quarantine", **options
     )
     return rows, purged, warehouse
 
@@ -714,7 +716,7 @@ def load_append(spark: SparkSession, folder: str) -> DataFrame:
     table and file order; violating rows are quarantined."""
     src = Inputs(spark, folder)
     files = known_data_files(src).filter(F.col("root") == src.landing.batch_root)
-    rows, _, _ = _run(src, files, loads.single_step(files), stored_targets(src), "append", "local")
+    rows, _, _ = _run(src, loads.single_step(files), stored_targets(src), "append", "local")
     return loads.per_file(rows, files)
 
 
@@ -735,7 +737,7 @@ def load_supplier_folder(spark: SparkSession, folder: str) -> DataFrame:
     files = _delivery_files(src, FOCUS_SUPPLIER)
     if files.limit(1).count() == 0:
         return _per_table_empty(spark, src.catalog.tables, cols)
-    rows, purged, _ = _run(src, files, loads.single_step(files, FOCUS_SUPPLIER), stored_targets(src), "replace", "folder")
+    rows, purged, _ = _run(src, loads.single_step(files, FOCUS_SUPPLIER), stored_targets(src), "replace", "folder")
     return loads.per_table(loads.LoadOutcome(rows, purged), src.catalog.tables).select("table_name", *cols)
 
 
@@ -743,7 +745,7 @@ def load_supplier_insert_if_absent(spark: SparkSession, folder: str) -> DataFram
     """The focus supplier's delivery loaded without purging, adding only new keys; rows per table."""
     src = Inputs(spark, folder)
     files = _delivery_files(src, FOCUS_SUPPLIER)
-    rows, purged, _ = _run(src, files, loads.single_step(files), stored_targets(src), "insert", "folder")
+    rows, purged, _ = _run(src, loads.single_step(files), stored_targets(src), "insert", "folder")
     out = loads.per_table(loads.LoadOutcome(rows, purged), src.catalog.tables)
     return out.select(
         "table_name", F.col("rows_appended").alias("rows_inserted"), "rows_skipped", "rows_rejected", "rows_quarantined"
@@ -757,7 +759,8 @@ def load_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     files = known_data_files(src).filter((F.col("root") == src.landing.batch_root) & (F.col("kind") == "archive")).join(
         F.broadcast(names), "delivery"
     )
-    rows, purged, _ = _run(src, files, loads.single_step(files), {}, "refresh", "sync")
+    fetched = {"download": {"archives": [r.delivery for r in names.orderBy("delivery").collect()]}, "extract": {"files": files.count()}}
+    rows, purged, _ = _run(src, loads.single_step(files), {}, "refresh", "sync", before=fetched)
     out = loads.per_table(loads.LoadOutcome(rows, purged), src.catalog.tables)
     return out.select("table_name", "rows_appended", "rows_rejected", "rows_quarantined")
 
@@ -775,8 +778,10 @@ def _run_whole_plan(src: Inputs):
         "id", "position", F.when(F.col("step").isNotNull(), F.lit("loaded")).otherwise(F.lit("empty")).alias("status"),
         F.col("position").alias("step"),
     )
-    lp = loads.LoadPlan(files, steps.filter("status = 'loaded'").select("step", "id"))
-    return steps, *_run(src, files, lp, stored_targets(src), "replace", "batch")
+    # An empty delivery purges nothing, but is done when its turn has come.
+    purged_id = F.when(F.col("status") == "loaded", F.col("id"))
+    lp = loads.LoadPlan(files, steps.select("step", purged_id.alias("id"), F.col("id").alias("supplier")))
+    return steps, *_run(src, lp, stored_targets(src), "replace", "batch")
 
 
 def load_batch_all_suppliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -806,16 +811,18 @@ def load_publish_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def finish_interrupted_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the suppliers that the newest unfinished batch still had to load. A
-    supplier that is no longer delivered ends the batch there."""
+    """Load the suppliers that the newest unfinished batch still had to load, and carry
+    its ledger on. A supplier that is no longer delivered ends the batch there."""
     src = Inputs(spark, folder)
     events = src.table("job_events")
     points = ledger.resume_points(events)
     newest = points.agg(F.max("job_id").alias("job_id"))
     planned = inventory.delivery_plan(src.listing).select("id", "delivery")
     pending = cut_lineage(points.join(newest, "job_id").join(planned, "id", "left"))
-    emptied = events.filter(F.col("phase") == "plan").select("job_id", ledger.detail("truncate_first").alias("emptied")).join(newest, "job_id")
-    emptied_before = emptied.filter("emptied = 'true'").limit(1).count() > 0
+    job = pending.agg(F.max("job_id")).first()[0]
+    if job is None:
+        return spark.createDataFrame([], "job_id bigint, id string, plan_position int, status string, rows_purged bigint, rows_appended bigint, rows_rejected bigint, rows_quarantined bigint")
+    emptied_before = ledger.truncated_first(events, job)
     last = pending.filter("delivery IS NULL").agg(F.coalesce(F.min("plan_position"), F.lit(loads.FOREVER)).alias("last")).first().last
     reached = pending.filter(F.col("plan_position") < last)
     files = known_data_files(src).filter(F.col("root") == src.landing.batch_root).join(
@@ -824,9 +831,11 @@ def finish_interrupted_batch(spark: SparkSession, folder: str) -> DataFrame:
     loaded = files.select("step").distinct().withColumn("loaded", F.lit(True))
     steps = pending.withColumn("step", F.col("plan_position")).join(loaded, "step", "left")
     # Tables emptied at the start hold only what the interrupted supplier left.
-    purged_id = F.when(F.col("interrupted") | F.lit(not emptied_before), F.col("id"))
-    plan = loads.LoadPlan(files, steps.filter("loaded").select("step", purged_id.alias("id")))
-    rows, purged, _ = _run(src, files, plan, stored_targets(src), "replace", "batch")
+    purged_id = F.when(F.col("loaded") & (F.col("interrupted") | F.lit(not emptied_before)), F.col("id"))
+    plan = loads.LoadPlan(files, steps.filter(F.col("step") < last).select("step", purged_id.alias("id"), F.col("id").alias("supplier")))
+    gone = pending.filter(F.col("plan_position") == last).select("id").collect()
+    cut_off = f"supplier {gone[0].id} is no longer delivered" if gone else None
+    rows, purged, _ = _run(src, plan, stored_targets(src), "replace", "batch", events=events, job=job, cut_off=cut_off)
     status = (
         F.when(F.col("plan_position") == last, "missing").when(F.col("plan_position") > last, "not_reached")
         .when(F.col("loaded"), "loaded").otherwise("empty")

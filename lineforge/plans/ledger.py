@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineforge.sources.inventory import exclusion_reason
+from lineforge.sources.storage import exists
 
 LEDGER_SCHEMA = (
     "job_id bigint, seq int, logged_at timestamp, status string, phase string, "
@@ -124,6 +125,12 @@ def resume_points(events: DataFrame) -> DataFrame:
     )
 
 
+def truncated_first(events: DataFrame, job_id: int) -> bool:
+    """Whether a batch emptied all tables before its first supplier."""
+    plans = events.filter((F.col("job_id") == job_id) & (F.col("phase") == "plan"))
+    return plans.filter(detail("truncate_first") == "true").limit(1).count() > 0
+
+
 def last_loaded(events: DataFrame) -> DataFrame:
     """When each supplier was last loaded: a 'supplier_done' row naming it,
     or the completion of a job that never failed and names it in its rows."""
@@ -155,11 +162,24 @@ class Ledger:
             self._pending = []
 
     def _next_job_id(self) -> int:
-        try:
-            row = self.spark.read.parquet(self.path).agg(F.max("job_id")).first()
-            return (row[0] or 0) + 1
-        except Exception:
-            return 1
+        return (self.events().agg(F.max("job_id")).first()[0] or 0) + 1
+
+    def take_over(self, events: DataFrame) -> None:
+        """Start this ledger with the rows of another one, unless it has rows."""
+        if not exists(self.spark, self.path):
+            events.select(*self.spark.createDataFrame([], LEDGER_SCHEMA).columns).distinct().coalesce(1).write.parquet(self.path)
+
+    def reopen(self, job_id: int) -> None:
+        """Continue a job that stopped: its next rows follow those it has."""
+        self._seq[job_id] = self.events().filter(F.col("job_id") == job_id).agg(F.max("seq")).first()[0] or 0
+        self.record(job_id, "start", status="running", message="job resumed")
+        self.flush()
+
+    def progress(self, job_id: int) -> tuple[set[str], int]:
+        """The suppliers that a job has finished, and the rows it has loaded."""
+        own = self.events().filter(F.col("job_id") == job_id).select("phase", detail("supplier").alias("supplier"), detail("rows").cast("bigint").alias("rows"))
+        done = own.filter("phase = 'supplier_done'").select("supplier").distinct().collect()
+        return {r.supplier for r in done}, own.filter("phase = 'load'").agg(F.sum("rows")).first()[0] or 0
 
     def start(self, kind: str, dry_run: bool = False, **details) -> int:
         job_id = self._next_job_id()
@@ -184,4 +204,6 @@ class Ledger:
         self.flush()
 
     def events(self) -> DataFrame:
+        if not exists(self.spark, self.path):
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)

@@ -3,6 +3,7 @@ one at a time and line by line, reloading is idempotent, other suppliers stay
 untouched, and a file with violations stops its load."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -223,3 +224,78 @@ def test_exported_text_is_written_byte_for_byte(spark, tmp_path):
     write_copy_text(copy_text_lines(rows, ["a", "b"]), str(tmp_path / "out"))
     (part,) = (tmp_path / "out").glob("part-*")
     assert part.read_bytes() == "ü\\t1\t\\N\nback\\\\slash\tx\n".encode()
+
+
+def test_batch_stopped_between_groups_continues(spark, src, monkeypatch):
+    """A stop costs at most one group of suppliers: what was computed and published
+    before it is kept, and tables and ledger end as without the stop."""
+    from lineforge.plans.ledger import Ledger
+
+    plan, files = planned(src, 5)
+    steps = spark.createDataFrame([(r.position, r.id, r.delivery) for r in plan], "step int, id string, delivery string")
+    lp = loads.LoadPlan(files.join(F.broadcast(steps.select("delivery", "step")), "delivery"), steps.select("step", "id"))
+    targets = jobs.stored_targets(src)
+
+    def load(folder, **kw):
+        book = Ledger(spark, f"{folder}/_ledger")
+        loads.execute(src.lines, lp, src.parsers, src.catalog, targets, "replace", folder, ledger=book, kind="batch",
+                      on_violation="quarantine", suppliers_per_part=2, **kw)
+
+    def events(folder):
+        rows = Ledger(spark, f"{folder}/_ledger").events().orderBy("seq").collect()
+        assert [r.seq for r in rows] == list(range(1, len(rows) + 1))
+        return [(r.phase, r.status, r.detail) for r in rows if r.phase not in ("start", "error")]
+
+    whole, stopped = (f"{shared_dir(spark)}/test-{uuid.uuid4().hex[:8]}" for _ in range(2))
+    load(whole)
+    publish, calls = loads.publish, []
+
+    def failing_publish(rows, purged, catalog, folder, last_step):
+        calls.append(folder)
+        if len(calls) == 2:
+            loads.typed_rows(rows, catalog, "t200").write.parquet(f"{folder}/t200")
+            raise RuntimeError("the cluster went away")
+        return publish(rows, purged, catalog, folder, last_step)
+
+    monkeypatch.setattr(loads, "publish", failing_publish)
+    with pytest.raises(RuntimeError):
+        load(stopped)
+    assert [r[2] for r in events(stopped) if r[0] == "supplier_done"] == [r[2] for r in events(whole) if r[0] == "supplier_done"][:2]
+    after_two = loads.tables_after(spark, targets, stopped, src.catalog)
+    assert {r.file_id for r in after_two["t200"].collect()} - {None} <= {r.file_id for r in lp.files.filter("step <= 2").collect()}
+
+    written = {f: f.stat().st_mtime_ns for f in Path(stopped).rglob("*.parquet") if "_ledger" not in f.parts}
+    load(stopped, job=1)
+    assert len(calls) == 4
+    assert written == {f: f.stat().st_mtime_ns for f in written}
+    assert events(stopped) == events(whole)
+    assert published(loads.tables_after(spark, targets, stopped, src.catalog)) == published(loads.tables_after(spark, targets, whole, src.catalog))
+
+
+def test_ledger_counts_what_was_written(spark, src):
+    from lineforge.plans.ledger import Ledger, detail
+
+    files = jobs.known_data_files(src).filter((F.col("root") == src.landing.batch_root) & (F.col("delivery") == "0417"))
+    folder = f"{shared_dir(spark)}/test-{uuid.uuid4().hex[:8]}"
+    book = Ledger(spark, f"{folder}/_ledger")
+    loads.execute(src.lines, loads.single_step(files, "0417"), src.parsers, src.catalog, jobs.stored_targets(src), "replace", folder,
+                  ledger=book, on_violation="quarantine", before={"download": {"archives": 1}})
+    counted = {r.t: int(r.n) for r in book.events().filter("phase = 'load'").select(detail("table").alias("t"), detail("rows").alias("n")).collect()}
+    assert counted == {t: loads.read_published(spark, folder, src.catalog, t).count() for t in src.catalog.tables}
+    assert sum(counted.values()) > 0
+    assert [r.phase for r in book.events().orderBy("seq").collect()][:3] == ["start", "download", "plan"]
+
+
+def test_stored_rows_that_cannot_match_are_not_shuffled(spark):
+    from lineforge.operators.prefilter import bitmap_of, may_match
+
+    stored = spark.range(200_000).select(F.array(F.col("id").cast("string"), F.lit("x")).alias("key"))
+    wanted = spark.range(0, 200_000, 1000).select(F.array(F.col("id").cast("string"), F.lit("x")).alias("k"))
+    kept = may_match(stored, F.col("key"), bitmap_of(wanted, F.col("k")))
+    assert wanted.join(kept, F.col("k") == F.col("key"), "left_anti").count() == 0
+    assert kept.count() < 210
+    assert may_match(stored, F.col("key"), bitmap_of(wanted.limit(0), F.col("k"))).count() == 0
+    # The stored side is scanned and filtered in one stage: only the bitmap is exchanged.
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    scan = plan[plan.index("BroadcastHashJoin") :].split("BroadcastExchange")[0]
+    assert "Exchange" not in scan
