@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lineforge.config import cut_lineage, new_run_dir
 from lineforge.functions import text
-from lineforge.operators import articles, changes, delimited, matching, ordering, replacements, reports, validate
+from lineforge.operators import articles, changes, delimited, groups, matching, ordering, replacements, reports, validate
 from lineforge.operators import layouts as L
 from lineforge.operators.records import TableParser, Variant, builtin_parser, compare_parsers, mapped_parsers
 from lineforge.plans import landing, ledger, loads, maintenance
@@ -517,12 +517,26 @@ def export_copy_text(spark: SparkSession, folder: str) -> DataFrame:
     return lines
 
 
+def _planned_rows(src: Inputs, *tables: str) -> DataFrame:
+    """Accepted rows of the deliveries that a batch would load."""
+    planned = inventory.delivery_plan(src.listing).select("delivery")
+    lines = src.fixed_lines(*tables).filter(F.col("root") == src.landing.batch_root).join(planned, "delivery", "left_semi")
+    return src.parsers.classify(lines).filter("accepted").select("table_name", "fields")
+
+
 def article_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Everything the planned deliveries say about each article, as one record."""
-    src = Inputs(spark, folder)
-    planned = inventory.delivery_plan(src.listing).select("delivery")
-    lines = src.fixed_lines().filter(F.col("root") == src.landing.batch_root).join(planned, "delivery", "left_semi")
-    return articles.article_catalogue(src.parsers.classify(lines).filter("accepted").select("table_name", "fields"))
+    return articles.article_catalogue(_planned_rows(Inputs(spark, folder)))
+
+
+def vehicle_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every vehicle and generic article, the parts of all suppliers that fit it."""
+    return articles.vehicle_parts(_planned_rows(Inputs(spark, folder), "t120", "t400"))
+
+
+def interchange_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles of all suppliers grouped by the reference numbers that connect them."""
+    return groups.interchange_groups(Inputs(spark, folder).table("stored_refs"))
 
 
 def part_search_index(spark: SparkSession, folder: str) -> DataFrame:

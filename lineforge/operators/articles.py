@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lineforge.functions.text import strip_ws
+
 # Arrays of an article's record: the table each comes from and its columns.
 ARTICLE_PARTS = {
     "generic_articles": ("t211", ("genartnr",)),
@@ -62,3 +64,30 @@ def part_search_index(articles: DataFrame, refs: DataFrame) -> DataFrame:
         .groupBy("lexeme", "dlnr", "artnr")
         .agg(F.max("own").alias("own_number"), F.array_sort(F.collect_set("khernr")).alias("manufacturers"))
     )
+
+
+# Vehicle types whose numbers are those of the vehicle table.
+CARS = 2
+
+
+def _number(column: str) -> Column:
+    """A field as a number; NULL unless it is digits."""
+    digits = strip_ws(F.col("fields")[column])
+    return F.when(digits.rlike("^[0-9]+$"), digits.try_cast("bigint"))
+
+
+def vehicle_parts(parsed: DataFrame) -> DataFrame:
+    """Per vehicle and generic article, the names of the vehicle and the parts of all
+    suppliers that fit it, both ascending. ``parsed`` has accepted rows as
+    ``table_name, fields``; rows whose numbers are not numbers are left out."""
+    table = F.col("table_name")
+    fits = parsed.filter(table == "t400").select(
+        _number("vknzielart").cast("int").alias("vknzielart"), _number("vknzielnr").alias("vknzielnr"), _number("genartnr").cast("int").alias("genartnr"),
+        F.struct(F.col("fields")["dlnr"].alias("dlnr"), F.col("fields")["artnr"].alias("artnr")).alias("part"),
+    ).dropna(subset=["vknzielart", "vknzielnr", "genartnr"])
+    vehicles = fits.groupBy("vknzielart", "vknzielnr", "genartnr").agg(F.array_sort(F.collect_set("part")).alias("parts"))
+    name = strip_ws(F.col("fields")["bez"])
+    names = parsed.filter((table == "t120") & (name != "")).groupBy(_number("ktypnr").alias("ktypnr")).agg(F.array_sort(F.collect_set(name)).alias("names"))
+    return vehicles.join(names, (F.col("vknzielnr") == F.col("ktypnr")) & (F.col("vknzielart") == CARS), "left").select(
+        "vknzielart", "vknzielnr", "genartnr", F.coalesce("names", F.array().cast("array<string>")).alias("vehicle_names"), "parts"
+    )

@@ -10,11 +10,15 @@ describe, so everything here is cheap; the line-level work happens in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import re
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineforge.config import LANDING, Landing
 from lineforge.functions.text import supplier_of
+from lineforge.sources.storage import entries, files_below
 
 # A data file is named NNN.SSSS: three digits of the table, four of the sequence.
 DATA_FILE_NAME = r"^[0-9]{3}\.[0-9]{4}$"
@@ -198,3 +202,31 @@ def supplier_table_coverage(plan: DataFrame, files: DataFrame, lines: DataFrame,
             F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
         )
     )
+
+
+ROOT_SCHEMA = "delivery string, kind string, data_files bigint"
+
+
+def scan_delivery_root(spark: SparkSession, root: str) -> DataFrame:
+    """What lies directly in a delivery root in storage: ``(delivery, kind, data_files)``,
+    also empty folders and names with a dot or an underscore. Folders are counted
+    from a few threads, as each is a request to the storage."""
+    def count(entry: tuple[str, bool]) -> tuple[str, str, int | None]:
+        name, is_folder = entry
+        if not is_folder:
+            return name, "archive", None
+        return name, "folder", sum(re.match(DATA_FILE_NAME, file) is not None for file in files_below(spark, f"{root.rstrip('/')}/{name}"))
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        return spark.createDataFrame(list(pool.map(count, entries(spark, root))), ROOT_SCHEMA)
+
+
+def list_delivery_root(spark: SparkSession, root: str) -> DataFrame:
+    """Every entry of a delivery root, why it is skipped, and its position in the plan
+    if it is not. Entries without a reason are those of :func:`delivery_plan`."""
+    found = scan_delivery_root(spark, root).select("delivery", "kind", supplier_of("delivery").alias("id"), exclusion_reason("delivery").alias("excluded"), "data_files")
+    packed = found.filter("kind = 'archive' AND excluded IS NULL").select("id", F.lit("archive_exists").alias("packed")).distinct()
+    reason = F.coalesce("excluded", F.when(F.col("kind") == "folder", F.col("packed")))
+    judged = found.join(packed, "id", "left").withColumn("skip_reason", reason)
+    position = F.when(F.col("skip_reason").isNull(), F.row_number().over(Window.partitionBy(F.col("skip_reason").isNull()).orderBy("id")))
+    return judged.select("delivery", "kind", "id", "skip_reason", position.cast("int").alias("position"), "data_files")

@@ -54,16 +54,19 @@ def read_flat_files(spark: SparkSession, paths: list[str], encoding: str = "cp12
     small aggregate of line counts per split gives every split its offset,
     so no file is ever sorted in a single task. The reader keeps bytes as
     they are, so cp1252 is decoded here."""
-    raw = (
-        spark.read.format("text")
-        .load(paths)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").cast("binary").alias("raw"),
-        )
-    )
+    return number_lines(with_split(spark.read.format("text").load(paths)), encoding)
+
+
+def with_split(texts: DataFrame) -> DataFrame:
+    """What a text source reads, with the file and split each line comes from."""
+    return texts.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split_start"), "value")
+
+
+def number_lines(texts: DataFrame, encoding: str = "cp1252") -> DataFrame:
+    """``(path, line_no, line)`` of whole files as :func:`with_split` gives them,
+    straight from the scan."""
+    spark = texts.sparkSession
+    raw = texts.select("path", "split_start", F.monotonically_increasing_id().alias("row_id"), F.col("value").cast("binary").alias("raw"))
     if encoding.lower() in ("cp1252", "windows-1252"):
         text = decode_cp1252(F.col("raw"))
     else:

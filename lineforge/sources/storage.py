@@ -30,6 +30,15 @@ def entries(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return sorted((status.getPath().getName(), status.isDirectory()) for status in fs.listStatus(at))
 
 
+def files_below(spark: SparkSession, path: str) -> list[str]:
+    """The names of all files in a folder, at any depth."""
+    fs, at = file_system(spark, path)
+    found, names = fs.listFiles(at, True), []
+    while found.hasNext():
+        names.append(found.next().getPath().getName())
+    return names
+
+
 def finished_or_new(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> tuple[str, bool]:
     """The folder ``path`` if an earlier run finished writing it, else a new one beside
     what that run left unfinished; and whether it is finished."""

@@ -118,3 +118,21 @@ def test_unreadable_archives_are_reported(spark, small):
     broken = got["1068"]
     assert (broken["min(readable)"], broken["max(line_no)"], broken["count(1)"]) == (False, None, 1)
     assert all(r["min(readable)"] and r["count(1)"] > 1 for d, r in got.items() if d != "1068")
+
+
+def test_delivery_root_is_listed_from_storage(spark, tmp_path):
+    from lineforge.sources.inventory import list_delivery_root
+
+    for name in ("1000/200.0001", "1000/a/b/203.0001", "1000/readme.txt", ".hidden/200.0001", "_odd/200.0001", "1002/001.0001"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).touch()
+    (tmp_path / "1001").mkdir()
+    for name in ("1002.7z", "1003_Logistics.7z", "1003 x.7z"):
+        (tmp_path / name).touch()
+    got = {r.delivery: tuple(r)[1:] for r in list_delivery_root(spark, str(tmp_path)).collect()}
+    assert got == {
+        "1000": ("folder", "1000", None, 1, 2), "1001": ("folder", "1001", None, 2, 0), "1002.7z": ("archive", "1002", None, 3, None),
+        "1002": ("folder", "1002", "archive_exists", None, 1), "1003_Logistics.7z": ("archive", "1003_Logistics", "logistics", None, None),
+        "1003 x.7z": ("archive", "1003 x", "bad_name", None, None), ".hidden": ("folder", ".hidden", "hidden", None, 1), "_odd": ("folder", "_odd", None, 4, 1),
+    }
+    assert list_delivery_root(spark, str(tmp_path / "none")).collect() == []

@@ -69,3 +69,30 @@ def test_stream_job_status_equals_batch(spark, small):
     got = sorted(tuple(r) for r in jobs.stream_job_status(spark, small).collect())
     want = sorted(tuple(r) for r in jobs.job_status(spark, small).select(*ledger.JOB_STATE_COLUMNS).collect())
     assert got == want
+
+
+def test_landing_records_do_not_depend_on_arrival(spark, small, tmp_path):
+    """Text files, also in folders with a dot, arrive in two steps with a restart
+    between them, or all at once."""
+    from lineforge.streaming.streams import landing_records, start_landing_records
+
+    src = Inputs(spark, small)
+    line = "".join(str(i % 10) for i in range(48))
+    files = {"1050/209.0001": f"{line}\r\n\r\n{line}\r\n", "1050/sub a+b/209.0002": f"{line}\n" * 3, ".1051/209.0001": f"short\n{line}", "1050/readme.txt": line, "1050/999.0001": line}
+
+    def arrive(folder, names):
+        for name in names:
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (folder / name).write_bytes(files[name].encode("cp1252"))
+
+    def run(name, *steps):
+        for names in steps:
+            arrive(tmp_path / name / "landing", names)
+            start_landing_records(spark, str(tmp_path / name / "landing"), src.parsers, str(tmp_path / name / "out"), str(tmp_path / name / "log"), max_files=2).awaitTermination()
+        return sorted((r.path, r.line_no, r.table_name) for r in landing_records(spark, str(tmp_path / name / "out")).collect())
+
+    expected = [(".1051/209.0001", 2), ("1050/209.0001", 1), ("1050/209.0001", 3), *[("1050/sub a+b/209.0002", n) for n in (1, 2, 3)]]
+    assert run("once", list(files)) == [(*r, "t209") for r in expected]
+    assert run("steps", [".1051/209.0001", "1050/readme.txt"], list(files)[:2], ["1050/999.0001"]) == [(*r, "t209") for r in expected]
+    rejected = spark.read.parquet(str(tmp_path / "steps" / "out" / "quarantine"))
+    assert [(r.path, r.line_no, r.line) for r in rejected.collect()] == [(".1051/209.0001", 1, "short")]
