@@ -1,6 +1,7 @@
 """Chat round trips and page text. All turns and pages here are made up."""
 
 import hashlib
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,45 @@ def test_short_sections_of_an_article_are_kept(wrap):
     assert main_text(PAGE.format(wrap.format(sections) + links)) == "\n".join(x for part in parts for x in part)
 
 
+SENTENCE = "Some words in a sentence, and more of them. "
+ARTICLE = f"<h1>Title</h1><p>{SENTENCE * 8}</p><p>{SENTENCE * 3}</p><p>Short.</p>"
+CARD = '<article><h2><a href="/x">Card</a></h2><p>Teaser.</p></article>'
+LAYOUTS = {
+    "a name that is a warning elsewhere": '<article class="ad-free">{}</article>',
+    "two such names": '<article class="post sponsored">{}</article>',
+    "results": '<main id="search-results">{}</main>',
+    "widget": '<div class="widget">{}</div>',
+    "the whole page in a form": "<form><div>{}</div></form>",
+    "the whole page in a header": "<header><div>{}</div></header>",
+    "nested": '<div id="a"><div class="b"><div>{}</div></div></div>',
+    "table": '<table><tr><td><a href="x">One</a><br><a href="y">Two</a></td><td>{}</td></tr></table>',
+    "cards beside": "<article>{}</article>" + CARD * 3,
+    "cards within main": "<main><article>{}</article>" + CARD * 3 + "</main>",
+    "links beside": '<div class="post">{}</div><div class="places"><ul><li><a href="/a">One place</a><li><a href="/b">Another</a></ul></div>',
+    "no element of its own": "{}",
+    "open quotes": """<article><p '></p><p ">{}</article>""",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_layouts(layout):
+    page = PAGE.replace("<footer>", "<div>Copyright 2020 Some Company. All rights reserved.</div><footer>")
+    expected = f"Title\n{(SENTENCE * 8).strip()}\n{(SENTENCE * 3).strip()}\nShort."
+    assert main_text(page.format(LAYOUTS[layout].format(ARTICLE))) == expected
+
+
+def test_title_beside_the_text():
+    text = ARTICLE.removeprefix("<h1>Title</h1>")
+    assert main_text(PAGE.format(f'<div class="post"><h1>Title</h1><div>{text}</div></div>')).startswith("Title\nSome words")
+
+
+def test_deep_nesting_costs_no_more_than_length():
+    begin = time.monotonic()
+    for deep in ("<div>", "<div><p>a", "<b>", "<li>", "<span class=ad>"):
+        assert main_text(deep * 30_000 + "Deep, text.").endswith("Deep, text.")
+    assert time.monotonic() - begin < 30
+
+
 def test_pages_that_are_odd(spark):
     rows = [
         (1, "u", None), (2, None, ""), (3, "u", "just text"), (4, "u", "<article><p>cut of"), (5, "u", "<" * 3000), (6, "u", "<p" * 3000),
