@@ -1,10 +1,13 @@
 """Benchmark items that occur in training documents, also edited.
 
-Every word n-gram of an item is a seed. Documents are read in overlapping
-windows; those that hold any item n-gram are kept and joined to the items by the
-seeds. Pairs whose window lacks too many of the item's words to reach the least
+The word n-grams of an item are its seeds. Documents are read in overlapping
+windows; those that hold any item n-gram are kept and joined to the items by rare
+seeds. A seed that many items share, like "which of the following", only counts
+together with one of the item's rarest words, of which every copy keeps at least one.
+Pairs whose window lacks too many of the item's words to reach the least
 score are left out, and all others are aligned word by word (Smith-Waterman).
-The score is what the best alignment reaches of what the item itself would. A
+The score is what the best alignment reaches of what the item itself would. Long
+items are aligned in parts whose scores add up, so windows stay short. A
 copy that keeps no ``GRAM`` consecutive words of its item is not found.
 """
 
@@ -23,6 +26,10 @@ from lineforge.llm.texts import mix, text_blocks, word_hashes
 GRAM = 3
 # Positions of the filter that picks windows; more items only let more through.
 FILTER_POSITIONS = 1 << 21
+# Longer items are cut into parts of at most so many words.
+PART_WORDS = 128
+# Seeds in more parts than this are common.
+MOST_SHARED = 50
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAST_SCORE = 0.5
 
@@ -67,17 +74,55 @@ def align(items: list[np.ndarray], windows: list[np.ndarray]) -> np.ndarray:
     return best / (MATCH * np.array([len(x) for x in items]))
 
 
-def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words, bounds = plain_words([t or "" for t in batch.column(1).to_pylist()])
-        parts = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([p.view(np.int64) for p in parts], pa.list_(pa.int64())), pa.array([word_grams(p).view(np.int64) for p in parts], pa.list_(pa.int64()))],
-            names=["item_id", "item_words", "grams"],
-        )
+PART_SCHEMA = "item_id long, version long, part int, weight double, item_words array<long>, grams array<long>"
+PART_KEY = ["item_id", "version", "part"]
 
 
-def benchmark_overlap(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+def _item_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parts of all items: ``version`` tells texts of one item_id apart, and
+    ``weight`` is the part's share of its item."""
+    for batch in batches:
+        words, bounds = plain_words([t or "" for t in batch.column(1).to_pylist()])
+        rows = []
+        for item_id, a, b in zip(batch.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            if b - a < GRAM:
+                continue
+            version = int(mix(np.cumsum(mix(words[a:b]), dtype=np.uint64)).sum(dtype=np.uint64).view(np.int64))
+            for number, part in enumerate(np.array_split(words[a:b], -(-(b - a) // PART_WORDS))):
+                rows.append((item_id, version, number, len(part) / (b - a), part.view(np.int64), word_grams(part).view(np.int64)))
+        if rows:
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names=[*PART_KEY, "weight", "item_words", "grams"]
+            )
+
+
+def _rarest_words(parts: DataFrame, least_score: float) -> DataFrame:
+    """``(*PART_KEY, word)``: so many of each part's rarest words that a window without
+    any of them cannot reach the least score."""
+    words = parts.select(*PART_KEY, F.size("item_words").alias("n"), F.explode(F.array_distinct("item_words")).alias("word"))
+    usual = words.groupBy("word").agg(F.count("*").alias("parts"))
+    ranked = words.join(usual, "word").groupBy(*PART_KEY, "n").agg(F.array_sort(F.collect_list(F.struct("parts", "word"))).alias("by_rarity"))
+    missing = F.floor(F.col("n") * (1 - least_score) + 1e-9).cast("int")
+    return ranked.select(*PART_KEY, F.explode(F.slice("by_rarity", F.lit(1), missing + 1)).alias("w")).select(*PART_KEY, "w.word")
+
+
+def _pairs(parts: DataFrame, near: DataFrame, least_score: float, most_shared: int) -> DataFrame:
+    """Windows and item parts that may match: doc_id, place and PART_KEY."""
+    hits = near.select("doc_id", "place", F.explode("grams").alias("gram"))
+    seeds = parts.select(*PART_KEY, F.explode(F.array_distinct("grams")).alias("gram"))
+    common = stored(seeds.groupBy("gram").agg(F.count("*").alias("n")).filter(F.col("n") > most_shared).select("gram"), "common")
+    wanted = ["doc_id", "place", *PART_KEY]
+    if common.limit(1).count() == 0:
+        return hits.join(seeds, "gram").select(wanted).distinct()
+    rare = hits.join(seeds.join(common, "gram", "left_anti"), "gram").select(wanted)
+    told_apart = seeds.join(common, "gram").join(_rarest_words(parts, least_score), PART_KEY)
+    with_common = near.select("doc_id", "place", "words", F.explode("grams").alias("gram")).join(common, "gram")
+    words = with_common.select("doc_id", "place", "gram", F.explode(F.array_distinct("words")).alias("word"))
+    return rare.union(words.join(told_apart, ["gram", "word"]).select(wanted)).distinct()
+
+
+def benchmark_overlap(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE, most_shared: int = MOST_SHARED) -> DataFrame:
     """``docs`` holds doc_id and text, ``items`` item_id and text; other columns
     are ignored. Returns doc_id, item_id and score for every document that holds
     an item with a score of ``least_score`` or more, one row a pair.
@@ -88,8 +133,8 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, least_score: float = LE
     spark = docs.sparkSession
     known = stored(
         items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-        .mapInArrow(_item_rows, "item_id long, item_words array<long>, grams array<long>")
-        .filter((F.size("grams") > 0) & F.col("item_id").isNotNull()),
+        .filter("item_id is not null")
+        .mapInArrow(_item_parts, PART_SCHEMA),
         "items",
     )
     longest = known.agg(F.max(F.size("item_words"))).first()[0] or 0
@@ -130,25 +175,31 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, least_score: float = LE
 
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).filter("doc_id is not null")
     near = stored(source.mapInArrow(windows, "doc_id long, place long, words array<long>, grams array<long>"), "windows")
-    hits = near.select("doc_id", "place", F.explode("grams").alias("gram"))
-    seeds = known.select("item_id", F.explode(F.array_distinct("grams")).alias("gram"))
-    pairs = hits.join(seeds, "gram").select("doc_id", "place", "item_id").distinct()
-    # Each word of the item that the window lacks is at least one match less.
-    n_words = F.size("item_words")
-    best_possible = (n_words - F.size(F.array_except("item_words", "words"))) / n_words
+    pairs = _pairs(known, near, least_score, most_shared)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo in range(0, batch.num_rows, 256):
                 part = batch.slice(lo, 256)
-                sides = [[np.asarray(x.values) for x in part.column(i)] for i in (2, 3)]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(align(*sides))], names=["doc_id", "item_id", "score"])
-
-    aligned = (
-        pairs.join(near.select("doc_id", "place", "words"), ["doc_id", "place"])
-        .join(known.select("item_id", "item_words"), "item_id")
-        .filter(best_possible >= least_score)
-        .select("doc_id", "item_id", "item_words", "words")
-        .mapInArrow(score, "doc_id long, item_id long, score double")
-    )
-    return aligned.groupBy("doc_id", "item_id").agg(F.max("score").alias("score")).filter(F.col("score") >= least_score)
+                sides = [[np.asarray(x.values) for x in part.column(i)] for i in (5, 6)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:5], pa.array(align(*sides))], names=["doc_id", *PART_KEY, "weight", "score"])
+
+    # Each word of the item that the window lacks is at least one match less.
+    n_words = F.size("item_words")
+    best_possible = (n_words - F.size(F.array_except("item_words", "words"))) / n_words
+    texts = pairs.join(near.select("doc_id", "place", "words"), ["doc_id", "place"]).join(known.drop("grams"), PART_KEY)
+    columns = ["doc_id", *PART_KEY, "weight", "item_words", "words"]
+
+    def aligned(chosen: DataFrame) -> DataFrame:
+        return chosen.select(columns).mapInArrow(score, "doc_id long, item_id long, version long, part int, weight double, score double")
+
+    found = aligned(texts.filter(best_possible >= least_score))
+    if known.filter("weight < 1").limit(1).count():
+        # An item reaches the least score only if one of its parts does; only then do
+        # its other parts matter.
+        found = stored(found, "aligned")
+        begun = found.filter((F.col("weight") < 1) & (F.col("score") >= least_score)).select("doc_id", "item_id", "version").distinct()
+        others = aligned(texts.filter(best_possible < least_score).join(begun, ["doc_id", "item_id", "version"], "left_semi"))
+        parts = found.union(others).groupBy("doc_id", *PART_KEY).agg(F.max(F.col("score") * F.col("weight")).alias("score"))
+        found = parts.groupBy("doc_id", "item_id", "version").agg(F.sum("score").alias("score"))
+    return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score")).filter(F.col("score") >= least_score - 1e-9)

@@ -171,6 +171,38 @@ def test_edited_copies_are_found_beside_whole_ones(documents):
     assert {r["doc_id"] for r in found} == {0, 1, 2, 3}
 
 
+def test_found_pairs_equal_aligning_everything(documents):
+    """Many items share a phrase and most of them a template; some are long. Every pair
+    that three common words connect is found if its alignment reaches the score."""
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(400)]
+    phrase = "which of the following".split()
+    items = [phrase + rng.choices(words, k=rng.randrange(4, 20)) for _ in range(40)]
+    items += [phrase + "is true about the town of".split() + [rng.choice(words)] for _ in range(6)] + [rng.choices(words, k=n) for n in (200, 300, 700)]
+
+    def edited(item):
+        return [w if rng.random() > rng.choice([0, 0.1, 0.3, 0.5]) else rng.choice(words) for w in item]
+
+    docs = [rng.choices(words, k=30) + phrase + edited(rng.choice(items)) + rng.choices(words, k=30) for _ in range(60)]
+    docs += [items[-1][:400], items[-1][:300], items[-2][150:] + rng.choices(words, k=900) + items[-2][:150]]
+    bench = documents([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {tuple(r)[:2]: r["score"] for r in benchmark_overlap.benchmark_overlap(documents([(i, " ".join(w)) for i, w in enumerate(docs)]), bench, most_shared=5).collect()}
+    number = {w: 4 * i + 6 for i, w in enumerate({w for text in items + docs for w in text})}
+    coded = lambda text: np.array([number[w] for w in text])
+    grams = lambda text: set(zip(text, text[1:], text[2:], strict=False))
+    for i, doc in enumerate(docs):
+        scores = benchmark_overlap.align([coded(w) for w in items], [coded(doc)] * len(items))
+        for j, item in enumerate(items):
+            if len(item) <= benchmark_overlap.PART_WORDS:
+                assert ((i, j) in found) == (scores[j] >= 0.5 and bool(grams(item) & grams(doc))), (i, j, scores[j])
+            elif scores[j] >= 0.5:
+                assert (i, j) in found
+    assert {(60, 48), (62, 47)} <= set(found)
+    assert (61, 48) not in found
+    # The cut runs through the middle one of its three parts.
+    assert found[62, 47] == pytest.approx(250 / 300)
+
+
 def test_alignment_equals_the_plain_recurrence():
     rng = random.Random(3)
     items = [np.array([rng.randrange(5) * 4 + 2 for _ in range(rng.randrange(1, 12))]) for _ in range(30)]
