@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineforge.llm.secrets import overlaps
 from lineforge.llm.texts import text_blocks
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -274,7 +275,10 @@ def field_spans(texts: Sequence[str], field: WordShapeField) -> list[list[tuple[
     found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
     data = [t.encode("utf-8", "replace") for t in texts]
     gap = b" \n \n "
-    starts, ends, shapes = word_shapes(gap.join(data))
+    joined = gap.join(data)
+    starts, ends, shapes = word_shapes(joined)
+    # Code points before each byte: all bytes but those that continue a character.
+    before = np.concatenate(([0], np.cumsum((np.frombuffer(joined, dtype=np.uint8) & 0xC0) != 0x80)))
     begins = np.cumsum([0] + [len(d) + len(gap) for d in data])
     bounds = np.searchsorted(starts, begins)
     for i in range(len(texts)):
@@ -287,7 +291,7 @@ def field_spans(texts: Sequence[str], field: WordShapeField) -> list[list[tuple[
             if labels[x]:
                 lo, hi = starts[a + x] - begins[i], ends[a + y - 1] - begins[i]
                 value = data[i][lo:hi].decode().rstrip(".,;:!?\"'")
-                start = len(data[i][:lo].decode())
+                start = int(before[starts[a + x]] - before[begins[i]])
                 if value:
                     found[i].append((LABELS[labels[x]], start, start + len(value)))
     return found
@@ -298,16 +302,19 @@ def _plausible(kind: str, value: str) -> bool:
     return 7 <= digits <= 15 if kind == "phone" else bool(re.search(r"\bat\b.*(\bdot\b|\.)", value, re.IGNORECASE))
 
 
-def find_personal_data(texts: Sequence[str], field: WordShapeField) -> list[list[tuple[str, int, int]]]:
-    """All values of each text, by kind, then start. What the field finds is
-    added where it looks complete and overlaps no well-formed value."""
+def find_personal_data(texts: Sequence[str], field: WordShapeField) -> list[tuple[list, list]]:
+    """Per text its well-formed values, and all values, each by kind, then start.
+    What the field finds is added where it looks complete and overlaps no well-formed
+    value."""
     out = []
     for text, more in zip(texts, field_spans(texts, field), strict=True):
         base = base_spans(text)
-        more = [
-            s for s in more if _plausible(s[0], text[s[1] : s[2]]) and all(s[2] <= b[1] or s[1] >= b[2] for b in base)
-        ]
-        out.append(sorted(base + more, key=lambda s: (BASE_KINDS.index(s[0]), s[1])) if more else base)
+        more = [s for s in more if _plausible(s[0], text[s[1] : s[2]])]
+        if more and base:
+            known = np.array([s[1:] for s in base], dtype=np.int64)
+            taken = overlaps(np.array([s[1:] for s in more], dtype=np.int64), known)
+            more = [s for s, t in zip(more, taken, strict=True) if not t]
+        out.append((base, sorted(base + more, key=lambda s: (BASE_KINDS.index(s[0]), s[1])) if more else base))
     return out
 
 
@@ -326,8 +333,7 @@ def personal_data_spans(docs: DataFrame, lines: Sequence[str] | None = None) ->
 
         for batch in batches:
             for lo, hi, texts in text_blocks(batch.column(1)):
-                found = find_personal_data(texts, field)
-                base = [base_spans(t) if f else [] for t, f in zip(texts, found, strict=True)]
+                base, found = zip(*find_personal_data(texts, field), strict=True)
                 ids = batch.column(0).slice(lo, hi - lo)
                 yield pa.RecordBatch.from_arrays([ids, column(base), column(found)], names=["doc_id", "base", "found"])
 

@@ -67,15 +67,29 @@ def weak_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def within_scope(spans: np.ndarray, others: np.ndarray, scope: int = SCOPE) -> np.ndarray:
-    """For each interval (start, end): does one of ``others`` begin or end
-    within ``scope`` of it? Both are arrays of two columns."""
+def overlaps(spans: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each interval (start, end): does one of ``others`` share a code point with
+    it? Both are arrays of two columns."""
     if not len(spans) or not len(others):
         return np.zeros(len(spans), dtype=bool)
     starts = others[np.argsort(others[:, 0], kind="stable")]
     reach = np.maximum.accumulate(starts[:, 1])  # the furthest end among intervals that begin so far
-    before = np.searchsorted(starts[:, 0], spans[:, 1] + scope, side="right")
-    return (before > 0) & (reach[np.maximum(before - 1, 0)] >= spans[:, 0] - scope)
+    before = np.searchsorted(starts[:, 0], spans[:, 1])
+    return (before > 0) & (reach[np.maximum(before - 1, 0)] > spans[:, 0])
+
+
+def beside(spans: np.ndarray, others: np.ndarray, scope: int = SCOPE) -> np.ndarray:
+    """For each interval: does one of ``others`` end before it or begin after it, at
+    most ``scope`` away? One that overlaps it, like a key within an address, is a part
+    of the same thing and not a second one."""
+    if not len(spans) or not len(others):
+        return np.zeros(len(spans), dtype=bool)
+    starts, ends = np.sort(others[:, 0]), np.sort(others[:, 1])
+    last = np.searchsorted(ends, spans[:, 0], side="right") - 1
+    following = np.searchsorted(starts, spans[:, 1])
+    near_before = (last >= 0) & (ends[last] >= spans[:, 0] - scope)
+    near_after = (following < len(starts)) & (starts[np.minimum(following, len(starts) - 1)] <= spans[:, 1] + scope)
+    return near_before | near_after
 
 
 def find_secrets(text: str, scope: int = SCOPE) -> list[tuple[str, int, int]]:
@@ -85,7 +99,7 @@ def find_secrets(text: str, scope: int = SCOPE) -> list[tuple[str, int, int]]:
     if weak:
         taken = np.array([s[1:] for s in base], dtype=np.int64).reshape(-1, 2)
         # A weak part inside one that counts already adds nothing.
-        free = ~within_scope(np.array([s[1:] for s in weak], dtype=np.int64), taken, -1)
+        free = ~overlaps(np.array([s[1:] for s in weak], dtype=np.int64), taken)
         weak = [s for s, ok in zip(weak, free, strict=True) if ok]
     parts = base + weak
     of_role = {
@@ -95,7 +109,7 @@ def find_secrets(text: str, scope: int = SCOPE) -> list[tuple[str, int, int]]:
     linked = []
     for role, other in ((_SECRET, _IDENTITY), (_IDENTITY, _SECRET)):
         own = [w for w in weak if _ROLES[w[0]] == role]
-        near = within_scope(np.array([w[1:] for w in own], dtype=np.int64).reshape(-1, 2), of_role[other], scope)
+        near = beside(np.array([w[1:] for w in own], dtype=np.int64).reshape(-1, 2), of_role[other], scope)
         linked += [w for w, ok in zip(own, near, strict=True) if ok]
     order = [*BASE_KINDS, "mixed", "account", "endpoint"]
     return sorted(base + linked, key=lambda s: (s[1], order.index(s[0]), s[2]))

@@ -1,6 +1,10 @@
 """Secrets and personal data. All credentials and values here are made up."""
 
+import random
 import re
+import time
+
+import numpy as np
 
 from lineforge.llm import personal_data, secrets
 from lineforge.llm.texts import blocks
@@ -78,7 +82,7 @@ def test_base_personal_data_equals_the_plain_patterns():
 def test_word_shapes_find_other_ways_of_writing():
     field = personal_data.WordShapeField.train(personal_data.MARKED_LINES.splitlines())
     texts = ["Please call 030 555-0163 tomorrow.", "nora (at) example (dot) com", "There were 12 dogs and 450 cats in 2003.", "née 4.0. ou 7"]
-    found = personal_data.find_personal_data(texts, field)
+    found = [found for _, found in personal_data.find_personal_data(texts, field)]
     assert [t[a:b] for t, spans in zip(texts, found, strict=True) for _, a, b in spans] == ["030 555-0163", "nora (at) example (dot) com"]
 
 
@@ -103,3 +107,65 @@ def test_personal_data_of_odd_rows(documents):
 def test_blocks_cover_all_texts_in_order():
     ranges = list(blocks([0, 5, 100, 0, 3, 3, 3], 8))
     assert [i for a, b in ranges for i in range(a, b)] == list(range(7))
+
+
+def test_parts_within_one_another_are_no_pair():
+    """An address with a long made-up id in it is one thing, not two parts of a credential."""
+    part = "Ab1" * 14
+    assert secrets.find_secrets(f"see https://files.example.org/{part}/page for more") == []
+    two = secrets.find_secrets(f"https://files.example.org/x and {part}")
+    assert [s[0] for s in two] == ["endpoint", "mixed"]
+
+
+def test_intervals_against_all_pairs():
+    rng = np.random.default_rng(4)
+    for _ in range(50):
+        a, b = (np.stack((s := rng.integers(0, 200, n), s + rng.integers(1, 30, n)), axis=1) for n in rng.integers(0, 9, 2))
+        for i, (start, end) in enumerate(a.tolist()):
+            assert secrets.overlaps(a, b)[i] == any(x < end and y > start for x, y in b.tolist())
+            assert secrets.beside(a, b, 12)[i] == any(0 <= start - y <= 12 or 0 <= x - end <= 12 for x, y in b.tolist())
+
+
+PLAIN = {
+    "assign": (r"""(?i:(?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[1]) >= 6),
+    "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
+    "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 24),
+}
+
+
+def test_base_spans_equal_the_plain_patterns():
+    """On random texts made of pieces of all patterns."""
+    rng = random.Random(9)
+    pieces = ["password", "PassWD", "api_key", "apikey", "token", "ſecret", "secret", "'", '"', " ", "  ", ":", "=", "AKIA", "AKIA" + "Z9" * 8, "0a" * 12, "f" * 5, "x.y=z", "é", "\n", "abc123"]
+    for _ in range(3000):
+        text = "".join(rng.choice(pieces) for _ in range(rng.randrange(12)))
+        plain = [(kind, *m.span()) for kind, (pattern, fits) in PLAIN.items() for m in re.finditer(pattern, text, re.ASCII) if fits(m)]
+        assert secrets.base_spans(text) == plain, text
+
+
+def test_many_values_cost_no_more_than_their_length():
+    field = personal_data.WordShapeField.train(personal_data.MARKED_LINES.splitlines())
+    line = "Tel. (030) 555 0199 é, mail a.b@example.org or +49 30 5550199.\n"
+    begin = time.monotonic()
+    ((base, found),) = personal_data.find_personal_data([line * 20_000], field)
+    assert time.monotonic() - begin < 30
+    assert len(base) == 40_000
+    assert len(found) > 50_000
+    text = line * 20_000
+    assert {text[a:b] for kind, a, b in found if kind == "phone"} == {"(030) 555 0199", "+49 30 5550199"}
+
+
+def test_field_on_marked_lines_kept_from_training():
+    """Each fifth of the lines is judged by a field that learnt from the others."""
+    lines = personal_data.MARKED_LINES.splitlines()
+    right = wanted = given = 0
+    for part in range(5):
+        field = personal_data.WordShapeField.train([line for i, line in enumerate(lines) if i % 5 != part])
+        held_out = [personal_data.parse_marked(line) for i, line in enumerate(lines) if i % 5 == part]
+        for (_, marked), found in zip(held_out, personal_data.field_spans([text for text, _ in held_out], field), strict=True):
+            values = {(personal_data.LABELS[label], a) for label, a, _ in marked}
+            right += len(values & {s[:2] for s in found})
+            wanted += len(values)
+            given += len(found)
+    assert right / wanted > 0.6
+    assert right / given > 0.6
