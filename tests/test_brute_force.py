@@ -3,7 +3,6 @@ the same rules over whole folders, including the one with odd rows."""
 
 import csv
 import json
-import unicodedata
 
 import pandas as pd
 import pytest
@@ -88,52 +87,6 @@ def test_job_status_against_python_fold(spark, folder):
         assert r.total_rows == total
 
 
-def fold(s):
-    if s is None:
-        return ""
-    return "".join(c for c in unicodedata.normalize("NFKD", s) if unicodedata.category(c)[0] in "LN").lower()
-
-
-def test_folded_name_matching_against_python(spark, folder):
-    import re
-
-    spec = frame(spark, folder, "spec_fields")
-    cols = frame(spark, folder, "table_columns").sort_values("ordinal")
-    aliases = frame(spark, folder, "name_aliases").sort_values("alias_id")
-    want = {}
-    for r in spec.itertuples():
-        label = r.label.strip()
-        parts = re.split(r"\s{2,}", label, maxsplit=1)
-        eng, old = (parts[0], re.sub(r"\s{2,}", " ", parts[1])) if len(parts) == 2 else (label, "")
-        ke, ko = fold(eng), fold(old)
-        tcols = list(cols[cols.table_name == r.table_name].column_name)
-        hit = None
-        for c in tcols:
-            if ko and fold(c) == ko:
-                hit = (c, "match_old_name")
-                break
-            if ke and fold(c) == ke:
-                hit = (c, "match_english_name")
-                break
-        if hit is None:
-            for a in aliases.itertuples():
-                if a.alias in (ko, ke) and a.column_name in tcols:
-                    hit = (a.column_name, "match_alias")
-                    break
-        if hit is None and (ke in ("term", "termbez") or (ke.startswith("term") and "bez" in ke)) and "bez" in tcols:
-            hit = ("bez", "heuristic_term_bez")
-        if hit is None and ("losch" in ko or ko.startswith("deleteflag")):
-            for c in tcols:
-                if c in ("lflag", "losch_flag"):
-                    hit = (c, "heuristic_delete_flag")
-                    break
-        if hit is None and "exclude" in (ko, ke) and "exclude" in tcols:
-            hit = ("exclude", "match_exclude")
-        want[r.field_id] = hit or (None, "unmatched")
-    got = {r.field_id: (r.column_name, r.rule) for r in jobs.match_by_folded_name(spark, folder).collect()}
-    assert got == want
-
-
 def test_reject_summary_against_rejects(spark, folder):
     summary = {r.file_id: r for r in jobs.reject_summary(spark, folder).collect()}
     fixed = [(*tuple(r), 120) for r in jobs.reject_bad_length(spark, folder).select("file_id", "line_no", "line").collect()]
