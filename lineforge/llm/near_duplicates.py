@@ -36,6 +36,9 @@ BAND_ROWS = 4
 # Bits in which the 128-bit digests of two signatures may differ. A pair at the
 # similarity of 0.75 differs in 16 on average, with a deviation of 3.7.
 MAX_BITS_APART = 38
+# Members of one hub that meet in one task; the members of a larger one are dealt to
+# chunks of about this size, and chunks meet two by two.
+CHUNK = 500
 
 
 def signatures(sets: np.ndarray, bounds: np.ndarray, size: int = SIGNATURE) -> np.ndarray:
@@ -125,11 +128,21 @@ def _compare(percent: int):
     return run
 
 
+def _in_chunks(rows: DataFrame, hub: str, member: str) -> DataFrame:
+    """``rows`` with ``chunks``, the number of chunks of the hub, and ``chunk``, that of
+    the member."""
+    sizes = rows.groupBy(hub).agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
+    return rows.join(sizes, hub).withColumn("chunk", F.pmod(F.xxhash64(member), F.col("chunks")).cast("int"))
+
+
 def _compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (a, b, crowded) with linked, shared and beside."""
+    """``pairs`` (a, b, crowded) with linked, shared and beside. The text of ``a`` goes
+    to every chunk of its pairs once."""
     needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
     involved = stored(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared-texts")
-    both = pairs.join(involved.toDF("b", "text_b"), "b").join(involved.toDF("a", "text_a"), "a")
+    dealt = stored(_in_chunks(pairs, "a", "b"), "dealt-pairs")
+    hubs = dealt.select("a", "chunk").distinct().join(involved.toDF("a", "text_a"), "a")
+    both = dealt.join(involved.toDF("b", "text_b"), "b").join(hubs, ["a", "chunk"])
     compared = both.select("a", "b", "crowded", "text_a", "text_b").mapInArrow(
         _compare(percent), "a long, b long, linked boolean, shared long, beside array<long>"
     )
@@ -171,7 +184,6 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     pairs = (
         buckets.join(hubs, "bucket")
         .filter(F.col("member.doc_id") != F.col("hub.doc_id"))
-        .filter((F.col("members") > 2) | _promising("hub", "member", percent))
         .groupBy(F.col("hub.doc_id").alias("a"), F.col("member.doc_id").alias("b"))
         .agg(F.max(F.col("members") > 2).alias("crowded"))
     )
@@ -182,12 +194,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     near = near.select("a", "b", "shared", "beside", F.coalesce("component", "b").alias("component"))
     several = near.groupBy("a").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
     near = near.join(several.select("a"), "a").join(members.withColumnRenamed("doc_id", "b"), "b")
-    near = stored(near.select("a", F.struct("component", "shared", "beside", "member.*").alias("m")), "members")
-    x, y = near.toDF("a", "x"), near.toDF("a", "y")
+    near = _in_chunks(near.select("a", "b", F.struct("component", "shared", "beside", "member.*").alias("m")), "a", "b")
+    others = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")
+    near = near.select("a", "chunk", "m", others).select("a", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"), "chunk", "m")
+    near = stored(near, "members")
+    x, y = near.toDF("a", "i", "j", "x_chunk", "x"), near.toDF("a", "i", "j", "y_chunk", "y")
+    # Members of one chunk meet where it is paired with itself, others in one pair of chunks.
+    once = (F.col("x_chunk") != F.col("y_chunk")) | (x["i"] == x["j"])
     most = F.least("x.shared", "y.shared") + F.size(F.array_intersect("x.beside", "y.beside"))
     allowed = most * (100 + percent) >= (F.col("x.n_shingles") + F.col("y.n_shingles")) * percent
     apart = F.col("x.component") < F.col("y.component")
-    rest = x.join(y, (x["a"] == y["a"]) & apart & F.when(_promising("x", "y", percent), allowed))
+    together = (x["a"] == y["a"]) & (x["i"] == y["i"]) & (x["j"] == y["j"])
+    rest = x.join(y, together & once & apart & F.when(_promising("x", "y", percent), allowed))
     rest = rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().withColumn("crowded", F.lit(False))
     more = _compared(stored(rest, "pairs"), texts, percent).filter("linked").select("a", "b")
     groups = components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lineforge.llm import components as components_module
+from lineforge.llm import near_duplicates as near_duplicates_module
 from lineforge.llm.components import components
 from lineforge.llm.near_duplicates import near_duplicates, signatures
 
@@ -46,7 +47,10 @@ def found(df):
     return {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in df.collect()}
 
 
-def test_edited_copies_and_unrelated_texts_equal_brute_force(documents):
+@pytest.mark.parametrize("chunk", [500, 7])
+def test_edited_copies_and_unrelated_texts_equal_brute_force(documents, monkeypatch, chunk):
+    """Also where the members of one hub are dealt to many chunks."""
+    monkeypatch.setattr(near_duplicates_module, "CHUNK", chunk)
     rng = random.Random(5)
     words = [f"w{i}" for i in range(400)]
     base = [rng.choice(words) for _ in range(120)]
