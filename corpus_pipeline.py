@@ -16,32 +16,39 @@ from lineforge.llm import benchmark_overlap, language, mixing, near_duplicates,
 from lineforge.llm.jobs import TOKENIZER, is_held_out, table
 from lineforge.llm.storage import stored
 
-# Below this share no language stands out.
-LEAST_LANGUAGE_SCORE = 0.3
+# A language stands out if its score is so many times an even share among all languages.
+LEAST_LEAD = 1.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text in a known language; fill in missing labels."""
+    """Drop documents without text in a known language; fill in missing labels. Rows
+    without an id and repeated rows are judged like all others."""
     known = language.train_filter(docs.filter(~is_held_out()))
-    named = language.identify(docs, known).filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    least = min(0.9, LEAST_LEAD / max(1, len(known.languages)))
+    named = language.identify(docs, known).filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= least))
     return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates. Of rows
+    that repeat an id one stays; rows without an id all do, as no group can name them."""
     copies = near_duplicates.near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().filter("doc_id is not null and count > 1").select("doc_id")
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, also an edited one."""
-    leaks = benchmark_overlap.benchmark_overlap(docs, table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark item, also an edited one. Texts are named by
+    their hash, so rows without an id and repeated rows are found, too."""
+    named = docs.withColumn("_text", F.xxhash64("text"))
+    leaks = benchmark_overlap.benchmark_overlap(named.select(F.col("_text").alias("doc_id"), "text"), table(spark, folder, "benchmark"))
+    return named.join(leaks.select(F.col("doc_id").alias("_text")).distinct(), "_text", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents so that sources reach their weights: some not at all, some
-    several times, as repeated rows."""
+    several times, as repeated rows. Rows without an id are drawn together."""
     _, plan = mixing.mixture(docs)
     drawn = mixing.taken_times(docs.withColumn("draw", mixing.draw("doc_id")), plan)
     return drawn.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("taken_times")))).select(docs.columns)
