@@ -224,3 +224,16 @@ def test_pipeline_stages_pass_on_documents(spark, odd):
         assert docs.columns == (columns if name != "token files" else ["doc_id", "start", "n_tokens", "ids_crc32"])
     assert counts[0] > counts[1] > counts[2] > counts[3] > 0
     assert counts[4] == counts[5]
+
+
+def test_stages_on_rows_without_an_id_and_repeated_rows(spark, odd):
+    """All texts here are made up, one around a benchmark item."""
+    item = jobs.table(spark, odd, "benchmark").filter("length(text) > 80").first()["text"]
+    plain = "the river and the town lie in a wide green valley near the old stone bridge"
+    rows = [(None, item), (1, f"before {item} after"), (2, plain), (2, plain), (3, plain), (None, plain), (None, None)]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string"), "test")
+    stages = dict(corpus_pipeline.STAGES)
+    left = [tuple(r) for r in stages["benchmark items"](spark, docs, odd).collect()]
+    assert sorted(left, key=str) == sorted(rows[2:], key=str)
+    left = [tuple(r) for r in stages["near duplicates"](spark, docs, odd).collect()]
+    assert sorted(left, key=str) == sorted([rows[0], rows[1], rows[2], rows[5], rows[6]], key=str)
