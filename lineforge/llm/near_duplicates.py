@@ -30,6 +30,7 @@ from lineforge.config import cut_lineage
 from lineforge.llm.components import components
 from lineforge.llm.storage import stored
 from lineforge.llm.texts import mix, shingle_sets, text_blocks
+from lineforge.plans.sizing import broadcast_if_small
 
 SIGNATURE = 128
 BAND_ROWS = 4
@@ -131,8 +132,10 @@ def _compare(percent: int):
 def _in_chunks(rows: DataFrame, hub: str, member: str) -> DataFrame:
     """``rows`` with ``chunks``, the number of chunks of the hub, and ``chunk``, that of
     the member."""
-    sizes = rows.groupBy(hub).agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
-    return rows.join(sizes, hub).withColumn("chunk", F.pmod(F.xxhash64(member), F.col("chunks")).cast("int"))
+    sizes = rows.groupBy(hub).agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("_chunks")).filter("_chunks > 1")
+    # Large hubs are few: one in CHUNK rows at most.
+    dealt = rows.join(broadcast_if_small(sizes), hub, "left").withColumn("chunks", F.coalesce("_chunks", F.lit(1))).drop("_chunks")
+    return dealt.withColumn("chunk", F.pmod(F.xxhash64(member), F.col("chunks")).cast("int"))
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
