@@ -549,6 +549,27 @@ def part_search_index(spark: SparkSession, folder: str) -> DataFrame:
     return articles.part_search_index(spark.read.parquet(f"{run}/articles"), spark.read.parquet(f"{run}/refs"))
 
 
+def refresh_part_index(spark: SparkSession, folder: str) -> DataFrame:
+    """What a load of the whole plan changes in the part number index. Only articles
+    that the load touched are looked at, and only their changes are written."""
+    src = Inputs(spark, folder)
+    targets = stored_targets(src)
+
+    def index(rows: dict[str, DataFrame]) -> DataFrame:
+        return articles.part_search_index(maintenance.enrich_articles(rows["t200"]), maintenance.enrich_references(rows["t203"]))
+
+    run = new_run_dir(spark, "part-index")
+    index(targets).write.parquet(f"{run}/index")
+    _, _, _, warehouse = _run_whole_plan(src)
+    after = loads.tables_after(spark, targets, warehouse, src.catalog)
+    article = ["dlnr", "artnr"]
+    touched = cut_lineage(reduce(DataFrame.union, [loads.touched_rows(spark, targets, warehouse, src.catalog, t, article) for t in ("t200", "t203")]).distinct())
+    now = index({t: after[t].join(touched, article, "left_semi") for t in ("t200", "t203")})
+    stored = spark.read.parquet(f"{run}/index").join(touched, article, "left_semi")
+    articles.index_changes(stored, now).write.parquet(f"{run}/changes")
+    return spark.read.parquet(f"{run}/changes")
+
+
 def resolve_replacements(spark: SparkSession, folder: str) -> DataFrame:
     """Every replaced article number with the number that is current today."""
     lines = read_delivery_files(spark, folder).filter("table_name = 't204'")

@@ -66,6 +66,24 @@ def part_search_index(articles: DataFrame, refs: DataFrame) -> DataFrame:
     )
 
 
+ENTRY = ["lexeme", "dlnr", "artnr"]
+
+
+def index_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Entries that only one of two indexes has, or that lead to an article in another
+    way: added, removed or changed, with the values of ``after``."""
+    found = [F.struct("own_number", "manufacturers").alias(name) for name in ("old", "new")]
+    both = before.select(*ENTRY, found[0]).join(after.select(*ENTRY, found[1]), ENTRY, "full")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.col("old") != F.col("new"), "changed")
+    return both.withColumn("change", change).filter("change is not null").select(*ENTRY, "change", "new.own_number", "new.manufacturers")
+
+
+def changed_index(index: DataFrame, changes: DataFrame) -> DataFrame:
+    """The index after :func:`index_changes`; other entries stay as they are."""
+    kept = index.join(changes.select(*ENTRY), ENTRY, "left_anti")
+    return kept.unionByName(changes.filter("change <> 'removed'").drop("change"))
+
+
 # Vehicle types whose numbers are those of the vehicle table.
 CARS = 2
 

@@ -76,3 +76,18 @@ def test_terms_of_given_articles(spark, small):
     catalogue = jobs.article_catalogue(spark, small)
     assert catalogue.count() == catalogue.select("dlnr", "artnr").distinct().count()
     assert catalogue.filter(F.size("refs") > 0).count() > 0
+
+
+def test_changed_entries_turn_the_old_index_into_the_new_one(spark):
+    from lineforge.operators.articles import changed_index, index_changes
+
+    schema = "lexeme string, dlnr string, artnr string, own_number boolean, manufacturers array<int>"
+    old = [("a", "1", "A", True, []), ("b", "1", "B", True, [3]), ("c", "2", "C", False, [1, 2]), ("c", "2 ", "C", False, [1])]
+    new = [("a", "1", "A", True, []), ("b", "1", "B", False, [3]), ("c", "2 ", "C", False, [1, 4]), ("d", "3", "D", True, [])]
+    before, after = spark.createDataFrame(old, schema), spark.createDataFrame(new, schema)
+    changes = index_changes(before, after)
+    assert sorted(tuple(r) for r in changes.collect()) == [
+        ("b", "1", "B", "changed", False, [3]), ("c", "2", "C", "removed", None, None), ("c", "2 ", "C", "changed", False, [1, 4]), ("d", "3", "D", "added", True, []),
+    ]
+    assert sorted(tuple(r) for r in changed_index(before, changes).collect()) == sorted(new)
+    assert index_changes(after, after).collect() == []
