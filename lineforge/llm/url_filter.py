@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineforge.config import new_run_dir
+
 GRAMS = (3, 4)
 FEATURES = 1 << 16
 BLOCK_FROM = 0.5
@@ -120,7 +122,11 @@ def train_url_model(labelled: DataFrame) -> LogisticRegressionModel:
     host, path = host_and_path(F.col("url"))
     rows = labelled.dropna(subset=["url", "blocked"]).select(host.alias("host"), path.alias("path"), F.col("blocked").cast("double").alias("label"))
     regression = LogisticRegression(featuresCol="_grams", labelCol="label", regParam=0.001, standardization=False, maxIter=MOST_STEPS)
-    return regression.fit(_features(rows, "host", "path").coalesce(1))
+    # A fitted model refers to its session, which cannot be sent to tasks once a job has
+    # observed metrics; a stored one does not.
+    path = new_run_dir(labelled.sparkSession, "url-model")
+    regression.fit(_features(rows, "host", "path").coalesce(1)).save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def judge_urls(urls: DataFrame, model: LogisticRegressionModel, rules: Sequence[Rule] = ()) -> DataFrame:

@@ -1,6 +1,7 @@
 """URL filter. All URLs here are made up."""
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lineforge.llm import jobs, url_filter
@@ -65,3 +66,12 @@ def test_every_page_has_a_verdict(spark, odd):
     for r in got:
         if r["rule"] in ("example.org/es/", "example.org/en/1", "com/de/"):
             assert r["verdict"] == "block"
+
+
+def test_urls_are_judged_after_a_job_observed_metrics(spark):
+    rows = Observation("rows")
+    spark.range(3).observe(rows, F.count("*").alias("n")).collect()
+    assert rows.get == {"n": 3}
+    model = url_filter.train_url_model(url_filter.labelled_urls(spark))
+    (judged,) = url_filter.judge_urls(spark.createDataFrame([("http://casino.example.com/",)], "url string"), model).collect()
+    assert judged["verdict"] == "block"
