@@ -10,12 +10,13 @@ passages stand.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lineforge.llm.texts import text_blocks
 
@@ -71,13 +72,15 @@ class PrefixHashes:
 
 def common_extension(a: PrefixHashes, i: int, b: PrefixHashes, j: int) -> int:
     """How many code points of ``a`` from i and ``b`` from j on are the same."""
+    # Spans at different places are compared after moving both to the same power.
+    places = [(p, q, int(p[i]), int(q[j]), pow(base, i, PRIME), pow(base, j, PRIME)) for base, p, q in zip(a.bases, a.prefix, b.prefix, strict=True)]
     low, high = 0, min(a.length - i, b.length - j)
     while low < high:
-        middle = (low + high + 1) // 2
-        if a.span(i, middle) == b.span(j, middle):
-            low = middle
+        n = (low + high + 1) // 2
+        if all((int(p[i + n]) - before_p) * to_q % PRIME == (int(q[j + n]) - before_q) * to_p % PRIME for p, q, before_p, before_q, to_p, to_q in places):
+            low = n
         else:
-            high = middle - 1
+            high = n - 1
     return low
 
 
@@ -104,15 +107,47 @@ def add_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     kept = df.drop(*columns.values())
     schema = StructType([*kept.schema.fields, *[StructField(name, StringType()) for name in columns.values()]])
 
+    def remembered(known: dict[bytes, str], text: str) -> str:
+        digest = blake2b(text.encode(), digest_size=16).digest()
+        if digest not in known:
+            known[digest] = fingerprint(text)
+        return known[digest]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [text_blocks(batch.column(batch.schema.get_field_index(c))) for c in columns]
-            added = [pa.array([fingerprint(t) for _, _, block in column for t in block], pa.string()) for column in texts]
+            # Texts that repeat, in whatever column, are hashed once per batch.
+            known: dict[bytes, str] = {}
+            added = [pa.array([remembered(known, t) for _, _, block in column for t in block], pa.string()) for column in texts]
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, *columns.values()])
 
     return kept.mapInArrow(run, schema)
 
 
+def add_common_extension(df: DataFrame, a: str, b: str, name: str, a_start: str | None = None, b_start: str | None = None) -> DataFrame:
+    """``df`` with a column that says how many code points the text columns ``a`` and
+    ``b`` have in common, one after the other, from their starts on, or from the places
+    (from 0) that the columns ``a_start`` and ``b_start`` hold. A missing text counts as
+    empty. A missing place counts as 0, and one outside of the text has nothing in
+    common. The new name replaces a column of that name."""
+    kept = df.drop(name)
+    schema = StructType([*kept.schema.fields, StructField(name, LongType())])
+
+    def places(batch: pa.RecordBatch, column: str | None) -> list[int]:
+        return [at or 0 for at in batch.column(batch.schema.get_field_index(column)).to_pylist()] if column else [0] * batch.num_rows
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(t for _, _, block in text_blocks(batch.column(batch.schema.get_field_index(c))) for t in block) for c in (a, b)]
+            found = []
+            for x, y, i, j in zip(*texts, places(batch, a_start), places(batch, b_start), strict=True):
+                inside = 0 <= i < len(x) and 0 <= j < len(y)
+                found.append(common_extension(PrefixHashes(x), i, PrefixHashes(y), j) if inside else 0)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.int64())], names=[*batch.schema.names, name])
+
+    return kept.mapInArrow(run, schema)
+
+
 def likeness(a: str, b: str, kept: int = KEPT) -> Column:
     """How alike two texts are by their fingerprint columns, 0 to 1: the share
     of the smallest hashes of both together that each text has. Two empty texts

@@ -73,6 +73,25 @@ def test_prefix_hashes_answer_like_slices():
         assert fingerprints.common_extension(x, i, y, j) == same
 
 
+def test_common_extensions_of_text_columns(documents):
+    rng = random.Random(5)
+    rows = [(None, "a", 0, 0), ("a", None, None, 0), ("", "", 0, 0), ("abc", "abc", None, None), ("abc", "abc", 3, 0), ("abc", "abc", -1, 0), ("é\U0001f600x", "\U0001f600xy", 1, 0)]
+    rows += [("ab" * 50_000 + "x", "ab" * 50_000 + "y", 0, 2)] * 2
+    for _ in range(200):
+        a = "".join(rng.choice("ab") for _ in range(rng.randrange(60)))
+        i = rng.randrange(len(a) + 1)
+        rows.append((a, a[i : i + rng.randrange(40)] + rng.choice(["", "a", "b"]) + a, i, 0))
+    df = documents(rows, "a string, b string, i int, j int").withColumn("same", F.lit("other"))
+    found = fingerprints.add_common_extension(df, "a", "b", "same", "i", "j").collect()
+    assert len(found) == len(rows)
+    for r in found:
+        i, j = r["i"] or 0, r["j"] or 0
+        rest = ((r["a"] or "")[i:], (r["b"] or "")[j:]) if i >= 0 else ("", "")
+        assert r["same"] == next((n for n, (x, y) in enumerate(zip(*rest, strict=False)) if x != y), min(map(len, rest)))
+    whole = fingerprints.add_common_extension(df.limit(0), "a", "b", "same")
+    assert whole.collect() == []
+
+
 def test_fingerprint_likeness(documents):
     rng = random.Random(4)
     text, other = (" ".join(str(rng.randrange(10**6)) for _ in range(300)) for _ in range(2))
