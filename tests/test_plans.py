@@ -2,6 +2,7 @@
 JVM, and nothing the parse needs is collected per line."""
 
 from lineforge import jobs
+from lineforge.plans import loads
 
 
 def plan(df):
@@ -32,3 +33,10 @@ def test_numbering_never_windows_a_whole_file(spark, small):
     p = plan(jobs.number_records(spark, small))
     windows = [ln for ln in p.split("\n") if "Window [" in ln]
     assert windows and all("_block" in ln for ln in windows)
+
+
+def test_lines_of_a_load_are_dealt_to_all_tasks(spark):
+    lines = spark.range(100).selectExpr("id % 3 AS file_id", "id AS line_no", "'x' AS line")
+    dealt = loads.lines_of(lines, spark.createDataFrame([(1,)], "file_id long"))
+    assert dealt.count() == 33
+    assert "hashpartitioning(file_id" in plan(dealt)
