@@ -16,8 +16,12 @@ from lineforge.functions import text
 
 def duplicate_records(lines: DataFrame) -> DataFrame:
     """Per (supplier, table): lines, distinct texts, repeats within a file
-    and texts found in two or more files."""
-    per_file = lines.groupBy("supplier", "table_name", "line", "file_id").agg(F.count("*").alias("n"))
+    and texts found in two or more files.
+
+    Equal texts are brought together first: most texts occur once, so counting them
+    where they are read would only fill each task's memory."""
+    together = lines.select("supplier", "table_name", "line", "file_id").repartition("supplier", "table_name", "line")
+    per_file = together.groupBy("supplier", "table_name", "line", "file_id").agg(F.count("*").alias("n"))
     per_text = per_file.groupBy("supplier", "table_name", "line").agg(
         F.sum("n").alias("n"), F.count("*").alias("files")
     )

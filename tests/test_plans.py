@@ -2,6 +2,7 @@
 JVM, and nothing the parse needs is collected per line."""
 
 from lineforge import jobs
+from lineforge.operators import reports
 from lineforge.plans import loads
 
 
@@ -40,3 +41,11 @@ def test_lines_of_a_load_are_dealt_to_all_tasks(spark):
     dealt = loads.lines_of(lines, spark.createDataFrame([(1,)], "file_id long"))
     assert dealt.count() == 33
     assert "hashpartitioning(file_id" in plan(dealt)
+
+
+def test_texts_are_brought_together_before_they_are_counted(spark):
+    lines = spark.createDataFrame([("s", "t200", "a", 1), ("s", "t200", "a", 1), ("s", "t200", "a", 2), ("s", "t200", "b", 2)], "supplier string, table_name string, line string, file_id long")
+    report = reports.duplicate_records(lines)
+    assert [tuple(r) for r in report.collect()] == [("s", "t200", 4, 2, 1, 1)]
+    p = plan(report)
+    assert p.rindex("Exchange") > p.rindex("Aggregate")
