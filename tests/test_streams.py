@@ -96,3 +96,19 @@ def test_landing_records_do_not_depend_on_arrival(spark, small, tmp_path):
     assert run("steps", [".1051/209.0001", "1050/readme.txt"], list(files)[:2], ["1050/999.0001"]) == [(*r, "t209") for r in expected]
     rejected = spark.read.parquet(str(tmp_path / "steps" / "out" / "quarantine"))
     assert [(r.path, r.line_no, r.line) for r in rejected.collect()] == [(".1051/209.0001", 1, "short")]
+
+
+def test_landing_files_are_listed_by_few_tasks(spark, small, tmp_path):
+    """The number of tasks that report to the driver does not grow with the files."""
+    from lineforge.streaming.streams import landing_records, start_landing_records
+
+    src = Inputs(spark, small)
+    for i in range(60):
+        (tmp_path / "landing" / str(2000 + i)).mkdir(parents=True)
+        (tmp_path / "landing" / str(2000 + i) / "209.0001").write_text("0123456789" * 4 + "01234567\n")
+    query = start_landing_records(spark, str(tmp_path / "landing"), src.parsers, str(tmp_path / "out"), str(tmp_path / "log"))
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 60
+    assert landing_records(spark, str(tmp_path / "out")).count() == 60
