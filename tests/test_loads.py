@@ -272,6 +272,15 @@ def test_batch_stopped_between_groups_continues(spark, src, monkeypatch):
     assert published(loads.tables_after(spark, targets, stopped, src.catalog)) == published(loads.tables_after(spark, targets, whole, src.catalog))
 
 
+@pytest.mark.parametrize("suppliers", [1, 8, 9, 33, 1001])
+def test_number_of_published_groups_does_not_grow_with_suppliers(suppliers):
+    steps = [(i, f"{i:04d}") for i in range(1, suppliers + 1)]
+    groups = loads.published_together(steps)
+    assert len(groups) <= 4
+    assert [s for g in groups for s in g] == steps
+    assert all(len(g) == 2 for g in loads.published_together(steps, 2)[:-1])
+
+
 def test_ledger_counts_what_was_written(spark, src):
     from lineforge.plans.ledger import Ledger, detail
 
